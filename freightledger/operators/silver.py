@@ -139,3 +139,17 @@ def quarantine(visible: DataFrame) -> DataFrame:
 def classify_lines(visible: DataFrame) -> DataFrame:
     """Line type, credit flag and charge type of each visible raw row."""
     return curate(visible).select("bronze_row_id", "line_type", "is_credit", "charge_type")
+
+
+def layout_fill_profile(cells: DataFrame) -> DataFrame:
+    """How often each column position is filled, to spot layout drift.
+
+    Per ``col_index``: cells, non-NULL cells, distinct non-NULL values and
+    the filled share. Positions past a short array are absent.
+    """
+    return (cells.groupBy("col_index")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count("cell_value").alias("filled"),
+                 F.count_distinct("cell_value").alias("distinct_values"))
+            .withColumn("fill_share", F.col("filled").cast("double") / F.col("rows"))
+            .orderBy("col_index"))

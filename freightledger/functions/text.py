@@ -11,9 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex (UNICODE_CHARACTER_CLASS) for leading or trailing white space in
-# the Unicode sense, plus the four information separators.
-_UNICODE_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# White space in the Unicode sense, as Python's str.strip() removes it:
+# tab, line feed, vertical tab, form feed, carriage return, the information
+# separators U+001C..U+001F, space, next line, no-break space, ogham space
+# mark, the spaces U+2000..U+200A, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c) -> Column:
@@ -33,7 +40,7 @@ def strip_spaces(c) -> Column:
 
 def strip_unicode(c) -> Column:
     """Trim Unicode white space on both sides; an empty result becomes NULL."""
-    return blank_to_null(F.regexp_replace(_col(c), _UNICODE_EDGE_SPACE, ""))
+    return blank_to_null(F.btrim(_col(c), F.lit(UNICODE_WHITE_SPACE)))
 
 
 def clean_cells(cells) -> Column:
@@ -51,8 +58,10 @@ def non_null_count(cells) -> Column:
 
 def fit_width(cells, width: int) -> Column:
     """Exactly ``width`` elements: the first ``width`` cells, NULL-padded."""
-    c = _col(cells)
-    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.get(c, i))
+    # Pad with NULLs and cut: the input array is referenced once, so an
+    # expensive input expression is not evaluated per element.
+    padding = F.array_repeat(F.lit(None).cast("string"), width)
+    return F.slice(F.concat(_col(cells), padding), 1, width)
 
 
 def raw_field(position: int, cells: str = "raw_values") -> Column:

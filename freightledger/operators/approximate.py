@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from freightledger.operators.analytics import dated_lines
 
-# Relative standard deviation of the distinct-count sketch. 5% must hold for
-# every week, so the sketch is sized at a small fraction of that.
-DISTINCT_RSD = 0.005
+# Size of the distinct-count sketch: 2^14 buckets give a relative standard
+# error of about 0.8%, so a 5% bound holds with a wide margin for every week.
+HLL_LG_K = 14
 
 # Weeks whose estimate is at most this many shipments are counted exactly;
 # they are small, so the exact pass over them is cheap.
@@ -23,14 +23,15 @@ EXACT_BELOW = 1000
 def approx_weekly_shipments(curated: DataFrame) -> DataFrame:
     """Weekly line counts (exact) and distinct shipment counts (estimated).
 
-    The estimate comes from a HyperLogLog++ sketch. Small weeks, where a
-    sketch's absolute error matters most, are recounted exactly over their
-    own lines only.
+    The estimate comes from a HyperLogLog sketch of fixed size per week and
+    partition. Small weeks, where a sketch's absolute error matters most,
+    are recounted exactly over their own lines only.
     """
     lines = dated_lines(curated).select("week_start", "tracking_number")
     estimated = (lines.groupBy("week_start")
                  .agg(F.count(F.lit(1)).alias("invoice_line_rows"),
-                      F.approx_count_distinct("tracking_number", DISTINCT_RSD).alias("estimate")))
+                      F.hll_sketch_estimate(F.hll_sketch_agg("tracking_number", HLL_LG_K))
+                      .alias("estimate")))
     small_weeks = estimated.where(F.col("estimate") <= EXACT_BELOW).select("week_start")
     exact = (lines.join(small_weeks, "week_start", "left_semi")
              .groupBy("week_start")

@@ -135,17 +135,22 @@ def _z_score_filter(z: Column, threshold: float) -> Column:
 
 def shipment_cost_outliers(shipments: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Shipments whose total cost is ``threshold`` or more population standard
-    deviations above the mean of all shipment costs (outliers included)."""
+    deviations above the mean of all shipment costs (outliers included).
+
+    The mean and deviation are one global aggregate: a single row of three
+    numbers, read as scalars and used as literals in the filter, so the
+    shipments are scanned once more without any join.
+    """
     costs = shipments.where(F.col("total_shipment_cost").isNotNull())
     cost = F.col("total_shipment_cost").cast("double")
-    # A global aggregate is exactly one row, so broadcasting it is bounded.
     stats = costs.agg(F.avg(cost).alias("mean_cost"),
                       F.stddev_pop(cost).alias("sd_cost"),
-                      F.count(F.lit(1)).alias("n_costs"))
-    z = F.try_divide(cost - F.col("mean_cost"), F.col("sd_cost"))
-    scored = (costs.crossJoin(F.broadcast(stats))
-              .where((F.col("sd_cost") > 0) & (F.col("n_costs") >= 10))
-              .withColumn("z_score", z))
-    return (scored.where(_z_score_filter(F.col("z_score"), threshold))
-            .select(*shipments.columns, "z_score")
+                      F.count(F.lit(1)).alias("n_costs")).first()
+    columns = [*shipments.columns, "z_score"]
+    if stats is None or not stats["sd_cost"] or stats["n_costs"] < 10:
+        return costs.withColumn("z_score", F.lit(None).cast("double")).select(*columns).limit(0)
+    z = (cost - F.lit(stats["mean_cost"])) / F.lit(stats["sd_cost"])
+    return (costs.withColumn("z_score", z)
+            .where(_z_score_filter(F.col("z_score"), threshold))
+            .select(*columns)
             .orderBy(F.col("z_score").desc(), F.col("total_shipment_cost").desc()))

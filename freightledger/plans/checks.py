@@ -163,10 +163,16 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     once and checkpointed to the shared checkpoint folder.
     """
     registry, events, rows = _tables(spark, root)
+    curated = silver.curate(visible_rows(rows, events)).checkpoint()
+    return quality_report(registry, events, rows, curated)
+
+
+def quality_report(registry: DataFrame, events: DataFrame, rows: DataFrame,
+                   curated: DataFrame) -> DataFrame:
+    """The 45 declared checks over the raw tables and stored curated lines."""
     files = silver.staged_file_registry(registry)
     loads = latest_load_state(events)
     staged = silver.staged_rows(visible_rows(rows, events))
-    curated = silver.curate(visible_rows(rows, events)).checkpoint()
     audit = gold.load_audit_summary(curated)
     weekly = gold.weekly_spend_unordered(curated)
     shipments = gold.shipment_cost(curated).checkpoint()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightledger.functions.text import raw_field
 from freightledger.layout import LEAD_SHIPMENT_POSITION, TEXT_FIELDS
-from freightledger.operators import analytics, approximate, gold, graph, silver
+from freightledger.operators import analytics, approximate, gold, graph, models, silver
 from freightledger.plans.inputs import curated_lines, visible
 
 DEFAULT_REFERENCE = "PO-000123"
@@ -105,3 +105,15 @@ def linked_shipment_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def layout_fill_profile(spark: SparkSession, root: str) -> DataFrame:
     return silver.layout_fill_profile(silver.invoice_cells(visible(spark, root)))
+
+
+def residential_vs_commercial_cost(spark: SparkSession, root: str) -> DataFrame:
+    return models.residential_vs_commercial_cost(curated_lines(spark, root))
+
+
+def weekly_spend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.weekly_spend_forecast(models.weekly_account_series(curated_lines(spark, root)))
+
+
+def expected_cost_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return models.expected_cost_anomalies(curated_lines(spark, root))

@@ -86,16 +86,23 @@ def invoice_lines(visible: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
+def _field_text(visible: DataFrame) -> DataFrame:
+    """Lineage plus the space-trimmed text of every curated field.
+
+    Parsing refers to these columns many times (one shape test per accepted
+    format); projecting the text first lets Spark compute each trimmed value
+    once per row instead of once per reference.
+    """
+    fields = {**TEXT_FIELDS, **DATE_FIELDS, **INT_FIELDS, **DECIMAL_FIELDS}
+    return visible.select(*LINEAGE_COLUMNS,
+                          *[raw_field(pos).alias(name) for name, pos in fields.items()])
+
+
 def _typed_fields() -> list:
-    cols = []
-    for name, pos in TEXT_FIELDS.items():
-        cols.append(raw_field(pos).alias(name))
-    for name, pos in DATE_FIELDS.items():
-        cols.append(parse_date(raw_field(pos)).alias(name))
-    for name, pos in INT_FIELDS.items():
-        cols.append(parse_int(raw_field(pos)).alias(name))
-    for name, pos in DECIMAL_FIELDS.items():
-        cols.append(parse_decimal(raw_field(pos)).alias(name))
+    cols = [F.col(name) for name in TEXT_FIELDS]
+    cols += [parse_date(name).alias(name) for name in DATE_FIELDS]
+    cols += [parse_int(name).alias(name) for name in INT_FIELDS]
+    cols += [parse_decimal(name).alias(name) for name in DECIMAL_FIELDS]
     return cols
 
 
@@ -105,7 +112,7 @@ def curate(visible: DataFrame) -> DataFrame:
     Values that cannot be typed become NULL here and are reported by
     ``quarantine``. Currencies are carried, never converted.
     """
-    typed = visible.select(*LINEAGE_COLUMNS, *_typed_fields())
+    typed = _field_text(visible).select(*LINEAGE_COLUMNS, *_typed_fields())
     classified = typed.select(
         "*",
         line_type("tracking_number").alias("line_type"),
@@ -124,12 +131,12 @@ def quarantine(visible: DataFrame) -> DataFrame:
     checks = []
     for fields, parser in ((DATE_FIELDS, parse_date), (INT_FIELDS, parse_int),
                            (DECIMAL_FIELDS, parse_decimal)):
-        for name, pos in fields.items():
-            text = raw_field(pos)
+        for name in fields:
+            text = F.col(name)
             bad = text.isNotNull() & parser(text).isNull()
             checks.append(F.when(bad, F.struct(F.lit(name).alias("field"),
                                               text.alias("raw_value"))))
-    failures = visible.select(
+    failures = _field_text(visible).select(
         "bronze_row_id", F.array_compact(F.array(*checks)).alias("failures"))
     return (failures.where(F.size("failures") > 0)
             .select("bronze_row_id", F.explode("failures").alias("f"))

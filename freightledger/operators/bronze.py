@@ -168,10 +168,12 @@ def drop_blank_sheet_rows(sheet_rows: DataFrame, min_non_null: int = 1) -> DataF
                                                             "non_null_cells")
 
 
-def fit_row_width(sheet_rows: DataFrame, width: int = LAYOUT_WIDTH) -> DataFrame:
-    """Kept rows with exactly ``width`` cells (cut or NULL-padded)."""
-    return kept_sheet_rows(sheet_rows).select("file_path", "sheet_row",
-                                              fit_width("cells", width).alias("cells"))
+def fit_row_width(sheet_rows: DataFrame, width: int | None = LAYOUT_WIDTH) -> DataFrame:
+    """Kept rows with exactly ``width`` cells (cut or NULL-padded); with
+    ``width=None`` rows keep their own length."""
+    kept = kept_sheet_rows(sheet_rows)
+    cells = F.col("cells") if width is None else fit_width("cells", width)
+    return kept.select("file_path", "sheet_row", cells.alias("cells"))
 
 
 def number_rows(kept: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ jobs that build several marts write it once and read it back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from freightledger.functions.classify import charge_type, is_credit, line_type
 from freightledger.functions.names import unique_names
@@ -24,10 +25,17 @@ STAGED_ROW_COLUMNS = ("bronze_row_id", "file_id", "load_event_id", "row_number",
                       "raw_values", "ingested_at")
 
 
+def as_cell_array(rows: DataFrame) -> DataFrame:
+    """Rows whose ``raw_values`` may be JSON array text, with a real array."""
+    if isinstance(rows.schema["raw_values"].dataType, T.StringType):
+        return rows.withColumn("raw_values", F.from_json("raw_values", "array<string>"))
+    return rows
+
+
 def staged_rows(visible: DataFrame) -> DataFrame:
     """Visible raw rows with ``raw_values_len`` (NULL elements counted)."""
-    return visible.select(*STAGED_ROW_COLUMNS,
-                          F.size("raw_values").cast("int").alias("raw_values_len"))
+    return as_cell_array(visible).select(*STAGED_ROW_COLUMNS,
+                                         F.size("raw_values").cast("int").alias("raw_values_len"))
 
 
 def staged_file_registry(registry: DataFrame) -> DataFrame:
@@ -74,6 +82,18 @@ def header_labels(layout_header: DataFrame) -> list:
     return [r["label"] for r in rows]
 
 
+def header_from_csv(spark: SparkSession, path: str) -> list:
+    """The labels of the first record of a header CSV file.
+
+    Spark's CSV reader drops a byte-order mark; an empty label reads as NULL
+    and is named like an empty one.
+    """
+    first = spark.read.option("header", "false").csv(path).first()
+    if first is None:
+        raise ValueError(f"{path} holds no header record")
+    return list(first)
+
+
 def invoice_lines(visible: DataFrame, names: list[str]) -> DataFrame:
     """Lineage plus one trimmed text column per layout position.
 
@@ -106,13 +126,30 @@ def _typed_fields() -> list:
     return cols
 
 
-def curate(visible: DataFrame) -> DataFrame:
+def _strict_check(texts: DataFrame) -> DataFrame:
+    """Fail the job on the first value that cannot be typed."""
+    bad = None
+    for fields, parser in ((DATE_FIELDS, parse_date), (INT_FIELDS, parse_int),
+                           (DECIMAL_FIELDS, parse_decimal)):
+        for name in fields:
+            cond = F.col(name).isNotNull() & parser(name).isNull()
+            bad = cond if bad is None else bad | cond
+    message = F.concat(F.lit("untypable value in raw row "), F.col("bronze_row_id").cast("string"))
+    # A filter is never pruned away, unlike an unused column.
+    return texts.where(F.when(bad, F.raise_error(message)).isNull())
+
+
+def curate(visible: DataFrame, strict: bool = False) -> DataFrame:
     """Typed, classified charge lines from visible raw rows.
 
     Values that cannot be typed become NULL here and are reported by
-    ``quarantine``. Currencies are carried, never converted.
+    ``quarantine``; with ``strict`` the job fails on the first such value
+    instead. Currencies are carried, never converted.
     """
-    typed = _field_text(visible).select(*LINEAGE_COLUMNS, *_typed_fields())
+    texts = _field_text(visible)
+    if strict:
+        texts = _strict_check(texts)
+    typed = texts.select(*LINEAGE_COLUMNS, *_typed_fields())
     classified = typed.select(
         "*",
         line_type("tracking_number").alias("line_type"),

@@ -33,9 +33,17 @@ def read_drop_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def stream_drop_folder(spark: SparkSession, landing_dir: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files arriving in ``landing_dir`` as a stream, one row per new file."""
+                       max_files_per_trigger: int | None = None,
+                       archive_dir: str | None = None) -> DataFrame:
+    """Files arriving in ``landing_dir`` as a stream, one row per new file.
+
+    With ``archive_dir``, Spark moves files of completed micro-batches there
+    (``cleanSource=archive``); this is housekeeping only, since loading is
+    idempotent by content hash. Off by default.
+    """
     reader = spark.readStream.format("binaryFile")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return shape_listing(reader.load(landing_dir))

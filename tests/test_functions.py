@@ -96,3 +96,33 @@ def test_outlier_needs_spread(spark):
     low = spark.createDataFrame([(f"T{i}", Decimal("5")) for i in range(20)] + [("L", Decimal("0"))],
                                 "tracking_number string, total_shipment_cost decimal(28,6)")
     assert gold.shipment_cost_outliers(low).count() == 0
+
+
+def test_strict_curation_fails_on_bad_values(spark):
+    from freightledger.operators.silver import curate
+    from freightledger.sources.tables import INVOICE_ROW_SCHEMA
+    cells = [None] * 244
+    cells[52] = "1,234.50"
+    rows = spark.createDataFrame([(1, "F", "L", 1, cells, dt.datetime(2025, 1, 1))],
+                                 INVOICE_ROW_SCHEMA)
+    assert curate(rows).first().net_amount is None
+    with pytest.raises(Exception, match="untypable"):
+        curate(rows, strict=True).collect()
+
+
+def test_staged_rows_accept_json_text(spark):
+    from freightledger.operators.silver import staged_rows
+    rows = spark.createDataFrame([(1, "F", "L", 1, '["a", null, ""]', dt.datetime(2025, 1, 1))],
+                                 "bronze_row_id long, file_id string, load_event_id string, "
+                                 "row_number int, raw_values string, ingested_at timestamp")
+    got = staged_rows(rows).first()
+    assert got.raw_values == ["a", None, ""] and got.raw_values_len == 3
+
+
+def test_header_from_csv(spark, scratch):
+    from freightledger.operators.silver import header_from_csv, layout_names
+    path = f"{scratch}/header.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\ufeffAccount Number,BOL # 1,,3rd Party\n1,2,3,4\n")
+    labels = header_from_csv(spark, path)
+    assert layout_names(labels, width=4) == ["account_number", "bol_1", "col", "col_3rd_party"]

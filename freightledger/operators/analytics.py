@@ -1,10 +1,10 @@
 """Analytical reports over curated lines and the spend marts.
 
-All of these are grouped aggregations, windows over bounded partitions (one
-shipment or one shipment and charge code) or joins against small aggregated
-tables. None collects a group into one task: hot accounts and weeks are
-absorbed by partial aggregation, and skewed join keys are split by adaptive
-execution.
+All of these are grouped aggregations, joins against aggregated tables, or
+windows over rows that were aggregated first (so a window partition is
+bounded by a calendar, not by how many lines a key has). None collects a
+group into one task: hot accounts, weeks and shipments are absorbed by
+partial aggregation, and skewed join keys are split by adaptive execution.
 """
 
 from __future__ import annotations
@@ -147,55 +147,67 @@ def billed_weight_uplift(curated: DataFrame) -> DataFrame:
 def late_adjustments(curated: DataFrame) -> DataFrame:
     """Adjustment lines billed on a later invoice than the shipment's first one.
 
-    The first invoice date is a window minimum per tracking number: one
-    shuffle on the shipment key, and a shipment's lines are few.
+    The first invoice date per tracking number is a grouped minimum (partial
+    aggregation, so a tracking number with a huge number of lines is not
+    handled by one task) joined back to the adjustment lines; that join
+    is broadcast or split by adaptive execution when a key is skewed.
     """
     dated = curated.where(F.col("tracking_number").isNotNull() & F.col("invoice_date").isNotNull())
-    first = F.min("invoice_date").over(Window.partitionBy("tracking_number"))
-    with_first = dated.withColumn("first_invoice_date", first)
-    return (with_first
-            .where((F.col("charge_category_code") == "ADJ")
-                   & (F.col("invoice_date") > F.col("first_invoice_date")))
+    first = dated.groupBy("tracking_number").agg(F.min("invoice_date").alias("first_invoice_date"))
+    adjustments = dated.where(F.col("charge_category_code") == "ADJ")
+    return (adjustments.join(first, "tracking_number")
+            .where(F.col("invoice_date") > F.col("first_invoice_date"))
             .select("bronze_row_id", "tracking_number", "invoice_number", "invoice_date",
                     "first_invoice_date",
                     F.datediff("invoice_date", "first_invoice_date").cast("int").alias("days_late"),
                     "net_amount", "charge_type"))
 
 
+MATCH_KEYS = ("tracking_number", "charge_description_code")
+
+
 def match_credits_to_charges(curated: DataFrame) -> DataFrame:
     """Each credit matched to the latest earlier charge it reverses.
 
-    An as-of match inside one window partition per (tracking number, charge
-    code): charges and credits are ordered by invoice date with charges
-    before credits on the same date, and each credit takes the last charge
-    seen so far. No pairs are formed, and a partition holds one shipment's
-    lines of one code.
+    An as-of match on (tracking number, charge code) by invoice date, built so
+    that no task sees more than one key's calendar:
+
+    1. charges are reduced to one row per key and invoice date holding the
+       day's largest row id and its amount (partial aggregation);
+    2. credits are reduced to their distinct (key, invoice date);
+    3. within one window partition per key, ordered by date with charge days
+       before credit days, each credit day takes the last charge day seen,
+       so a partition holds at most two rows per calendar day of the key;
+    4. the credit days' matches are joined back to the credit lines.
+
+    No pairs of lines are formed.
     """
-    lines = curated.where(F.col("tracking_number").isNotNull() & F.col("invoice_date").isNotNull())
-    credits_ = lines.where(F.col("is_credit"))
-    charges = lines.where(~F.col("is_credit") & F.col("charge_description_code").isNotNull())
-    events = (charges.select("tracking_number", "charge_description_code", "invoice_date",
-                             "bronze_row_id", "net_amount", F.lit(0).alias("kind"))
-              .unionByName(credits_.where(F.col("charge_description_code").isNotNull())
-                           .select("tracking_number", "charge_description_code", "invoice_date",
-                                   "bronze_row_id", "net_amount", F.lit(1).alias("kind"))))
-    w = (Window.partitionBy("tracking_number", "charge_description_code")
-         .orderBy("invoice_date", "kind", "bronze_row_id")
+    lines = curated.where(F.col("tracking_number").isNotNull() & F.col("invoice_date").isNotNull()
+                          & F.col("charge_description_code").isNotNull())
+    credits_ = curated.where(F.col("tracking_number").isNotNull()
+                             & F.col("invoice_date").isNotNull() & F.col("is_credit"))
+    charge_days = (lines.where(~F.col("is_credit"))
+                   .groupBy(*MATCH_KEYS, "invoice_date")
+                   .agg(F.max_by(F.struct(F.col("bronze_row_id").alias("row_id"),
+                                          F.col("net_amount").alias("amount")),
+                                 F.col("bronze_row_id")).alias("best"))
+                   .withColumn("kind", F.lit(0)))
+    credit_days = (lines.where(F.col("is_credit")).select(*MATCH_KEYS, "invoice_date").distinct()
+                   .withColumn("best", F.lit(None).cast(charge_days.schema["best"].dataType))
+                   .withColumn("kind", F.lit(1)))
+    w = (Window.partitionBy(*MATCH_KEYS).orderBy("invoice_date", "kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    last_charge = F.last(
-        F.when(F.col("kind") == 0, F.struct(F.col("bronze_row_id").alias("row_id"),
-                                            F.col("net_amount").alias("amount"))),
-        ignorenulls=True).over(w)
-    matched = (events.withColumn("m", last_charge).where(F.col("kind") == 1)
-               .select(F.col("bronze_row_id").alias("credit_row_id"),
-                       F.col("m.row_id").alias("charge_row_id"),
-                       F.col("m.amount").alias("charge_amount")))
-    return (credits_.select(F.col("bronze_row_id").alias("credit_row_id"), "tracking_number",
-                            "charge_description_code", F.col("net_amount").alias("credit_amount"))
-            .join(matched, "credit_row_id", "left")
-            .select("credit_row_id", "tracking_number", "charge_description_code",
-                    "credit_amount", "charge_row_id", "charge_amount",
-                    (F.col("charge_amount") + F.col("credit_amount")).alias("net_after_credit")))
+    matched_days = (charge_days.unionByName(credit_days)
+                    .withColumn("m", F.last("best", ignorenulls=True).over(w))
+                    .where(F.col("kind") == 1)
+                    .select(*MATCH_KEYS, "invoice_date",
+                            F.col("m.row_id").alias("charge_row_id"),
+                            F.col("m.amount").alias("charge_amount")))
+    return (credits_.join(matched_days, [*MATCH_KEYS, "invoice_date"], "left")
+            .select(F.col("bronze_row_id").alias("credit_row_id"), "tracking_number",
+                    "charge_description_code", F.col("net_amount").alias("credit_amount"),
+                    "charge_row_id", "charge_amount",
+                    (F.col("charge_amount") + F.col("net_amount")).alias("net_after_credit")))
 
 
 def unclassified_charge_codes(curated: DataFrame) -> DataFrame:

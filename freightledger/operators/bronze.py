@@ -179,8 +179,9 @@ def fit_row_width(sheet_rows: DataFrame, width: int | None = LAYOUT_WIDTH) -> Da
 def number_rows(kept: DataFrame) -> DataFrame:
     """``row_number``: 1-based rank of each kept row within its file by sheet row.
 
-    The window is partitioned by file, and one file is one workbook, so a
-    partition is bounded by the size of a single export.
+    The window is partitioned by file, and one file is one worksheet, which
+    holds at most 1,048,576 rows, so a partition is bounded however large
+    the warehouse grows.
     """
     w = Window.partitionBy("file_path").orderBy("sheet_row")
     return kept.withColumn("row_number", F.row_number().over(w).cast("int"))

@@ -4,9 +4,10 @@ The drop folder is given as a table with one row per file (``file_path,
 file_name, modified_at, size_bytes, content``), as ``sources.drop_folder``
 reads it from storage, and decoded sheet rows as a table with one row per
 sheet row (``file_path, sheet_row, cells, decode_error``), as
-``sources.workbooks`` decodes them. Jobs that write work on a fresh copy of
-the warehouse's raw tables under the shared checkpoint folder, so the source
-warehouse is never modified.
+``sources.workbooks`` decodes them. Jobs that write append to a layered
+warehouse (``sources.tables.LayeredWarehouse``): the source folder is read,
+never modified or copied, and the appended rows live in a fresh folder under
+the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from freightledger.layout import DEFAULT_LANDING_DIR
 from freightledger.operators import bronze
 from freightledger.plans import ingestion
 from freightledger.session import scratch_path
-from freightledger.sources.tables import append_table, read_table, table_path
+from freightledger.sources.tables import append_table, read_table
 from freightledger.sources.workbooks import decode_workbooks as decode
 
 
@@ -52,13 +53,13 @@ def billing_period_from_name(spark: SparkSession, root: str) -> DataFrame:
 
 def register_new_files(spark: SparkSession, root: str,
                        landing_dir: str = DEFAULT_LANDING_DIR, run_time=None) -> DataFrame:
-    """Register every unseen candidate hash in a copy of the file registry.
+    """Register every unseen candidate hash in the file registry.
 
-    Returns ``file_hash, file_id, original_filename, is_new``. Registering
-    runs twice here; the second run must find nothing new.
+    Returns ``file_hash, file_id, original_filename, is_new``. New rows are
+    appended to a layered copy of the registry (the source stays untouched);
+    registering runs twice here, and the second run must find nothing new.
     """
-    warehouse = scratch_path(spark, "registry")
-    read_table(spark, root, "file_registry").write.parquet(table_path(warehouse, "file_registry"))
+    warehouse = ingestion.new_warehouse(spark, root)
     candidates = bronze.fingerprinted_candidates(_drop(spark, root), landing_dir)
     reps = bronze.representatives(candidates)
     run_time = run_time or ingestion._now()
@@ -109,26 +110,29 @@ def number_kept_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_rows_once(spark: SparkSession, root: str) -> DataFrame:
-    """Replay every raw row twice into a copy of the raw rows; nothing is added.
+    """Replay every raw row twice into the raw rows; nothing is added.
 
     Appending is append-only: only rows whose ``(load_event_id,
-    row_number)`` is new are written.
+    row_number)`` is new are written (to a layered warehouse, so the source
+    stays untouched). The result has one row per key, the first stored one
+    (smallest ``bronze_row_id``).
     """
-    warehouse = scratch_path(spark, "append")
+    warehouse = ingestion.new_warehouse(spark, root)
     source = read_table(spark, root, "invoice_row")
-    target_first = source.dropDuplicates(["load_event_id", "row_number"])
-    target_first.write.parquet(table_path(warehouse, "invoice_row"))
     batch = source.unionByName(source)
-    target = read_table(spark, warehouse, "invoice_row")
     staged_dir = scratch_path(spark, "append-batch")
+    target = read_table(spark, warehouse, "invoice_row")
     bronze.append_rows_once(target, batch).write.parquet(f"{staged_dir}/rows.parquet")
     append_table(spark.read.parquet(f"{staged_dir}/rows.parquet"), warehouse, "invoice_row")
-    return read_table(spark, warehouse, "invoice_row")
+    stored = read_table(spark, warehouse, "invoice_row")
+    first = (stored.groupBy("load_event_id", "row_number")
+             .agg(F.min_by(F.struct(*stored.columns), F.col("bronze_row_id")).alias("r")))
+    return first.select(*[F.col(f"r.{c}").alias(c) for c in stored.columns])
 
 
 def ingest_invoice_files(spark: SparkSession, root: str,
                          landing_dir: str = DEFAULT_LANDING_DIR) -> DataFrame:
-    """Load the drop folder into a copy of the warehouse; the per-file report."""
+    """Load the drop folder into a layered warehouse; the per-file report."""
     warehouse = ingestion.new_warehouse(spark, root)
     return ingestion.ingest(spark, warehouse, _drop(spark, root), _sheet_rows(spark, root),
                             landing_dir)
@@ -136,7 +140,7 @@ def ingest_invoice_files(spark: SparkSession, root: str,
 
 def resume_interrupted_ingest(spark: SparkSession, root: str,
                               landing_dir: str = DEFAULT_LANDING_DIR) -> DataFrame:
-    """Retry unfinished registered files in a copy of the warehouse."""
+    """Retry unfinished registered files in a layered warehouse."""
     warehouse = ingestion.new_warehouse(spark, root)
     return ingestion.resume_interrupted(spark, warehouse, _drop(spark, root),
                                         _sheet_rows(spark, root), landing_dir)

@@ -15,18 +15,18 @@ from freightledger.operators import analytics, gold, silver
 from freightledger.operators.loads import latest_load_state, visible_rows
 from freightledger.plans import checks, ingestion
 from freightledger.session import scratch_path
-from freightledger.sources.tables import read_table
+from freightledger.sources.tables import read_table, writable_root
 
 LAYERS = ("bronze", "silver", "gold")
 
 
-def layer_path(warehouse: str, layer: str, name: str) -> str:
+def layer_path(warehouse, layer: str, name: str) -> str:
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}")
-    return f"{warehouse.rstrip('/')}/{layer}/{name}.parquet"
+    return f"{writable_root(warehouse).rstrip('/')}/{layer}/{name}.parquet"
 
 
-def publish(df: DataFrame, warehouse: str, layer: str, name: str, as_view: bool = False) -> DataFrame:
+def publish(df: DataFrame, warehouse, layer: str, name: str, as_view: bool = False) -> DataFrame:
     """Write ``df`` as table ``name`` of ``layer`` (or register a view) and
     return the published table."""
     if as_view:
@@ -37,11 +37,11 @@ def publish(df: DataFrame, warehouse: str, layer: str, name: str, as_view: bool
     return df.sparkSession.read.parquet(path)
 
 
-def read_layer(spark: SparkSession, warehouse: str, layer: str, name: str) -> DataFrame:
+def read_layer(spark: SparkSession, warehouse, layer: str, name: str) -> DataFrame:
     return spark.read.parquet(layer_path(warehouse, layer, name))
 
 
-def build_layers(spark: SparkSession, warehouse: str) -> DataFrame:
+def build_layers(spark: SparkSession, warehouse) -> DataFrame:
     """Stage, curate and publish every mart of a warehouse whose raw tables
     sit at its top level; returns ``layer, table, rows`` of what was written.
 
@@ -80,7 +80,7 @@ def build_layers(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def build_warehouse_layers(spark: SparkSession, root: str) -> DataFrame:
-    """Full rebuild over a copy of the raw tables at ``root``: ingest the drop
+    """Full rebuild over the raw tables at ``root`` (layered, never modified): ingest the drop
     folder, then stage, curate, publish the marts and reports and run all
     declared checks, in dependency order."""
     warehouse = ingestion.new_warehouse(spark, root)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from freightledger.sources import storage
+
 FILE_REGISTRY_SCHEMA = T.StructType([
     T.StructField("file_id", T.StringType()),
     T.StructField("original_filename", T.StringType()),
@@ -73,34 +75,59 @@ SCHEMAS = {
 }
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+class LayeredWarehouse:
+    """A read-only warehouse folder with the rows a job appends kept apart.
 
+    Reading a table gives the base folder's rows plus the rows appended in
+    ``own``; appending writes to ``own`` only. Jobs can therefore run the
+    full ingestion protocol against a warehouse they may not modify, without
+    copying it.
+    """
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a named table; known tables are read with their fixed schema."""
+    def __init__(self, base: str, own: str):
+        self.base = base.rstrip("/")
+        self.own = own.rstrip("/")
+
+    def __repr__(self) -> str:
+        return f"LayeredWarehouse({self.base!r}, {self.own!r})"
+
+
+def writable_root(root) -> str:
+    """The folder a job writes to: the warehouse itself, or a layered one's own folder."""
+    return root.own if isinstance(root, LayeredWarehouse) else root
+
+
+def table_path(root, name: str) -> str:
+    return f"{writable_root(root).rstrip('/')}/{name}.parquet"
+
+
+def _read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(path)
+
+
+def read_table(spark: SparkSession, root, name: str) -> DataFrame:
+    """Read a named table; known tables are read with their fixed schema."""
+    if not isinstance(root, LayeredWarehouse):
+        return _read_path(spark, table_path(root, name), name)
+    base = _read_path(spark, f"{root.base}/{name}.parquet", name)
+    own_path = table_path(root, name)
+    if not storage.exists(spark, own_path):
+        return base
+    return base.unionByName(_read_path(spark, own_path, name))
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
 
-def append_table(df: DataFrame, root: str, name: str) -> None:
-    """Append rows to a raw-layer table."""
+def append_table(df: DataFrame, root, name: str) -> None:
+    """Append rows to a raw-layer table (a layered warehouse's own folder)."""
     df.write.mode("append").parquet(table_path(root, name))
 
 
 def overwrite_table(df: DataFrame, root: str, name: str) -> None:
     """Rewrite a derived table whole."""
     df.write.mode("overwrite").parquet(table_path(root, name))
-
-
-def copy_tables(spark: SparkSession, source_root: str, target_root: str, names) -> None:
-    """Copy named tables into another warehouse folder (Spark reads and writes)."""
-    for name in names:
-        read_table(spark, source_root, name).write.mode("overwrite").parquet(
-            table_path(target_root, name))

@@ -168,16 +168,27 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(registry: DataFrame, events: DataFrame, rows: DataFrame,
-                   curated: DataFrame) -> DataFrame:
-    """The 45 declared checks over the raw tables and stored curated lines."""
+                   curated: DataFrame, marts: dict | None = None) -> DataFrame:
+    """The 45 declared checks over the raw tables and stored curated lines.
+
+    ``marts`` may hold already published mart tables by name
+    (``load_audit_summary``, ``weekly_spend``, ``shipment_cost``,
+    ``duplicate_charges``, ``shipment_cost_outliers``); missing ones are
+    computed from ``curated``.
+    """
+    marts = dict(marts or {})
     files = silver.staged_file_registry(registry)
     loads = latest_load_state(events)
     staged = silver.staged_rows(visible_rows(rows, events))
-    audit = gold.load_audit_summary(curated)
-    weekly = gold.weekly_spend_unordered(curated)
-    shipments = gold.shipment_cost(curated).checkpoint()
-    duplicates = gold.duplicate_charges(curated)
-    outliers = gold.shipment_cost_outliers(shipments)
+
+    def mart(name, build):
+        return marts[name] if name in marts else build()
+
+    audit = mart("load_audit_summary", lambda: gold.load_audit_summary(curated))
+    weekly = mart("weekly_spend", lambda: gold.weekly_spend_unordered(curated))
+    shipments = mart("shipment_cost", lambda: gold.shipment_cost(curated).checkpoint())
+    duplicates = mart("duplicate_charges", lambda: gold.duplicate_charges(curated))
+    outliers = mart("shipment_cost_outliers", lambda: gold.shipment_cost_outliers(shipments))
 
     def with_table(frame, table):
         return frame.select(F.lit(table).alias("table"), "check", "column", "failures")

@@ -72,7 +72,9 @@ def build_layers(spark: SparkSession, warehouse) -> DataFrame:
     put("gold", "duplicate_charges", gold.duplicate_charges(curated))
     put("gold", "shipment_cost_outliers", gold.shipment_cost_outliers(shipments))
     put("gold", "invoice_summary", analytics.invoice_summary(curated))
-    put("gold", "quality_checks", checks.quality_report(registry, events, rows, curated))
+    published_marts = {name: df for (layer, name), df in published.items() if layer == "gold"}
+    put("gold", "quality_checks",
+        checks.quality_report(registry, events, rows, curated, published_marts))
 
     written = [(layer, name, df.count()) for (layer, name), df in published.items()
                if layer != "silver" or name in ("curated_lines", "quarantine")]

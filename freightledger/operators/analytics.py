@@ -290,3 +290,34 @@ def invoice_amount_mismatch(curated: DataFrame) -> DataFrame:
                     "total_net_amount",
                     (F.col("stated_invoice_amount") - F.col("total_net_amount")).alias("difference"),
                     "distinct_stated"))
+
+
+def rate_card_by_zone_weight(curated: DataFrame) -> DataFrame:
+    """Observed base transportation charge per service, zone and whole-unit
+    billed-weight bracket (carriers rate per started pound or kilogram).
+
+    Positive-amount base lines only, so credits and adjustments do not blur
+    the observed rate. Per group: lines, minimum, mean and maximum charge.
+    """
+    base = curated.where((F.col("charge_type") == "BASE") & (F.col("net_amount") > 0)
+                         & F.col("billed_weight").isNotNull())
+    return (base.groupBy(F.col("charge_description").alias("service"), "zone",
+                         F.col("billed_weight_unit_of_measure").alias("weight_unit"),
+                         F.ceil("billed_weight").cast("int").alias("weight_bracket"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.min("net_amount").alias("min_charge"),
+                 F.avg("net_amount").cast("double").alias("avg_charge"),
+                 F.max("net_amount").alias("max_charge")))
+
+
+def account_credit_recovery(curated: DataFrame) -> DataFrame:
+    """Per account and invoice month: charges billed, credits received and
+    the share of charges credited back (NULL when nothing was charged)."""
+    monthly = (curated.where(F.col("invoice_date").isNotNull())
+               .groupBy("account_number", month_start("invoice_date").alias("month"))
+               .agg(sum_where(~F.col("is_credit")).alias("total_charges"),
+                    sum_where(F.col("is_credit")).alias("total_credits"),
+                    F.count_if(F.coalesce(F.col("is_credit"), F.lit(False))).alias("credit_lines")))
+    share = F.when(F.col("total_charges") == 0, F.lit(None).cast("double")).otherwise(
+        -F.col("total_credits").cast("double") / F.col("total_charges").cast("double"))
+    return monthly.withColumn("recovery_share", share)

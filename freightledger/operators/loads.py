@@ -104,3 +104,17 @@ def load_history_per_file(registry: DataFrame, events: DataFrame) -> DataFrame:
         .when(F.col("attempts").isNull(), F.lit("NEVER_ATTEMPTED"))
         .otherwise(F.lit("PENDING")).alias("current_status"),
     )
+
+
+def load_latency(curated: DataFrame, events: DataFrame) -> DataFrame:
+    """Per successful load: its invoice dates, when it first succeeded, and
+    how many days after its latest invoice date that was."""
+    dates = (curated.groupBy("load_event_id", "file_id")
+             .agg(F.min("invoice_date").alias("min_invoice_date"),
+                  F.max("invoice_date").alias("max_invoice_date"),
+                  F.count(F.lit(1)).alias("lines")))
+    return (dates.join(first_success_time(events), "load_event_id")
+            .select("load_event_id", "file_id", "lines", "min_invoice_date", "max_invoice_date",
+                    "first_success_at",
+                    F.datediff(F.to_date("first_success_at"), F.col("max_invoice_date"))
+                    .alias("days_after_invoice")))

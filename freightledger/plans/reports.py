@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightledger.functions.text import raw_field
 from freightledger.layout import LEAD_SHIPMENT_POSITION, TEXT_FIELDS
-from freightledger.operators import analytics, approximate, gold, graph, models, silver
+from freightledger.operators import analytics, approximate, gold, graph, loads, models, silver
 from freightledger.plans.inputs import curated_lines, visible
+from freightledger.sources.tables import read_table
 
 DEFAULT_REFERENCE = "PO-000123"
 
@@ -117,3 +118,15 @@ def weekly_spend_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def expected_cost_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return models.expected_cost_anomalies(curated_lines(spark, root))
+
+
+def rate_card_by_zone_weight(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rate_card_by_zone_weight(curated_lines(spark, root))
+
+
+def account_credit_recovery(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.account_credit_recovery(curated_lines(spark, root))
+
+
+def load_latency(spark: SparkSession, root: str) -> DataFrame:
+    return loads.load_latency(curated_lines(spark, root), read_table(spark, root, "load_event"))

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightledger.session import ensure_checkpoint_dir
+
 MAX_ROUNDS = 200
 
 
@@ -40,6 +42,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Text is compared in binary order. Raises if the labels do not settle
     within ``MAX_ROUNDS`` rounds instead of returning partial components.
     """
+    ensure_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     edges = edges.checkpoint()
     for _ in range(MAX_ROUNDS):

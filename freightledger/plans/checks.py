@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from freightledger.functions.classify import LINE_TYPES
 from freightledger.operators import gold, quality as q, silver
 from freightledger.operators.loads import LOAD_STATUSES, latest_load_state, visible_rows
+from freightledger.session import ensure_checkpoint_dir
 from freightledger.sources.tables import read_table
 
 CURATED_REQUIRED = ("bronze_row_id", "invoice_number", "account_number", "net_amount", "line_type")
@@ -162,6 +163,7 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     The curated lines feed five of the checked tables, so they are computed
     once and checkpointed to the shared checkpoint folder.
     """
+    ensure_checkpoint_dir(spark)
     registry, events, rows = _tables(spark, root)
     curated = silver.curate(visible_rows(rows, events)).checkpoint()
     return quality_report(registry, events, rows, curated)

@@ -7,12 +7,15 @@ counts once both are present. Both streams are unioned into one and each
 micro-batch is handled by ``foreachBatch``:
 
 1. rows of the batch whose load has not succeeded yet are parked in a
-   pending table, and the batch's SUCCESS load ids are recorded;
+   pending table partitioned by load, and the batch's SUCCESS load ids are
+   recorded;
 2. the newly visible rows are the batch's rows of succeeded loads plus the
-   parked rows of loads that succeeded in this batch; they are curated and
-   appended to the curated table;
+   parked rows of loads that succeeded in this batch (only those loads'
+   partitions are read); they are curated and appended to the curated
+   table, partitioned by invoice week and transaction week;
 3. the weekly spend mart is refreshed for the weeks those lines touch, and
-   duplicate-charge groups for the keys they touch, over all curated lines.
+   duplicate-charge groups for the keys they touch, reading only the
+   curated partitions of the touched weeks.
 
 Every write of micro-batch ``N`` goes to a folder named after ``N`` and
 replaces it, and the marts are written as a new version per batch, so a
@@ -26,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from freightledger.functions.calendar import week_start
 from freightledger.layout import CURATED_COLUMNS
 from freightledger.operators import gold
 from freightledger.operators.silver import curate
@@ -35,6 +39,22 @@ from freightledger.sources.tables import INVOICE_ROW_SCHEMA, LOAD_EVENT_SCHEMA
 
 OUTPUTS = ("curated", "weekly", "duplicates")
 
+# Partition columns of the stored curated lines. A weekly refresh reads only
+# the invoice weeks it touches, and a duplicate group never spans transaction
+# weeks (the transaction date is one of its keys), so a duplicate refresh
+# reads only the transaction weeks it touches.
+WEEK_KEYS = ("invoice_week", "transaction_week")
+
+
+def with_week_keys(lines: DataFrame) -> DataFrame:
+    return (lines.withColumn("invoice_week", week_start("invoice_date"))
+            .withColumn("transaction_week", week_start("transaction_date")))
+
+
+def _distinct_values(df: DataFrame, column: str) -> list:
+    """Distinct values of a calendar-week column: at most one per week."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
 _ROW_COLUMNS = [f.name for f in INVOICE_ROW_SCHEMA.fields]
 
 
@@ -102,36 +122,71 @@ class RawRowProcessor:
         rows = batch.where(F.col("kind") == "row").select(*_ROW_COLUMNS)
         succeeded_now = (batch.where((F.col("kind") == "event") & (F.col("status") == "SUCCESS"))
                          .select("load_event_id").distinct())
-        id_schema = "load_event_id string"
         succeeded_before = _epochs_before(spark, self.path("success"), epoch,
-                                          spark.createDataFrame([], id_schema).schema)
-        newly = succeeded_now.join(succeeded_before, "load_event_id", "left_anti")
+                                          T.StructType([T.StructField("load_event_id",
+                                                                      T.StringType())]))
+        _write_epoch(succeeded_now.join(succeeded_before, "load_event_id", "left_anti"),
+                     self.path("success"), epoch)
+        newly = spark.read.parquet(self.path(f"success/epoch={epoch}"))
+        # Loads that finished in this batch: bounded by the batch itself.
+        newly_ids = [r[0] for r in newly.collect()]
         succeeded = succeeded_before.unionByName(succeeded_now).distinct()
-        parked = _epochs_before(spark, self.path("pending"), epoch, INVOICE_ROW_SCHEMA)
-
-        visible_now = (rows.join(succeeded, "load_event_id", "left_semi")
-                       .unionByName(parked.join(newly, "load_event_id", "left_semi")))
-        _write_epoch(rows.join(succeeded, "load_event_id", "left_anti"), self.path("pending"), epoch)
-        _write_epoch(newly, self.path("success"), epoch)
-        _write_epoch(curate(visible_now), self.path("curated"), epoch)
 
-        curated_path = self.path("curated")
-        all_lines = spark.read.parquet(curated_path).where(F.col("epoch") <= epoch).drop("epoch")
-        new_lines = spark.read.parquet(f"{curated_path}/epoch={epoch}")
+        visible_now = rows.join(succeeded, "load_event_id", "left_semi").unionByName(
+            self._parked_rows(spark, epoch, newly_ids))
+        (rows.join(succeeded, "load_event_id", "left_anti")
+         .write.mode("overwrite").partitionBy("load_event_id")
+         .parquet(self.path(f"pending/epoch={epoch}")))
+        state = with_week_keys(curate(visible_now))
+        schema = state.schema
+        state.write.mode("overwrite").partitionBy(*WEEK_KEYS).parquet(
+            self.path(f"curated/epoch={epoch}"))
+
+        # Read with the schema: a batch without visible rows writes no file.
+        new_lines = spark.read.schema(schema).parquet(self.path(f"curated/epoch={epoch}"))
         if "weekly" in self.outputs:
+            weeks = _distinct_values(new_lines.where(F.col("invoice_week").isNotNull()),
+                                     "invoice_week")
             mart = _latest_version(spark, self.path("weekly"), epoch)
             if mart is None:
-                mart = gold.weekly_spend_unordered(new_lines.limit(0))
-            refresh_weeks(mart, all_lines, new_lines).write.mode("overwrite").parquet(
-                self.path(f"weekly/v={epoch}"))
+                mart = gold.weekly_spend_unordered(new_lines.limit(0).drop(*WEEK_KEYS))
+            relevant = self._curated_where(spark, epoch, schema, "invoice_week", weeks)
+            refresh_weeks(mart, relevant, new_lines.drop(*WEEK_KEYS)).write.mode(
+                "overwrite").parquet(self.path(f"weekly/v={epoch}"))
         if "duplicates" in self.outputs:
+            weeks = _distinct_values(gold.shipment_lines(new_lines), "transaction_week")
             found = _latest_version(spark, self.path("duplicates"), epoch)
             if found is None:
-                found = gold.duplicate_charges(new_lines.limit(0))
-            refresh_duplicates(found, all_lines, new_lines).write.mode("overwrite").parquet(
-                self.path(f"duplicates/v={epoch}"))
+                found = gold.duplicate_charges(new_lines.limit(0).drop(*WEEK_KEYS))
+            relevant = self._curated_where(spark, epoch, schema, "transaction_week", weeks)
+            refresh_duplicates(found, relevant, new_lines.drop(*WEEK_KEYS)).write.mode(
+                "overwrite").parquet(self.path(f"duplicates/v={epoch}"))
         batch.unpersist()
 
+    def _parked_rows(self, spark: SparkSession, epoch: int, load_ids: list) -> DataFrame:
+        """Parked rows of the given loads; only their partitions are read."""
+        if not load_ids or not [e for e in _epoch_dirs(spark, self.path("pending"), "epoch=")
+                                if e < epoch]:
+            return spark.createDataFrame([], INVOICE_ROW_SCHEMA)
+        with_epoch = T.StructType(list(INVOICE_ROW_SCHEMA.fields)
+                                  + [T.StructField("epoch", T.LongType())])
+        return (spark.read.schema(with_epoch).parquet(self.path("pending"))
+                .where((F.col("epoch") < epoch) & F.col("load_event_id").isin(load_ids))
+                .select(*_ROW_COLUMNS))
+
+    def _curated_where(self, spark: SparkSession, epoch: int, schema, column: str,
+                       values) -> DataFrame:
+        """Curated lines of batches up to ``epoch`` whose week ``column`` is in
+        ``values`` (None matching NULL); other week partitions are not read."""
+        with_epoch = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+        lines = (spark.read.schema(with_epoch).parquet(self.path("curated"))
+                 .where(F.col("epoch") <= epoch))
+        known = [v for v in values if v is not None]
+        cond = F.col(column).isin(known) if known else F.lit(False)
+        if None in values:
+            cond = cond | F.col(column).isNull()
+        return lines.where(cond).drop("epoch", *WEEK_KEYS)
+
 
 def refresh_duplicates(found: DataFrame, all_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     """Duplicate-charge groups with every key touched by ``new_lines``
@@ -173,7 +228,9 @@ def run_raw_row_stream(spark: SparkSession, source_dir: str, state_dir: str, out
 
 def read_curated(spark: SparkSession, state_dir: str) -> DataFrame:
     path = f"{state_dir.rstrip('/')}/curated"
-    return spark.read.parquet(path).select(*CURATED_COLUMNS)
+    schema = with_week_keys(curate(spark.createDataFrame([], INVOICE_ROW_SCHEMA))).schema
+    with_epoch = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+    return spark.read.schema(with_epoch).parquet(path).select(*CURATED_COLUMNS)
 
 
 def read_latest(spark: SparkSession, state_dir: str, name: str) -> DataFrame:

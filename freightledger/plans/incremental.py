@@ -2,13 +2,12 @@
 
 Instead of rebuilding from all raw rows, new loads are merged in:
 
-- the curated table is stored partitioned by the month its rows were
-  ingested; an upsert by ``bronze_row_id`` rewrites only the months the new
-  rows fall in (dynamic partition overwrite), since a raw row's id and
-  ingest time never change;
+- the curated table is stored partitioned by invoice week; an upsert by
+  ``bronze_row_id`` rewrites only the weeks the new rows fall in (dynamic
+  partition overwrite), since a raw row's id and invoice date never change;
 - the weekly spend mart is refreshed only for the weeks the new lines touch
-  (late adjustments can touch old weeks); those weeks are recomputed over
-  all curated lines and replace their mart rows.
+  (late adjustments can touch old weeks); those weeks are recomputed from
+  their curated partitions alone and replace their mart rows.
 
 Both steps are idempotent: running them again with the same input changes
 nothing. Stored tables live under a folder the caller owns; every write goes
@@ -30,7 +29,7 @@ from freightledger.operators.silver import curate
 from freightledger.session import scratch_path
 from freightledger.sources.tables import read_table
 
-PARTITION_COLUMN = "ingest_month"
+PARTITION_COLUMN = "invoice_week"
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1)
 
 
@@ -48,7 +47,7 @@ class CuratedStore:
         self.path = path
 
     def _with_partition(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(PARTITION_COLUMN, F.date_format("ingested_at", "yyyy-MM"))
+        return df.withColumn(PARTITION_COLUMN, week_start("invoice_date"))
 
     def create(self, curated: DataFrame) -> None:
         """Write the table from scratch."""
@@ -58,16 +57,29 @@ class CuratedStore:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).select(*CURATED_COLUMNS)
 
+    def read_weeks(self, weeks: DataFrame) -> DataFrame:
+        """Lines of the given invoice weeks only (the other partitions are
+        not read). ``weeks`` has a ``week_start`` column; the list of weeks is
+        bounded by the calendar."""
+        wanted = [r[0] for r in weeks.select("week_start").distinct().collect() if r[0] is not None]
+        return (self.spark.read.parquet(self.path)
+                .where(F.col(PARTITION_COLUMN).isin(wanted) if wanted else F.lit(False))
+                .select(*CURATED_COLUMNS))
+
     def upsert(self, lines: DataFrame) -> None:
         """Insert or replace ``lines`` by ``bronze_row_id``.
 
-        Only the ingest months of ``lines`` are read and rewritten.
+        Only the invoice weeks of ``lines`` are read and rewritten.
         """
         batch = _stage(self.spark, self._with_partition(lines.select(*CURATED_COLUMNS)),
                        "curated-batch")
-        months = batch.select(PARTITION_COLUMN).distinct()
+        weeks = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
         stored = self.spark.read.parquet(self.path)
-        current = stored.join(F.broadcast(months), PARTITION_COLUMN, "left_semi")
+        known = [w for w in weeks if w is not None]
+        touched = F.col(PARTITION_COLUMN).isin(known) if known else F.lit(False)
+        if None in weeks:
+            touched = touched | F.col(PARTITION_COLUMN).isNull()
+        current = stored.where(touched)
         kept = current.join(batch.select("bronze_row_id"), "bronze_row_id", "left_anti")
         merged = _stage(self.spark, kept.unionByName(batch), "curated-merged")
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -101,11 +113,16 @@ def merge_new_loads_into_curated(spark: SparkSession, root: str,
     return store.read()
 
 
+def touched_weeks(new_lines: DataFrame) -> DataFrame:
+    return (new_lines.where(F.col("invoice_date").isNotNull())
+            .select(week_start("invoice_date").alias("week_start")).distinct())
+
+
 def refresh_weeks(mart: DataFrame, all_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     """The mart with every week touched by ``new_lines`` recomputed over
-    ``all_lines``; untouched weeks keep their rows."""
-    touched = (new_lines.where(F.col("invoice_date").isNotNull())
-               .select(week_start("invoice_date").alias("week_start")).distinct())
+    ``all_lines`` (which may already be limited to those weeks); untouched
+    weeks keep their rows."""
+    touched = touched_weeks(new_lines)
     relevant = (all_lines.where(F.col("invoice_date").isNotNull())
                 .withColumn("_week", week_start("invoice_date"))
                 .join(F.broadcast(touched.withColumnRenamed("week_start", "_week")), "_week",
@@ -128,5 +145,6 @@ def upsert_weekly_spend(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -
     new_lines = _stage(spark, _lines_of(rows, events, after), "curated-new")
     store.upsert(new_lines)
     for _ in range(2):
-        mart = _stage(spark, refresh_weeks(mart, store.read(), new_lines), "weekly-spend")
+        relevant = store.read_weeks(touched_weeks(new_lines))
+        mart = _stage(spark, refresh_weeks(mart, relevant, new_lines), "weekly-spend")
     return mart.orderBy(F.col("week_start").desc())

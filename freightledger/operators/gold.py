@@ -22,8 +22,11 @@ from freightledger.functions.calendar import week_start
 
 
 def sum_where(condition: Column, value: str = "net_amount") -> Column:
-    """Sum of ``value`` over rows meeting ``condition``; others add 0."""
-    return F.sum(F.when(F.coalesce(condition, F.lit(False)), F.col(value)).otherwise(F.lit(0).cast("decimal(18,6)")))
+    """Sum of ``value`` over rows meeting ``condition``; other rows and NULL
+    values add 0, so the result is never NULL."""
+    zero = F.lit(0).cast("decimal(18,6)")
+    return F.sum(F.when(F.coalesce(condition, F.lit(False)), F.coalesce(F.col(value), zero))
+                 .otherwise(zero))
 
 
 def credit_measures() -> list:

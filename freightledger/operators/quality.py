@@ -73,10 +73,17 @@ def key_text(columns) -> Column:
 
 @dataclass(frozen=True)
 class RowCheck:
-    """A check evaluated row by row: ``failing`` is true on a violating row."""
+    """A check evaluated row by row: ``failing`` is true on a violating row.
+
+    ``weight`` counts a violating row as that many rows (for views that
+    expand rows, such as one row per array element); ``table`` names the
+    checked table when one scan serves several views of the same rows.
+    """
     name: str
     column: str
     failing: Column
+    weight: Column | None = None
+    table: str | None = None
 
 
 def row_checks_not_null(columns) -> list[RowCheck]:
@@ -84,19 +91,23 @@ def row_checks_not_null(columns) -> list[RowCheck]:
 
 
 def count_failures(df: DataFrame, checks, weight: Column | None = None) -> DataFrame:
-    """Violations of many row-level checks on one table with a single scan.
+    """Violations of many row-level checks with a single scan of ``df``.
 
-    Returns ``check, column, failures``. ``weight`` counts each row as that
-    many rows (used for views that expand rows, such as the cell view).
+    Returns ``table, check, column, failures`` (``table`` from each check).
+    ``weight`` is the default weight of checks that set none.
     """
-    w = weight if weight is not None else F.lit(1)
-    aggs = [F.sum(F.when(F.coalesce(c.failing, F.lit(False)), w).otherwise(0))
+    def weight_of(c):
+        return c.weight if c.weight is not None else (weight if weight is not None else F.lit(1))
+
+    aggs = [F.sum(F.when(F.coalesce(c.failing, F.lit(False)), weight_of(c)).otherwise(0))
             .cast("bigint").alias(f"c{i}") for i, c in enumerate(checks)]
     counts = df.agg(*aggs)
-    labels = F.array(*[F.struct(F.lit(c.name).alias("check"), F.lit(c.column).alias("column"),
+    labels = F.array(*[F.struct(F.lit(c.table).cast("string").alias("table"),
+                                F.lit(c.name).alias("check"), F.lit(c.column).alias("column"),
                                 F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("bigint").alias("failures"))
                        for i, c in enumerate(checks)])
-    return counts.select(F.explode(labels).alias("r")).select("r.check", "r.column", "r.failures")
+    return counts.select(F.explode(labels).alias("r")).select(
+        "r.table", "r.check", "r.column", "r.failures")
 
 
 def grouped_failures(violations: DataFrame, check_name: str, column: str,

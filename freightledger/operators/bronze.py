@@ -11,6 +11,8 @@ Identifiers are deterministic so that a retried run produces the same ids:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,12 +45,24 @@ def load_id_for(file_id: Column, attempt: Column) -> Column:
     return _uuid_text(F.concat(F.lit("load:"), file_id, F.lit(":"), attempt.cast("string")))
 
 
+# Scheme and authority of a URI such as ``file:`` or ``hdfs://host:8020``.
+_URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def _without_scheme(path: str) -> str:
+    return re.sub(_URI_PREFIX, "", path)
+
+
 def candidate_files(drop: DataFrame, landing_dir: str) -> DataFrame:
     """Workbooks directly in ``landing_dir``: name ends in '.xlsx' (exact case),
-    not an editor lock file. Zero-byte files and hidden names are kept."""
-    folder = landing_dir.rstrip("/") + "/"
-    in_folder = F.col("file_path").startswith(folder) & ~F.substring(
-        F.col("file_path"), len(folder) + 1, 1 << 20).contains("/")
+    not an editor lock file. Zero-byte files and hidden names are kept.
+
+    Paths are compared without scheme and authority, so a folder given as a
+    plain path matches the URIs a storage listing returns.
+    """
+    folder = _without_scheme(landing_dir).rstrip("/")
+    parent = F.regexp_replace(F.regexp_replace("file_path", _URI_PREFIX, ""), "/[^/]*$", "")
+    in_folder = parent == F.lit(folder)
     return drop.where(in_folder
                       & F.col("file_name").endswith(WORKBOOK_SUFFIX)
                       & ~F.col("file_name").startswith(LOCK_FILE_PREFIX))

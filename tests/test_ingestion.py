@@ -148,3 +148,21 @@ def test_append_rows_once(spark):
                                   schema)
     got = sorted(tuple(r) for r in bronze.append_rows_once(target, batch).collect())
     assert got == [("L1", 3, "b"), ("L2", 1, "a")]
+
+
+def test_ingest_from_a_real_folder(spark, warehouse, scratch):
+    from freightledger.sources.drop_folder import read_drop_folder
+    folder = f"{scratch}/landing"
+    import os
+    os.makedirs(f"{folder}/sub")
+    files = {"inv_082325.xlsx": invoice_workbook("INV7", 3), "copy.xlsx": invoice_workbook("INV7", 3),
+             "~$inv_082325.xlsx": b"lock", "notes.csv": b"a,b", "sub/old.xlsx": invoice_workbook("X", 1)}
+    for name, content in files.items():
+        with open(f"{folder}/{name}", "wb") as fh:
+            fh.write(content)
+    drop = read_drop_folder(spark, folder)
+    report = ingestion.ingest(spark, warehouse, drop, landing_dir=folder).collect()
+    assert len(report) == 1
+    assert report[0].file_path.endswith("/copy.xlsx")
+    assert (report[0].status, report[0].rows_inserted) == ("SUCCESS", 3)
+    assert _visible_count(spark, warehouse) == 3

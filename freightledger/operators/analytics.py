@@ -321,3 +321,28 @@ def account_credit_recovery(curated: DataFrame) -> DataFrame:
     share = F.when(F.col("total_charges") == 0, F.lit(None).cast("double")).otherwise(
         -F.col("total_credits").cast("double") / F.col("total_charges").cast("double"))
     return monthly.withColumn("recovery_share", share)
+
+
+def surcharge_trend_by_code(curated: DataFrame) -> DataFrame:
+    """Weekly count and amount of each accessorial surcharge code, to see how
+    surcharges move after carrier rate changes."""
+    return (dated_lines(curated).where(F.col("charge_type") == "ACCESSORIAL")
+            .groupBy("week_start", "charge_description_code")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_distinct("tracking_number").alias("shipments"),
+                 F.sum("net_amount").alias("total_amount")))
+
+
+def shipment_lifecycle(curated: DataFrame) -> DataFrame:
+    """Per shipment: ship and delivery dates, days in transit, and the invoices
+    it appeared on (how many, first and last invoice date)."""
+    return (shipment_lines(curated)
+            .groupBy("tracking_number")
+            .agg(F.min("shipment_date").alias("shipment_date"),
+                 F.max("delivery_date").alias("delivery_date"),
+                 F.count_distinct("invoice_number").alias("invoices"),
+                 F.min("invoice_date").alias("first_invoice_date"),
+                 F.max("invoice_date").alias("last_invoice_date"),
+                 F.count(F.lit(1)).alias("lines"))
+            .withColumn("transit_days",
+                        F.datediff("delivery_date", "shipment_date").cast("int")))

@@ -130,3 +130,11 @@ def account_credit_recovery(spark: SparkSession, root: str) -> DataFrame:
 
 def load_latency(spark: SparkSession, root: str) -> DataFrame:
     return loads.load_latency(curated_lines(spark, root), read_table(spark, root, "load_event"))
+
+
+def surcharge_trend_by_code(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.surcharge_trend_by_code(curated_lines(spark, root))
+
+
+def shipment_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.shipment_lifecycle(curated_lines(spark, root))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from freightledger.functions.classify import LINE_TYPES
 from freightledger.operators import gold, quality as q, silver
 from freightledger.operators.loads import LOAD_STATUSES, latest_load_state, visible_rows
+from freightledger.plans.inputs import curated_lines, published_curated
 from freightledger.session import ensure_checkpoint_dir
 from freightledger.sources.tables import read_table
 
@@ -34,15 +35,14 @@ def _tables(spark: SparkSession, root: str):
 
 def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
     """Curated lines missing a mandatory value: ``column, bronze_row_id``."""
-    _, events, rows = _tables(spark, root)
-    curated = silver.curate(visible_rows(rows, events))
+    curated = curated_lines(spark, root)
     return q.not_null_rows(curated, CURATED_REQUIRED, "bronze_row_id")
 
 
 def unique_violations(spark: SparkSession, root: str) -> DataFrame:
     """Repeated values in columns declared unique: ``target, value, occurrences``."""
     registry, events, rows = _tables(spark, root)
-    curated = silver.curate(visible_rows(rows, events))
+    curated = curated_lines(spark, root)
     targets = [
         (registry, "file_id", "file_registry.file_id"),
         (registry, "file_hash_sha256", "file_registry.file_hash_sha256"),
@@ -74,8 +74,8 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
 
 def unaccepted_values(spark: SparkSession, root: str) -> DataFrame:
     """Values outside accepted lists: ``target, value, occurrences``."""
-    _, events, rows = _tables(spark, root)
-    curated = silver.curate(visible_rows(rows, events))
+    _, events, _ = _tables(spark, root)
+    curated = curated_lines(spark, root)
     return _union([
         q.value_counts(q.accepted_values(curated, "line_type", LINE_TYPES), "line_type",
                        "curated.line_type"),
@@ -86,8 +86,8 @@ def unaccepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_key_combinations(spark: SparkSession, root: str) -> DataFrame:
     """Key tuples declared unique that repeat: ``target, key_values, occurrences``."""
-    _, events, rows = _tables(spark, root)
-    audit = gold.load_audit_summary(silver.curate(visible_rows(rows, events)))
+    _, _, rows = _tables(spark, root)
+    audit = gold.load_audit_summary(curated_lines(spark, root))
     out = []
     for df, cols, target in ((audit, ("load_event_id", "file_id"), "load_audit_summary"),
                              (rows, ("load_event_id", "row_number"), "invoice_row")):
@@ -165,7 +165,9 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     registry, events, rows = _tables(spark, root)
-    curated = silver.curate(visible_rows(rows, events)).checkpoint()
+    curated = published_curated(spark, root)
+    if curated is None:
+        curated = silver.curate(visible_rows(rows, events)).checkpoint()
     return quality_report(registry, events, rows, curated)
 
 

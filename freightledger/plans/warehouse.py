@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freightledger.operators import analytics, gold, silver
 from freightledger.operators.loads import latest_load_state, visible_rows
 from freightledger.plans import checks, ingestion
+from freightledger.plans.inputs import mark_curated
 from freightledger.session import scratch_path
 from freightledger.sources.tables import read_table, writable_root
 
@@ -63,6 +64,7 @@ def build_layers(spark: SparkSession, warehouse) -> DataFrame:
     put("silver", "staged_rows", silver.staged_rows(visible), as_view=True)
     put("silver", "invoice_cells", silver.invoice_cells(visible), as_view=True)
     curated = put("silver", "curated_lines", silver.curate(visible))
+    mark_curated(spark, warehouse, events)
     put("silver", "quarantine", silver.quarantine(visible))
     shipments = put("gold", "shipment_cost", gold.shipment_cost(curated))
     put("gold", "weekly_spend", gold.weekly_spend(curated))

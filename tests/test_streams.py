@@ -102,3 +102,25 @@ def test_incremental_equals_rebuild(spark, odd_root):
     curated = silver.curate(visible_rows(rows, events))
     _same(incremental.merge_new_loads_into_curated(spark, odd_root), curated)
     _same(incremental.upsert_weekly_spend(spark, odd_root), gold.weekly_spend(curated))
+
+
+def test_published_curated_is_reused_while_current(spark):
+    import datetime as dt
+
+    from freightledger.plans import warehouse as wh_plans
+    from freightledger.plans.inputs import curated_lines, visible
+    from freightledger.sources.tables import append_table
+
+    wh = ingestion.new_warehouse(spark, sf_dir("sf0.001"))
+    wh_plans.build_layers(spark, wh)
+    stored = curated_lines(spark, wh)
+    assert any("silver/curated_lines" in f for f in stored.inputFiles())
+    _same(stored, silver.curate(visible(spark, wh)))
+
+    # A new successful load makes the published table stale.
+    event = spark.createDataFrame(
+        [("new-load", "F", dt.datetime(2030, 1, 1), dt.datetime(2030, 1, 1), "SUCCESS", 0, 0,
+          None, "v1", dt.datetime(2030, 1, 1))], read_table(spark, wh, "load_event").schema)
+    append_table(event, wh, "load_event")
+    fresh = curated_lines(spark, wh)
+    assert not any("silver/curated_lines" in f for f in fresh.inputFiles())

@@ -126,3 +126,16 @@ def test_header_from_csv(spark, scratch):
         fh.write("\ufeffAccount Number,BOL # 1,,3rd Party\n1,2,3,4\n")
     labels = header_from_csv(spark, path)
     assert layout_names(labels, width=4) == ["account_number", "bol_1", "col", "col_3rd_party"]
+
+
+def test_header_record_names_the_curated_positions(spark):
+    from freightledger.layout import DATE_FIELDS, DECIMAL_FIELDS, INT_FIELDS, TEXT_FIELDS
+    from freightledger.operators.silver import header_labels
+    from freightledger.sources.tables import read_table
+    from tests.conftest import sf_dir
+    names = layout_names(header_labels(read_table(spark, sf_dir("sf0.01"), "layout_header")))
+    assert len(names) == 244 and len(set(names)) == 244
+    fields = {**TEXT_FIELDS, **DATE_FIELDS, **INT_FIELDS, **DECIMAL_FIELDS}
+    renamed = {"delivery_date": "shipment_delivery_date"}
+    for name, pos in fields.items():
+        assert names[pos] == renamed.get(name, name)

@@ -25,9 +25,10 @@ def statement(name: str) -> str:
     """The complete DuckDB statement for ``name``."""
     body = _read(name)
     ctes = []
-    if name != "shipment_cost" and re.search(r"\bshipments\b", body):
+    if name != "shipment_cost" and re.search(r"\b(FROM|JOIN)\s+shipments\b", body, re.I):
         ctes.append(f"shipments AS (\n{statement('shipment_cost')}\n)")
-    if name != "curated_lines" and (re.search(r"\bcurated\b", body) or ctes):
+    if name != "curated_lines" and (re.search(r"\b(FROM|JOIN)\s+curated\b", body, re.I)
+                                    or ctes):
         ctes.insert(0, f"curated AS (\n{_read('curated_lines')}\n)")
     if not ctes:
         return body

@@ -12,9 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from freightledger.functions.names import file_name_of
 
+# The fixed columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
+
 
 def shape_listing(files: DataFrame) -> DataFrame:
     """``binaryFile`` rows as drop-folder rows."""
@@ -41,7 +50,7 @@ def stream_drop_folder(spark: SparkSession, landing_dir: str,
     (``cleanSource=archive``); this is housekeeping only, since loading is
     idempotent by content hash. Off by default.
     """
-    reader = spark.readStream.format("binaryFile")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if archive_dir:

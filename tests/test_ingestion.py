@@ -155,7 +155,8 @@ def test_ingest_from_a_real_folder(spark, warehouse, scratch):
     folder = f"{scratch}/landing"
     import os
     os.makedirs(f"{folder}/sub")
-    files = {"inv_082325.xlsx": invoice_workbook("INV7", 3), "copy.xlsx": invoice_workbook("INV7", 3),
+    content = invoice_workbook("INV7", 3)
+    files = {"inv_082325.xlsx": content, "copy.xlsx": content,
              "~$inv_082325.xlsx": b"lock", "notes.csv": b"a,b", "sub/old.xlsx": invoice_workbook("X", 1)}
     for name, content in files.items():
         with open(f"{folder}/{name}", "wb") as fh:
@@ -166,3 +167,31 @@ def test_ingest_from_a_real_folder(spark, warehouse, scratch):
     assert report[0].file_path.endswith("/copy.xlsx")
     assert (report[0].status, report[0].rows_inserted) == ("SUCCESS", 3)
     assert _visible_count(spark, warehouse) == 3
+
+
+def test_live_drop_folder_stream(spark, warehouse, scratch):
+    import os
+
+    from freightledger.sources.drop_folder import stream_drop_folder
+    from freightledger.streaming import drop_folder as stream_ingest
+    folder, state = f"{scratch}/incoming", f"{scratch}/state"
+    os.makedirs(folder)
+
+    def drop(name, content):
+        with open(f"{folder}/{name}", "wb") as fh:
+            fh.write(content)
+
+    first = invoice_workbook("INV8", 4)
+    drop("a_20250823.xlsx", first)
+    drop("broken.xlsx", b"PK\x03\x04 not really an archive")  # made up for the test
+    stream_ingest.run_drop_folder_stream(spark, stream_drop_folder(spark, folder), warehouse,
+                                         None, state, landing_dir=folder)
+    drop("b_copy.xlsx", first)
+    drop("c_20250830.xlsx", invoice_workbook("INV9", 2))
+    stream_ingest.run_drop_folder_stream(spark, stream_drop_folder(spark, folder), warehouse,
+                                         None, state, landing_dir=folder)
+    report = {r.file_path.split("/")[-1]: (r.status, r.rows_inserted)
+              for r in stream_ingest.read_report(spark, state).collect()}
+    assert report == {"a_20250823.xlsx": ("SUCCESS", 4), "broken.xlsx": ("FAILED", 0),
+                      "b_copy.xlsx": ("SKIPPED", 0), "c_20250830.xlsx": ("SUCCESS", 2)}
+    assert _visible_count(spark, warehouse) == 6

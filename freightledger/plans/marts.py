@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightledger.operators import gold, loads, silver
 from freightledger.plans.inputs import curated_lines, visible
+from freightledger.session import ensure_checkpoint_dir
 from freightledger.sources.tables import read_table
 
 
@@ -80,7 +81,12 @@ def duplicate_charges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shipment_cost_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return gold.shipment_cost_outliers(gold.shipment_cost(curated_lines(spark, root)))
+    """Shipment cost outliers. The shipment costs feed both the global
+    statistics and the flagged rows, so they are computed once and
+    checkpointed (one row per shipment, far fewer than lines)."""
+    ensure_checkpoint_dir(spark)
+    shipments = gold.shipment_cost(curated_lines(spark, root)).checkpoint()
+    return gold.shipment_cost_outliers(shipments)
 
 
 def rows_of_unfinished_loads(spark: SparkSession, root: str) -> DataFrame:

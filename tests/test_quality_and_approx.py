@@ -107,3 +107,29 @@ def test_linked_groups_match_union_find(spark, root):
            for r in reports.linked_shipment_groups(spark, root).collect()}
     assert got == expected
     assert max(size for _, size in got.values()) > 1
+
+
+def test_planted_raw_violations_match_statements(spark, scratch):
+    import datetime as dt
+
+    from freightledger.plans.sql import statement
+    from freightledger.sources.tables import SCHEMAS, table_path
+    from tests.compare import assert_same_rows, duck_connection
+
+    t = dt.datetime(2025, 1, 1)
+    # Made-up raw tables with one violation of each kind planted.
+    registry = [("F1", "a.xlsx", "h1", 10, None, t, None), ("F1", "b.xlsx", "h2", -5, None, t, None),
+                ("F3", None, "h2", 7, None, t, None)]
+    events = [("L1", "F1", t, t, "SUCCESS", 3, 3, None, "v1", t),
+              ("L2", "F9", t, None, "DONE", -1, 0, None, "v1", t),
+              ("L3", "F3", None, None, None, 0, 0, None, "v1", t)]
+    rows = [(1, "F1", "L1", 1, ["x"], t), (1, "F1", "L1", 2, ["y"], t), (2, "F1", "L1", 2, ["y"], t),
+            (3, "F8", "L7", 0, None, t)]
+    for name, data in (("file_registry", registry), ("load_event", events), ("invoice_row", rows)):
+        spark.createDataFrame(data, SCHEMAS[name]).write.parquet(table_path(scratch, name))
+    con = duck_connection(scratch)
+    for name in ("bronze_constraint_violations", "orphan_references", "unique_violations"):
+        job = getattr(checks, name)
+        got = job(spark, scratch)
+        assert got.count() > 0
+        assert_same_rows(got, con.execute(statement(name)).df())

@@ -7,7 +7,6 @@ import math
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from freightledger.operators import quality as q
 from freightledger.plans import checks, marts, reports

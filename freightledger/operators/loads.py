@@ -127,5 +127,11 @@ def load_latency(curated: DataFrame, events: DataFrame) -> DataFrame:
     return (dates.join(first_success_time(events), "load_event_id")
             .select("load_event_id", "file_id", "lines", "min_invoice_date", "max_invoice_date",
                     "first_success_at",
-                    F.datediff(F.to_date("first_success_at"), F.col("max_invoice_date"))
+                    F.datediff(utc_date("first_success_at"), F.col("max_invoice_date"))
                     .alias("days_after_invoice")))
+
+
+def utc_date(ts: str):
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)

@@ -30,7 +30,7 @@ from freightledger.session import scratch_path
 from freightledger.sources.tables import read_table
 
 PARTITION_COLUMN = "invoice_week"
-DEFAULT_CUTOFF = dt.datetime(2025, 7, 1)
+DEFAULT_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

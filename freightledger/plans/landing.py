@@ -109,17 +109,16 @@ def number_kept_rows(spark: SparkSession, root: str) -> DataFrame:
     return bronze.number_kept_rows(_sheet_rows(spark, root))
 
 
-def append_rows_once(spark: SparkSession, root: str) -> DataFrame:
-    """Replay every raw row twice into the raw rows; nothing is added.
+def append_batch_once(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """Append a batch of raw rows to the raw rows at ``root`` idempotently.
 
-    Appending is append-only: only rows whose ``(load_event_id,
-    row_number)`` is new are written (to a layered warehouse, so the source
-    stays untouched). The result has one row per key, the first stored one
+    Only rows whose ``(load_event_id, row_number)`` is new, in the table and
+    earlier in the batch, are written (append-only, to a layered warehouse,
+    so the source stays untouched). Equal content under other keys is kept.
+    Returns the resulting table with one row per key, the first stored one
     (smallest ``bronze_row_id``).
     """
     warehouse = ingestion.new_warehouse(spark, root)
-    source = read_table(spark, root, "invoice_row")
-    batch = source.unionByName(source)
     staged_dir = scratch_path(spark, "append-batch")
     target = read_table(spark, warehouse, "invoice_row")
     bronze.append_rows_once(target, batch).write.parquet(f"{staged_dir}/rows.parquet")

@@ -65,8 +65,9 @@ def test_registration_job_against_the_registry(spark):
 
 def test_replayed_rows_add_nothing(spark):
     root = sf_dir("odd")
-    got = landing.append_rows_once(spark, root)
     source = read_table(spark, root, "invoice_row")
+    # The replay: every stored row sent again.
+    got = landing.append_batch_once(spark, root, source.unionByName(source))
     assert got.count() == source.select("load_event_id", "row_number").distinct().count()
     first = source.groupBy("load_event_id", "row_number").agg(F.min("bronze_row_id").alias("b"))
     assert got.join(first, (got.bronze_row_id == first.b)

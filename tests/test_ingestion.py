@@ -13,7 +13,8 @@ from freightledger.operators import bronze
 from freightledger.operators.loads import visible_rows
 from freightledger.plans import ingestion
 from freightledger.sources.tables import (
-    DROP_FILE_SCHEMA, append_table, empty_table, read_table, table_path,
+    DROP_FILE_SCHEMA, FILE_REGISTRY_SCHEMA, LOAD_EVENT_SCHEMA, append_table, empty_table,
+    read_table, table_path,
 )
 from freightledger.sources.workbooks import decode_workbooks
 from tests.workbook_builder import invoice_workbook, workbook
@@ -195,3 +196,47 @@ def test_live_drop_folder_stream(spark, warehouse, scratch):
     assert report == {"a_20250823.xlsx": ("SUCCESS", 4), "broken.xlsx": ("FAILED", 0),
                       "b_copy.xlsx": ("SKIPPED", 0), "c_20250830.xlsx": ("SUCCESS", 2)}
     assert _visible_count(spark, warehouse) == 6
+
+
+def test_pending_by_load_history(spark):
+    t = dt.datetime(2025, 1, 1)
+    reps = spark.createDataFrame([(f"h{i}", f"/in/f{i}.xlsx") for i in range(4)],
+                                 "file_hash string, file_path string")
+    registry = spark.createDataFrame(
+        [(f"F{i}", f"f{i}.xlsx", f"h{i}", 1, None, t, None) for i in range(1, 4)],
+        FILE_REGISTRY_SCHEMA)
+    ev = [("L1", "F1", t, t, "FAILED", 0, 0, "bad", "v1", t),
+          ("L2", "F2", t, None, "STARTED", 0, 0, None, "v1", t),
+          ("L3a", "F3", t, t, "FAILED", 0, 0, "bad", "v1", t),
+          ("L3b", "F3", t, t, "SUCCESS", 5, 5, None, "v1", t)]
+    events = spark.createDataFrame(ev, LOAD_EVENT_SCHEMA)
+    got = {r.file_hash: (r.file_id, r.attempts)
+           for r in bronze.pending_files(reps, registry, events).collect()}
+    # No history, only FAILED, only STARTED: load; FAILED then SUCCESS: skip.
+    assert got == {"h0": (None, 0), "h1": ("F1", 1), "h2": ("F2", 1)}
+
+
+def test_kept_rows_are_numbered_and_fitted(spark):
+    rows = [("/in/a.xlsx", 1, ["x", "y", "z"], None), ("/in/a.xlsx", 2, [None, " ", "\t"], None),
+            ("/in/a.xlsx", 3, [f"c{i}" for i in range(250)], None),
+            ("/in/a.xlsx", 4, [None] * 249 + ["late"], None)]
+    sheet = spark.createDataFrame(rows, "file_path string, sheet_row int, cells array<string>, "
+                                        "decode_error string")
+    numbered = {r.sheet_row: r.row_number for r in bronze.number_kept_rows(sheet).collect()}
+    assert numbered == {1: 1, 3: 2, 4: 3}
+    fitted = {r.sheet_row: r.cells for r in bronze.fit_row_width(sheet).collect()}
+    assert all(len(c) == 244 for c in fitted.values())
+    assert fitted[1][:4] == ["x", "y", "z", None]
+    assert fitted[3][243] == "c243"
+    assert fitted[4] == [None] * 244
+
+
+def test_cells_keep_nulls_and_skip_empty_arrays(spark):
+    from freightledger.operators.silver import invoice_cells
+    from freightledger.sources.tables import INVOICE_ROW_SCHEMA
+    t = dt.datetime(2025, 1, 1)
+    rows = spark.createDataFrame([(1, "F", "L", 1, [" a ", None, ""], t), (2, "F", "L", 2, [], t)],
+                                 INVOICE_ROW_SCHEMA)
+    got = sorted((r.bronze_row_id, r.col_index, r.cell_value)
+                 for r in invoice_cells(rows).collect())
+    assert got == [(1, 1, "a"), (1, 2, None), (1, 3, None)]

@@ -8,9 +8,14 @@ lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from freightledger.functions.classify import LINE_TYPES
 from freightledger.operators import gold, loads, silver
-from freightledger.plans.inputs import curated_lines, visible
+from freightledger.operators import quality as q
+from freightledger.plans.ingestion import new_warehouse
+from freightledger.plans.inputs import curated_lines, mark_curated, visible
+from freightledger.plans.warehouse import publish, read_layer
 from freightledger.session import ensure_checkpoint_dir
 from freightledger.sources.tables import read_table
 
@@ -41,9 +46,37 @@ def invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     return silver.invoice_lines(visible(spark, root), names)
 
 
+def curated_checks(curated: DataFrame) -> DataFrame:
+    """The curated table's declared checks: mandatory columns, a unique
+    ``bronze_row_id`` and accepted line types (``check, column, failures,
+    passed``)."""
+    row_checks = q.count_failures(curated, [
+        *q.row_checks_not_null(["bronze_row_id", "invoice_number", "account_number",
+                                "net_amount", "line_type"]),
+        q.RowCheck("accepted_values", "line_type",
+                   F.col("line_type").isNotNull() & ~F.col("line_type").isin(*LINE_TYPES)),
+    ]).select("check", "column", "failures")
+    unique = q.grouped_failures(q.unique(curated, "bronze_row_id"), "unique", "bronze_row_id")
+    return row_checks.unionByName(unique).withColumn("passed", F.col("failures") == 0)
+
+
+def publish_curated(spark: SparkSession, root: str):
+    """Curate the visible rows of ``root`` into a layered warehouse: the
+    curated table, the quarantine table beside it and the curated checks.
+    Returns the warehouse."""
+    wh = new_warehouse(spark, root)
+    rows = visible(spark, root)
+    curated = publish(silver.curate(rows), wh, "silver", "curated_lines")
+    publish(silver.quarantine(rows), wh, "silver", "quarantine")
+    publish(curated_checks(curated), wh, "silver", "curated_checks")
+    mark_curated(spark, wh, read_table(spark, root, "load_event"))
+    return wh
+
+
 def curate_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, classified charge lines."""
-    return curated_lines(spark, root)
+    """Typed, classified charge lines, written with their quarantine and
+    checks; the written table is returned."""
+    return read_layer(spark, publish_curated(spark, root), "silver", "curated_lines")
 
 
 def classify_charge_type(spark: SparkSession, root: str) -> DataFrame:
@@ -52,8 +85,9 @@ def classify_charge_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_untypable_values(spark: SparkSession, root: str) -> DataFrame:
-    """Field values of visible raw rows that cannot be typed."""
-    return silver.quarantine(visible(spark, root))
+    """Field values of visible raw rows that cannot be typed, written beside
+    the curated table; the written table is returned."""
+    return read_layer(spark, publish_curated(spark, root), "silver", "quarantine")
 
 
 def shipment_cost(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,8 @@ micro-batch is handled by ``foreachBatch``:
 2. the newly visible rows are the batch's rows of succeeded loads plus the
    parked rows of loads that succeeded in this batch (only those loads'
    partitions are read); they are curated and appended to the curated
-   table, partitioned by invoice week and transaction week;
+   table, partitioned by invoice week and transaction week, and their
+   untypable values are appended to a quarantine table;
 3. the weekly spend mart is refreshed for the weeks those lines touch, and
    duplicate-charge groups for the keys they touch, reading only the
    curated partitions of the touched weeks.
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 from freightledger.functions.calendar import week_start
 from freightledger.layout import CURATED_COLUMNS
 from freightledger.operators import gold
-from freightledger.operators.silver import curate
+from freightledger.operators.silver import curate, quarantine
 from freightledger.plans.incremental import refresh_weeks
 from freightledger.sources import storage
 from freightledger.sources.tables import INVOICE_ROW_SCHEMA, LOAD_EVENT_SCHEMA
@@ -137,6 +138,8 @@ class RawRowProcessor:
         (rows.join(succeeded, "load_event_id", "left_anti")
          .write.mode("overwrite").partitionBy("load_event_id")
          .parquet(self.path(f"pending/epoch={epoch}")))
+        quarantine(visible_now).write.mode("overwrite").parquet(
+            self.path(f"quarantine/epoch={epoch}"))
         state = with_week_keys(curate(visible_now))
         schema = state.schema
         state.write.mode("overwrite").partitionBy(*WEEK_KEYS).parquet(
@@ -233,6 +236,10 @@ def read_curated(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.schema(with_epoch).parquet(path).select(*CURATED_COLUMNS)
 
 
+def read_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{state_dir.rstrip('/')}/quarantine").drop("epoch")
+
+
 def read_latest(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     found = _latest_version(spark, f"{state_dir.rstrip('/')}/{name}", 1 << 62)
     if found is None:

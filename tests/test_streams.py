@@ -63,6 +63,9 @@ def test_raw_row_streams_with_restart(spark, odd_root, tmp_path_factory):
     curated = silver.curate(visible_rows(read_table(spark, odd_root, "invoice_row"),
                                          read_table(spark, odd_root, "load_event")))
     _same(raw_rows.read_curated(spark, state), curated)
+    _same(raw_rows.read_quarantine(spark, state),
+          silver.quarantine(visible_rows(read_table(spark, odd_root, "invoice_row"),
+                                         read_table(spark, odd_root, "load_event"))))
     _same(raw_rows.read_latest(spark, state, "weekly"), gold.weekly_spend(curated))
     _same(raw_rows.read_latest(spark, state, "duplicates"), gold.duplicate_charges(curated))
 

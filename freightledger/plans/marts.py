@@ -85,9 +85,11 @@ def classify_charge_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_untypable_values(spark: SparkSession, root: str) -> DataFrame:
-    """Field values of visible raw rows that cannot be typed, written beside
-    the curated table; the written table is returned."""
-    return read_layer(spark, publish_curated(spark, root), "silver", "quarantine")
+    """Field values of visible raw rows that cannot be typed, written to the
+    silver layer beside the curated table; the written table is returned."""
+    wh = new_warehouse(spark, root)
+    publish(silver.quarantine(visible(spark, root)), wh, "silver", "quarantine")
+    return read_layer(spark, wh, "silver", "quarantine")
 
 
 def shipment_cost(spark: SparkSession, root: str) -> DataFrame:

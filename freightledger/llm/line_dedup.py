@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightledger.llm.hashing import SPACE, mix, run_hashes, slices, utf8, word_hashes
@@ -25,6 +25,7 @@ from freightledger.session import stored
 
 FILTER_BITS = 23    # bits of the filter that picks the lines to read again
 SLICE = 1 << 18
+TOKEN_BITS = 42     # bits kept of a token's hash; the rest number the lines of a slice
 
 
 class Lines:
@@ -54,11 +55,12 @@ class Lines:
             keep = np.ones(len(words), bool)
             keep[last[count > 1]] = False
             tokens, line = tokens[keep], line[keep]
-        order = np.lexsort((tokens, line))
-        tokens, line = tokens[order], line[order]
-        new = np.ones(len(tokens), bool)
-        new[1:] = (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])
-        self.tokens, self.line = tokens[new], line[new]
+        # One number holds line and token, so that a plain sort orders both.
+        both = np.sort((line.astype(np.uint64) << np.uint64(TOKEN_BITS)) | (tokens >> np.uint64(64 - TOKEN_BITS)))
+        new = np.ones(len(both), bool)
+        new[1:] = both[1:] != both[:-1]
+        self.line = (both[new] >> np.uint64(TOKEN_BITS)).astype(np.int64)
+        self.tokens = both[new] << np.uint64(64 - TOKEN_BITS)
         self.bounds = np.searchsorted(self.line, np.arange(len(some) + 1))
 
     def sizes(self) -> np.ndarray:
@@ -70,11 +72,21 @@ class Lines:
         sums = np.add.reduceat(mix(self.tokens), self.bounds[:-1])
         return mix(sums + self.sizes().astype(np.uint64)).view(np.int64)
 
+    def signatures(self) -> tuple[np.ndarray, np.ndarray]:
+        """128 bits per line, of which each token flips one."""
+        if not len(self.tokens):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        place = self.tokens >> np.uint64(64 - TOKEN_BITS)
+        bit = np.uint64(1) << (place & np.uint64(63))
+        upper = (place & np.uint64(64)) > 0
+        return tuple(np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), self.bounds[:-1]).view(np.int64)
+                     for half in (~upper, upper))
+
 
 def _describe(documents: DataFrame) -> DataFrame:
-    """``key, doc_id, number, entry`` of every line, and the token counts of each task in chunks."""
+    """``key, doc_id, number, entry, low, high`` of every line, and the token counts of each task in chunks."""
     arrow = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("number", pa.int64()),
-                       ("entry", pa.int64()), ("chunk", pa.int32()), ("counts", pa.binary())])
+                       ("entry", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("chunk", pa.int32()), ("counts", pa.binary())])
 
     def run(batches):
         counts = empty_sketch()
@@ -85,12 +97,13 @@ def _describe(documents: DataFrame) -> DataFrame:
                 rows = pa.array(lines.text)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key").take(rows), part.column("doc_id").take(rows), pa.array(lines.number),
-                     pa.array(lines.fingerprints()), pa.nulls(len(rows), pa.int32()),
-                     pa.nulls(len(rows), pa.binary())], schema=arrow)
+                     pa.array(lines.fingerprints()), *map(pa.array, lines.signatures()),
+                     pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.binary())], schema=arrow)
         yield pa.RecordBatch.from_pylist(chunks(counts), schema=arrow)
 
     return documents.mapInArrow(
-        run, "key bigint, doc_id bigint, number bigint, entry bigint, chunk int, counts binary")
+        run, "key bigint, doc_id bigint, number bigint, entry bigint, low bigint, high bigint, "
+             "chunk int, counts binary")
 
 
 def _prefixes(documents: DataFrame, percent: int, sent) -> DataFrame:
@@ -109,8 +122,9 @@ def _prefixes(documents: DataFrame, percent: int, sent) -> DataFrame:
                 keep = chosen[lines.line]
                 tokens, line = lines.tokens[keep], lines.line[keep]
                 level = levels[cells(tokens)]
-                order = np.lexsort((tokens, level, line))
-                tokens, line = tokens[order], line[order]
+                if level.any():  # tokens are in order already, apart from their levels
+                    order = np.argsort(line * 64 + level, kind="stable")
+                    tokens, line = tokens[order], line[order]
                 place = np.arange(len(line)) - np.searchsorted(line, line, "left")
                 first = place <= sizes[line] - -(-percent * sizes[line] // 100)
                 line = line[first]
@@ -123,18 +137,27 @@ def _prefixes(documents: DataFrame, percent: int, sent) -> DataFrame:
 
 
 def _passes(percent: int, a: str, b: str) -> Column:
-    """Length and positional filter for two entries that share a token."""
+    """Length and positional filter for two entries that share a token.
+
+    A third one compares signatures: they differ in no more bits than the sets in tokens.
+    """
     x, y, i, j = (F.col(f"{side}.{name}") for name in ("size", "place") for side in (a, b))
     most = F.least(i, j) + F.least(x - i, y - j)  # shared before the token, and from it on
+    apart = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("low", "high"))
     return ((100 * x >= percent * y) & (100 * y >= percent * x)
-            & ((100 + percent) * most >= percent * (x + y)))
+            & ((100 + percent) * most >= percent * (x + y))
+            & ((100 + percent) * apart <= (100 - percent) * (x + y)))
+
 
+def _matches(pairs: DataFrame, documents: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """The pairs (earlier, later) of entries whose whole token sets are similar enough.
 
-def _matches(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """The pairs (earlier, later) of entries whose whole token sets are similar enough."""
+    Reads again only the documents where these lines stand first.
+    """
     spark = pairs.sparkSession
-    wanted = stored(pairs.select(F.explode(F.array("earlier", "later")).alias("entry")).distinct(), "line-entries")
-    packed = (wanted.select(F.col("entry").bitwiseAND((1 << FILTER_BITS) - 1).alias("slot"))
+    wanted = stored(pairs.select(F.explode(F.array("earlier", "later")).alias("entry")).distinct()
+                    .join(entries.select("entry", "at.key"), "entry"), "line-entries")
+    packed = (wanted.select(F.col("key").bitwiseAND((1 << FILTER_BITS) - 1).alias("slot"))
               .groupBy(F.shiftright("slot", 3).cast("int").alias("byte"))
               .agg(F.expr("bit_or(shiftleft(1, cast(slot & 7 AS int)))").alias("bits"))).toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)  # as many rows at most
@@ -142,21 +165,20 @@ def _matches(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     sent = spark.sparkContext.broadcast(bits)
 
     def read(batches):
-        chosen, seen = sent.value, set()
+        chosen = sent.value
         for batch in batches:
+            slot = batch.column("key").to_numpy() & ((1 << FILTER_BITS) - 1)
+            batch = batch.filter(pa.array((chosen[slot >> 3] >> (slot & 7)) & 1 == 1))
             for part in slices(batch, "text", SLICE):
                 lines = Lines(*utf8(part.column("text")))
-                entries = lines.fingerprints()
-                slot = entries & ((1 << FILTER_BITS) - 1)
-                hit = [i for i in np.flatnonzero((chosen[slot >> 3] >> (slot & 7)) & 1).tolist()
-                       if entries[i] not in seen and not seen.add(entries[i])]
+                ends = lines.bounds.tolist()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(entries[hit]),
-                     pa.array([lines.tokens[lines.bounds[i]:lines.bounds[i + 1]].tobytes() for i in hit],
-                              pa.binary())], names=["entry", "tokens"])
+                    [part.column("key").take(pa.array(lines.text)), pa.array(lines.fingerprints()),
+                     pa.array([lines.tokens[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())],
+                    names=["key", "entry", "tokens"])
 
-    sets = stored(documents.select("text").mapInArrow(read, "entry bigint, tokens binary")
-                  .join(wanted, "entry").groupBy("entry").agg(F.first("tokens").alias("tokens")), "line-tokens")
+    sets = stored(documents.select("key", "text").mapInArrow(read, "key bigint, entry bigint, tokens binary")
+                  .join(wanted, ["key", "entry"]).groupBy("entry").agg(F.first("tokens").alias("tokens")), "line-tokens")
 
     def compare(batches):
         for batch in batches:
@@ -191,34 +213,42 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, id_column: st
                              F.col(text_column).cast("string").alias("text"))
     described = stored(_describe(texts), "lines")
     lines = described.where("chunk IS NULL").select(
-        "entry", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", "number").alias("at"))
-    entries = stored(lines.groupBy("entry").agg(F.min("at").alias("at")), "line-firsts")
+        "entry", "low", "high", F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), "key", "number").alias("at"))
+    entries = stored(lines.groupBy("entry").agg(F.min("at").alias("at"), F.first("low").alias("low"),
+                                                  F.first("high").alias("high")), "line-firsts")
     levels = documents.sparkSession.sparkContext.broadcast(crowding(described.where("chunk IS NOT NULL")))
 
-    prefixes = stored(_prefixes(texts, percent, levels), "line-prefixes")
-    shared = (prefixes.groupBy("token").agg(F.min("entry").alias("low"), F.max("entry").alias("high"))
-              .where("low < high").select("token"))
-    members = stored(prefixes.join(shared, "token").distinct().join(entries, "entry"), "line-groups")
-    earliest = members.groupBy("token").agg(
-        F.min(F.struct("at", "entry", "size", "place")).alias("pivot"))
-    member = F.struct("entry", "size", "place", "at").alias("member")
-    first_pairs = (members.select("token", member).join(earliest, "token")
+    # One shuffle by token tells which tokens several lines share. Copies of a line
+    # share many tokens: groups with the same members are one, known by a checksum.
+    token = Window.partitionBy("token")
+    grouped = (_prefixes(texts, percent, levels)
+               .withColumn("least", F.min("entry").over(token)).withColumn("most", F.max("entry").over(token))
+               .withColumn("members", F.sum(F.xxhash64("entry").bitwiseAND((1 << 38) - 1)).over(token))
+               .where("least < most").groupBy("members", "entry")
+               .agg(F.min("place").alias("place"), F.first("size").alias("size")))
+    members = stored(grouped.join(entries, "entry"), "line-groups")
+    fields = ["entry", "size", "place", "low", "high"]
+    earliest = members.groupBy("members").agg(
+        F.min(F.struct("at", *fields)).alias("pivot"))
+    member = F.struct("at", *fields).alias("member")
+    first_pairs = (members.select("members", member).join(earliest, "members")
                    .where((F.col("pivot.entry") != F.col("member.entry")) & _passes(percent, "pivot", "member"))
                    .select(F.col("pivot.entry").alias("earlier"), F.col("member.entry").alias("later")).distinct())
-    repeated = stored(_matches(stored(first_pairs, "line-pairs"), texts, percent)
+    repeated = stored(_matches(stored(first_pairs, "line-pairs"), texts, entries, percent)
                       .select(F.col("later").alias("entry")).distinct(), "line-matches")
 
     # Lines that the earliest one of their groups doesn't match meet all earlier members.
-    open_lines = (members.join(repeated, "entry", "left_anti").join(earliest.select("token", "pivot.entry")
-                  .withColumnRenamed("entry", "first"), "token").where("entry != first").select("token", member))
-    others = members.select("token", F.struct("entry", "size", "place", "at").alias("other"))
-    more_pairs = (open_lines.join(others, "token")
+    open_lines = (members.join(repeated, "entry", "left_anti")
+                  .join(earliest.select("members", F.col("pivot.entry").alias("first")), "members")
+                  .where("entry != first").select("members", member))
+    others = members.select("members", F.struct("at", *fields).alias("other"))
+    more_pairs = (open_lines.join(others, "members")
                   .where((F.col("other.at") < F.col("member.at")) & _passes(percent, "other", "member"))
                   .select(F.col("other.entry").alias("earlier"), F.col("member.entry").alias("later")).distinct())
-    more = _matches(stored(more_pairs, "more-line-pairs"), texts, percent).select(F.col("later").alias("entry"))
+    more = _matches(stored(more_pairs, "more-line-pairs"), texts, entries, percent).select(F.col("later").alias("entry"))
     repeated = repeated.unionByName(more).distinct().withColumn("repeated", F.lit(True))
 
-    gone = (lines.join(entries.withColumnRenamed("at", "first"), "entry").join(repeated, "entry", "left")
+    gone = (lines.select("entry", "at").join(entries.select("entry", F.col("at").alias("first")), "entry").join(repeated, "entry", "left")
             .where("repeated OR at > first")
             .groupBy(F.col("at.key").alias("__key"))
             .agg(F.collect_set(F.col("at.number").cast("int")).alias("__gone")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightledger.llm import contamination, line_dedup, packing, shingle_join, toxicity
+from freightledger.llm import contamination, line_dedup, packing, pseudonyms, secrets, shingle_join, toxicity, vector_index
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,34 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").alias("n_near_items"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = _table(spark, folder, "embeddings")
+    return vector_index.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in all documents: counts by kind, and where they stand."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    order = F.transform("known", lambda s: F.struct(
+        s["start"].alias("start"), F.array_position(F.array(*map(F.lit, secrets.KINDS)), s["kind"]).alias("place"),
+        s["end"].alias("end"), s["kind"].alias("kind")))
+    more = F.transform("inferred", lambda s: F.struct(
+        s["start"].alias("start"), F.lit(len(secrets.KINDS)).cast("bigint").alias("place"),
+        s["end"].alias("end"), s["kind"].alias("kind")))
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    return found.select("doc_id", *map(number, ("assign", "access", "hex")), F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
+                        listed(F.array_sort(F.concat(order, more))).alias("spans"))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with pseudonyms for personal data, under this job's own key."""
+    key = spark.conf.get("spark.freightledger.pseudonym.key", "freightledger").encode()
+    return pseudonyms.pseudonymise(_table(spark, folder, "documents"), key)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightledger.llm import contamination, line_dedup, packing, pseudonyms, secrets, shingle_join, toxicity, vector_index
+from freightledger.llm import contamination, line_dedup, packing, pseudonyms, repeated_strings, secrets, shingle_join, toxicity, vector_index
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +77,9 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with pseudonyms for personal data, under this job's own key."""
     key = spark.conf.get("spark.freightledger.pseudonym.key", "freightledger").encode()
     return pseudonyms.pseudonymise(_table(spark, folder, "documents"), key)
+
+
+def unrepeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of all documents without strings of 100 bytes that stand earlier."""
+    cut = repeated_strings.cut_repeated_strings(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

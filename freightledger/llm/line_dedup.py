@@ -1,7 +1,7 @@
 """Removing repeated lines by an exact set-similarity join.
 
-A line is the set of its distinct pairs of neighbouring words, its tokens. The
-tokens of all lines are put in one order, rare ones first. Two lines with a
+A line is the set of its distinct runs of five words, its tokens; a shorter line
+is one token. The tokens of all lines are put in one order, rare ones first. Two lines with a
 Jaccard similarity of ``s`` must share a token among the first
 ``n - ceil(s * n) + 1`` of each (prefix filter), have sizes within a factor of
 ``s`` (length filter), and have enough tokens left after the shared one
@@ -25,6 +25,7 @@ from freightledger.session import stored
 
 FILTER_BITS = 23    # bits of the filter that picks the lines to read again
 SLICE = 1 << 18
+RUN = 5             # neighbouring words that make a token
 TOKEN_BITS = 42     # bits kept of a token's hash; the rest number the lines of a slice
 
 
@@ -46,15 +47,15 @@ class Lines:
         first = np.searchsorted(starts, offsets[:-1], "left")
         self.text, self.number = text[some], some - first[text[some]]
         count = count[some]
-        line = np.repeat(np.arange(len(some)), count)
-        tokens = words.copy()
-        if len(words) > 1:
-            inside = np.flatnonzero(line[1:] == line[:-1])
-            tokens[inside] = run_hashes(words, 2)[inside]
-            last = np.cumsum(count) - 1
-            keep = np.ones(len(words), bool)
-            keep[last[count > 1]] = False
-            tokens, line = tokens[keep], line[keep]
+        last = np.cumsum(count)
+        place = np.arange(len(words)) - np.repeat(last - count, count)
+        length = np.repeat(np.minimum(count, RUN), count)
+        keep = np.flatnonzero(place <= np.repeat(count, count) - length)
+        tokens, length = np.zeros(len(keep), np.uint64), length[keep]
+        for size in np.unique(length):  # a short line is one token
+            chosen = length == size
+            tokens[chosen] = run_hashes(words, int(size))[keep[chosen]] ^ np.uint64(size)
+        line = np.repeat(np.arange(len(some)), count)[keep]
         # One number holds line and token, so that a plain sort orders both.
         both = np.sort((line.astype(np.uint64) << np.uint64(TOKEN_BITS)) | (tokens >> np.uint64(64 - TOKEN_BITS)))
         new = np.ones(len(both), bool)
@@ -200,11 +201,11 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, id_column: st
     """The given rows with repeated lines taken out of the text, and ``removed_lines``.
 
     Lines end at a line feed. A line goes if an earlier one, in the order of id
-    and place, has a Jaccard similarity of at least ``percent`` / 100 over pairs
-    of neighbouring words (A-Z as a-z; a single word stands alone). Lines are
-    judged on the input, so a removed line still counts as earlier. Lines without
-    words stay. Null ids come last. Rows with equal id and text are one document
-    and keep the same lines. A null text stays null. Other columns are untouched.
+    and place, has a Jaccard similarity of at least ``percent`` / 100 over runs of
+    five words (A-Z as a-z; a shorter line is one run). Lines are judged on the
+    input, so a removed line still counts as earlier. Lines without words stay.
+    Null ids come last. Rows with equal id and text are one document and keep the
+    same lines. A null text stays null. Other columns are untouched.
     """
     removed_name = "removed_lines"
     base = documents.drop(removed_name)

@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightledger.llm.hashing import SPACE, mix, run_hashes, slices, utf8, word_hashes
@@ -39,6 +39,8 @@ from freightledger.session import stored
 SLICES = 64             # slices of the hash range in a profile
 BLOCK = 2048            # region members compared in one task
 LEAF = 64               # region members compared directly, without another pivot
+FINE = 2048             # slices of the profile that long sets are compared by first
+TASK_ROWS = 20_000      # region members handled together
 FILTER_BITS = 23        # bits of the filter that picks the texts to read again
 
 
@@ -142,27 +144,44 @@ def _verified(pairs: DataFrame, documents: DataFrame, entries: DataFrame, words:
             batch = batch.filter(pa.array((chosen[slot >> 3] >> (slot & 7)) & 1 == 1))
             for part in slices(batch, "text", 1 << 18):
                 sets = list(shingle_sets(*utf8(part.column("text")), words))
+                fine = [np.minimum(np.bincount((s >> np.uint64(30)).astype(np.int64) & (FINE - 1), minlength=FINE), 255)
+                        .astype(np.uint8).tobytes() for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    names=["doc_id", "shingles"])
+                    [part.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary()),
+                     pa.array(fine, pa.binary()), pa.array([len(s) for s in sets], pa.int64())],
+                    names=["doc_id", "shingles", "fine", "n"])
 
     sets = stored(documents.select("doc_id", "text",
                                    F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)).alias("slot"))
-                  .mapInArrow(read, "doc_id bigint, shingles binary")
-                  .join(wanted, "doc_id").select("entry", "shingles"), "shingle-sets")
+                  .mapInArrow(read, "doc_id bigint, shingles binary, fine binary, n bigint")
+                  .join(wanted, "doc_id").select("entry", "shingles", "fine", "n"), "shingle-sets")
+
+    def beside(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side in ("a", "b"):
+            own = [F.col(c).alias(f"{side}_{c}") for c in columns]
+            pairs = pairs.join(sets.select(F.col("entry").alias(side), *own), side)
+        return pairs.select("a", "b", *(f"{side}_{c}" for c in columns for side in ("a", "b")))
+
+    def roughly(batches):
+        for batch in batches:
+            keep = []
+            for left, right, n, m in zip(*(batch.column(c) for c in ("a_fine", "b_fine", "a_n", "b_n"))):
+                x, y = (np.frombuffer(side.as_buffer(), np.uint8).astype(np.int16) for side in (left, right))
+                keep.append(int(np.abs(x - y).sum()) * (100 + percent) <= (100 - percent) * (n.as_py() + m.as_py()))
+            yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
+
+    pairs = stored(beside(pairs, "fine", "n").mapInArrow(roughly, "a bigint, b bigint"), "likely-pairs")
 
     def compare(batches):
         for batch in batches:
             keep = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
+            for left, right in zip(batch.column("a_shingles"), batch.column("b_shingles")):
                 x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
-    joined = (pairs.join(sets.select(F.col("entry").alias("a"), F.col("shingles").alias("left")), "a")
-              .join(sets.select(F.col("entry").alias("b"), F.col("shingles").alias("right")), "b"))
-    return joined.select("a", "b", "left", "right").mapInArrow(compare, "a bigint, b bigint")
+    return beside(pairs, "shingles").mapInArrow(compare, "a bigint, b bigint")
 
 
 def _may_link(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
@@ -222,14 +241,21 @@ def _region_pairs(members: DataFrame, percent: int) -> DataFrame:
                      "entry", "label", "profile"))
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("entry", ignore_index=True)
-        profiles = np.frombuffer(b"".join(group["profile"]), "<u4").reshape(-1, SLICES).astype(np.int64)
-        entries = group["entry"].to_numpy()
-        pairs = join_region(profiles, group["label"].to_numpy(), percent)
-        pairs = np.array(sorted(pairs), np.int64).reshape(-1, 2)
-        return pd.DataFrame({"a": entries[pairs[:, 0]], "b": entries[pairs[:, 1]]})
-
-    return dealt.groupBy("region", "one", "two").applyInPandas(join, "a bigint, b bigint").distinct()
+        group = group.sort_values(["region", "one", "two", "entry"], ignore_index=True)
+        profiles = np.frombuffer(b"".join(group["profile"]), "<u4").reshape(-1, SLICES)
+        entries, labels = group["entry"].to_numpy(), group["label"].to_numpy()
+        keys = group[["region", "one", "two"]].to_numpy()
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+        pairs: set[tuple[int, int]] = set()
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(group)]):
+            found = join_region(profiles[start:end].astype(np.int64), labels[start:end], percent)
+            pairs.update((int(entries[start + i]), int(entries[start + j])) for i, j in found)
+        return pd.DataFrame(sorted(pairs), columns=["a", "b"], dtype=np.int64)
+
+    dealt = stored(dealt, "region-blocks")
+    tasks = -(-dealt.count() // TASK_ROWS)
+    return (dealt.groupBy(F.pmod(F.xxhash64("region", "one", "two"), F.lit(max(1, tasks))))
+            .applyInPandas(join, "a bigint, b bigint").distinct())
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80,
@@ -252,15 +278,13 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
                .agg(F.min("doc_id").alias("doc_id"), F.first("profile").alias("profile")))
     levels = spark.sparkContext.broadcast(crowding(described.where("chunk IS NOT NULL")))
 
-    dealt = stored(_region_entries(documents, words, percent, levels), "shingle-regions")
-    shared = (dealt.groupBy("region").agg(F.min("entry").alias("low"), F.max("entry").alias("high"))
-              .where("low < high").select("region"))
-    members = dealt.join(shared, "region").distinct()
-    # Copies of a text share many shingles: of regions with the same members, one is enough.
-    same = (members.groupBy("region")
-            .agg(F.count(F.lit(1)).alias("size"), F.sum(F.xxhash64("entry").cast("decimal(38,0)")).alias("sum"))
-            .groupBy("size", "sum").agg(F.min("region").alias("region")))
-    members = stored(members.join(same.select("region"), "region"), "regions")
+    # One shuffle tells which shingles several sets share. Copies of a text share many:
+    # regions with the same members are one, known by a checksum.
+    shingle = Window.partitionBy("region")
+    members = stored(_region_entries(documents, words, percent, levels)
+                     .withColumn("least", F.min("entry").over(shingle)).withColumn("most", F.max("entry").over(shingle))
+                     .withColumn("members", F.sum(F.xxhash64("entry").bitwiseAND((1 << 38) - 1)).over(shingle))
+                     .where("least < most").select(F.col("members").alias("region"), "entry").distinct(), "regions")
 
     degree = members.groupBy("entry").agg(F.count(F.lit(1)).alias("degree"))
     members = stored(members.join(degree, "entry").join(entries, "entry"), "region-members")

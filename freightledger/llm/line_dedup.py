@@ -44,8 +44,9 @@ class Lines:
         words, bounds = word_hashes(data, np.append(starts, len(data)), SPACE)
         count = np.diff(bounds)
         some = np.flatnonzero(count)
-        first = np.searchsorted(starts, offsets[:-1], "left")
-        self.text, self.number = text[some], some - first[text[some]]
+        self.text = text[some]
+        self.number = (np.searchsorted(breaks, starts[some], "right")
+                       - np.searchsorted(breaks, offsets[self.text], "right"))
         count = count[some]
         last = np.cumsum(count)
         place = np.arange(len(words)) - np.repeat(last - count, count)

@@ -19,8 +19,6 @@ def sf_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = get_session(master="local[4]", app_name="freightledger-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="fl-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

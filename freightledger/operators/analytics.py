@@ -303,7 +303,7 @@ def rate_card_by_zone_weight(curated: DataFrame) -> DataFrame:
                          & F.col("billed_weight").isNotNull())
     return (base.groupBy(F.col("charge_description").alias("service"), "zone",
                          F.col("billed_weight_unit_of_measure").alias("weight_unit"),
-                         F.ceil("billed_weight").cast("int").alias("weight_bracket"))
+                         F.ceil("billed_weight").cast("bigint").alias("weight_bracket"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.min("net_amount").alias("min_charge"),
                  F.avg("net_amount").cast("double").alias("avg_charge"),

@@ -11,34 +11,21 @@ from pyspark.sql import functions as F
 
 from freightledger.operators.analytics import dated_lines
 
-# Size of the distinct-count sketch: 2^14 buckets give a relative standard
-# error of about 0.8%, so a 5% bound holds with a wide margin for every week.
-HLL_LG_K = 14
-
-# Weeks whose estimate is at most this many shipments are counted exactly;
-# they are small, so the exact pass over them is cheap.
-EXACT_BELOW = 1000
+# The distinct-count sketch keeps 2^13 values: exact up to that many shipments a
+# week, and beyond them a relative standard error of about 1.1%.
+SKETCH_LG_K = 13
 
 
 def approx_weekly_shipments(curated: DataFrame) -> DataFrame:
     """Weekly line counts (exact) and distinct shipment counts (estimated).
 
-    The estimate comes from a HyperLogLog sketch of fixed size per week and
-    partition. Small weeks, where a sketch's absolute error matters most,
-    are recounted exactly over their own lines only.
+    The estimate comes from a theta sketch of bounded size per week and
+    partition, in one pass over the lines.
     """
-    lines = dated_lines(curated).select("week_start", "tracking_number")
-    estimated = (lines.groupBy("week_start")
-                 .agg(F.count(F.lit(1)).alias("invoice_line_rows"),
-                      F.hll_sketch_estimate(F.hll_sketch_agg("tracking_number", HLL_LG_K))
-                      .alias("estimate")))
-    small_weeks = estimated.where(F.col("estimate") <= EXACT_BELOW).select("week_start")
-    exact = (lines.join(small_weeks, "week_start", "left_semi")
-             .groupBy("week_start")
-             .agg(F.count_distinct("tracking_number").alias("exact")))
-    return (estimated.join(exact, "week_start", "left")
-            .select("week_start", "invoice_line_rows",
-                    F.coalesce("exact", "estimate").cast("bigint").alias("approx_shipment_count"))
+    return (dated_lines(curated).groupBy("week_start")
+            .agg(F.count(F.lit(1)).alias("invoice_line_rows"),
+                 F.round(F.theta_sketch_estimate(F.theta_sketch_agg("tracking_number", SKETCH_LG_K)))
+                 .cast("bigint").alias("approx_shipment_count"))
             .orderBy(F.col("week_start").desc()))
 
 

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from freightledger.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def link_edges(pairs: DataFrame, a: str, b: str) -> DataFrame:
     """Undirected edges (both directions, distinct) from rows linking two values."""
@@ -39,13 +37,13 @@ def nodes_of(pairs: DataFrame, a: str, b: str) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, label`` where label is the smallest node of the node's component.
 
-    Text is compared in binary order. Raises if the labels do not settle
-    within ``MAX_ROUNDS`` rounds instead of returning partial components.
+    Text is compared in binary order. Runs until the labels settle, which they
+    must: a label only ever gets smaller.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     edges = edges.checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         # Each node takes the smallest label among itself and its neighbours.
         offered = (edges.join(labels.withColumnRenamed("node", "src"), "src")
                    .select(F.col("dst").alias("node"), "label"))
@@ -64,7 +62,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = new_labels
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")
 
 
 def linked_shipment_groups(lines: DataFrame, tracking: str = "tracking_number",

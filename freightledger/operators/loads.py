@@ -28,25 +28,13 @@ def successful_load_ids(events: DataFrame) -> DataFrame:
     return events.where(F.col("status") == "SUCCESS").select("load_event_id").distinct()
 
 
-# Most successful load ids broadcast to the raw-row scan (about 50 bytes
-# each in the hashed relation, so at most ~100 MB per executor).
-MAX_BROADCAST_LOADS = 2_000_000
-
-
 def visible_rows(rows: DataFrame, events: DataFrame) -> DataFrame:
     """Raw rows whose load attempt succeeded.
 
-    A semi join against the successful load ids. Their number is counted
-    first (one aggregate over the small ledger): up to
-    ``MAX_BROADCAST_LOADS`` they are broadcast, so the raw rows are filtered
-    where they are scanned and never shuffled; beyond that the join
-    shuffles both sides by load id, where a skewed load (one file, at most
-    one worksheet of rows) is bounded.
+    A semi join against the successful load ids. Spark broadcasts the ids while
+    they are small, as its size limit says, and shuffles by load id beyond it.
     """
-    ids = successful_load_ids(events)
-    if ids.count() <= MAX_BROADCAST_LOADS:
-        ids = F.broadcast(ids)
-    return rows.join(ids, "load_event_id", "left_semi")
+    return rows.join(successful_load_ids(events), "load_event_id", "left_semi")
 
 
 def latest_load_state(events: DataFrame) -> DataFrame:

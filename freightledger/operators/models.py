@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightledger.functions.calendar import week_start
@@ -73,44 +73,40 @@ def residential_vs_commercial_cost(curated: DataFrame) -> DataFrame:
 
 
 def weekly_account_series(curated: DataFrame) -> DataFrame:
-    """Per account and calendar week from its first to its last invoice week:
-    net spend, with 0 for weeks without lines."""
+    """Per account and calendar week, from its first invoice week to the latest
+    one of all accounts: net spend, with 0 for weeks without lines."""
     weekly = (curated.where(F.col("invoice_date").isNotNull()
                             & F.col("account_number").isNotNull())
               .groupBy("account_number", week_start("invoice_date").alias("week_start"))
               .agg(F.coalesce(F.sum("net_amount"), F.lit(0)).alias("net_amount")))
-    spans = weekly.groupBy("account_number").agg(F.min("week_start").alias("first"),
-                                                 F.max("week_start").alias("last"))
-    calendar = spans.select("account_number", F.explode(
-        F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    latest = weekly.agg(F.max("week_start").alias("latest")).first()["latest"]
+    calendar = (weekly.groupBy("account_number").agg(F.min("week_start").alias("first"))
+                .select("account_number", F.explode(F.sequence(
+                    "first", F.lit(latest).cast("date"), F.expr("INTERVAL 7 DAYS"))).alias("week_start")))
     return (calendar.join(weekly, ["account_number", "week_start"], "left")
             .select("account_number", "week_start",
                     F.coalesce("net_amount", F.lit(0)).cast("decimal(28,6)").alias("net_amount")))
 
 
-def weekly_spend_forecast(series: DataFrame, horizon: int = 4, window_weeks: int = 12) -> DataFrame:
-    """Net spend per account for the ``horizon`` weeks after its last week.
+def weekly_spend_forecast(series: DataFrame, horizon: int = 4) -> DataFrame:
+    """Net spend per account for the ``horizon`` weeks after its series ends.
 
-    A least-squares line through the account's last ``window_weeks`` weeks
-    (``regr_slope`` and ``regr_intercept``, computed as grouped aggregates),
-    extended forward. Accounts with a single week forecast that week's
-    amount.
+    A least-squares line through all weeks of the account (``regr_slope`` and
+    ``regr_intercept``, computed as grouped aggregates), extended forward.
+    Accounts with a single week forecast that week's amount.
     """
-    w = Window.partitionBy("account_number").orderBy(F.col("week_start").desc())
-    recent = (series.withColumn("age", F.row_number().over(w) - 1)
-              .where(F.col("age") < window_weeks)
-              .withColumn("x", -F.col("age").cast("double")))
     y = F.col("net_amount").cast("double")
-    fit = (recent.groupBy("account_number")
+    week = F.unix_date("week_start") / 7
+    fit = (series.groupBy("account_number")
            .agg(F.max("week_start").alias("last_week"),
                 F.count(F.lit(1)).alias("history_weeks"),
-                F.regr_slope(y, F.col("x")).alias("slope"),
-                F.regr_intercept(y, F.col("x")).alias("intercept"),
+                F.regr_slope(y, week).alias("slope"),
+                F.regr_intercept(y, week).alias("intercept"),
                 F.avg(y).alias("mean")))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
     forecast = fit.select("*", steps)
     value = F.when(F.col("slope").isNull(), F.col("mean")).otherwise(
-        F.col("intercept") + F.col("slope") * F.col("step"))
+        F.col("intercept") + F.col("slope") * (F.unix_date("last_week") / 7 + F.col("step")))
     return forecast.select(
         "account_number",
         F.date_add("last_week", F.col("step") * 7).alias("week_start"),
@@ -124,11 +120,16 @@ COST_FEATURES = ("service", "zone", "account_number")
 
 
 def cost_model_frame(profiles: DataFrame) -> DataFrame:
-    """Shipments usable for learning: a positive cost and a billed weight."""
-    return (profiles.where((F.col("total_shipment_cost") > 0) & F.col("billed_weight").isNotNull())
+    """Shipments with a positive cost; others can't be above what is expected.
+
+    A missing weight has a feature of its own, so its shipments are scored too.
+    """
+    return (profiles.where(F.col("total_shipment_cost") > 0)
             .fillna({"service": "(none)", "zone": "(none)", "account_number": "(none)"})
             .withColumn("log_cost", F.log(F.col("total_shipment_cost").cast("double")))
-            .withColumn("log_weight", F.log1p(F.col("billed_weight").cast("double"))))
+            .withColumn("log_weight", F.log1p(F.greatest(F.coalesce(F.col("billed_weight").cast("double"), F.lit(0.0)),
+                                                      F.lit(0.0))))
+            .withColumn("no_weight", F.col("billed_weight").isNull().cast("double")))
 
 
 def fit_cost_model(train: DataFrame):
@@ -138,7 +139,7 @@ def fit_cost_model(train: DataFrame):
                 for c in COST_FEATURES]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in COST_FEATURES],
                             outputCols=[f"{c}_vec" for c in COST_FEATURES], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in COST_FEATURES] + ["log_weight"],
+    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in COST_FEATURES] + ["log_weight", "no_weight"],
                                 outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="log_cost", regParam=0.01,
                                   elasticNetParam=0.0)

@@ -34,9 +34,10 @@ def ledger_fingerprint(events: DataFrame) -> DataFrame:
                        F.max("recorded_at").alias("last_success_at"))
 
 
-def mark_curated(spark: SparkSession, root, events: DataFrame) -> None:
-    """Record the ledger fingerprint the published curated table was built from."""
-    ledger_fingerprint(events).write.mode("overwrite").parquet(
+def mark_curated(spark: SparkSession, root, fingerprint: DataFrame) -> None:
+    """Record the ledger fingerprint, taken before curation, that the published
+    curated table covers at least."""
+    fingerprint.write.mode("overwrite").parquet(
         f"{writable_root(root)}/{LEDGER_MARK}")
 
 

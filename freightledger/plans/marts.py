@@ -14,9 +14,9 @@ from freightledger.functions.classify import LINE_TYPES
 from freightledger.operators import gold, loads, silver
 from freightledger.operators import quality as q
 from freightledger.plans.ingestion import new_warehouse
-from freightledger.plans.inputs import curated_lines, mark_curated, visible
+from freightledger.plans.inputs import curated_lines, ledger_fingerprint, mark_curated, visible
 from freightledger.plans.warehouse import publish, read_layer
-from freightledger.session import ensure_checkpoint_dir
+from freightledger.session import ensure_checkpoint_dir, stored
 from freightledger.sources.tables import read_table
 
 
@@ -65,11 +65,12 @@ def publish_curated(spark: SparkSession, root: str):
     curated table, the quarantine table beside it and the curated checks.
     Returns the warehouse."""
     wh = new_warehouse(spark, root)
+    ledger = stored(ledger_fingerprint(read_table(spark, root, "load_event")), "ledger")
     rows = visible(spark, root)
     curated = publish(silver.curate(rows), wh, "silver", "curated_lines")
     publish(silver.quarantine(rows), wh, "silver", "quarantine")
     publish(curated_checks(curated), wh, "silver", "curated_checks")
-    mark_curated(spark, wh, read_table(spark, root, "load_event"))
+    mark_curated(spark, wh, ledger)
     return wh
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from freightledger.operators import analytics, gold, silver
 from freightledger.operators.loads import latest_load_state, visible_rows
 from freightledger.plans import checks, ingestion
-from freightledger.plans.inputs import mark_curated
-from freightledger.session import scratch_path
+from freightledger.plans.inputs import ledger_fingerprint, mark_curated
+from freightledger.session import scratch_path, stored
 from freightledger.sources.tables import read_table, writable_root
 
 LAYERS = ("bronze", "silver", "gold")
@@ -63,8 +63,9 @@ def build_layers(spark: SparkSession, warehouse) -> DataFrame:
     put("silver", "staged_load_event", latest_load_state(events), as_view=True)
     put("silver", "staged_rows", silver.staged_rows(visible), as_view=True)
     put("silver", "invoice_cells", silver.invoice_cells(visible), as_view=True)
+    ledger = stored(ledger_fingerprint(events), "ledger")
     curated = put("silver", "curated_lines", silver.curate(visible))
-    mark_curated(spark, warehouse, events)
+    mark_curated(spark, warehouse, ledger)
     put("silver", "quarantine", silver.quarantine(visible))
     shipments = put("gold", "shipment_cost", gold.shipment_cost(curated))
     put("gold", "weekly_spend", gold.weekly_spend(curated))

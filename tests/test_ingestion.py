@@ -108,6 +108,15 @@ def test_ingest_rerun_copy_and_corrupt(spark, warehouse):
     assert events.where("status = 'FAILED'").select("load_event_id").distinct().count() == 2
 
 
+def test_row_ids_stay_unique_when_new_files_sort_first(spark, warehouse):
+    files = []
+    for number, name in enumerate(["m.xlsx", "b.xlsx", "0new.xlsx"]):
+        files.append((name, invoice_workbook(f"INV{number}", 3)))
+        _ingest(spark, warehouse, files)
+    ids = [r.bronze_row_id for r in read_table(spark, warehouse, "invoice_row").collect()]
+    assert len(ids) == len(set(ids)) == 9
+
+
 def test_crash_then_resume(spark, warehouse):
     content = invoice_workbook("INV2", 4)
     drop = _drop(spark, [("inv.xlsx", content)])

@@ -36,6 +36,30 @@ def test_weekly_series_fills_gaps(spark):
                    ("2025-01-20", Decimal("7"))]
 
 
+def test_a_dormant_account_is_forecast_after_the_latest_week_of_all(spark):
+    # Made-up spend: account B stopped long before A.
+    start = dt.date(2025, 1, 6)
+    curated = spark.createDataFrame(
+        [("A", start + dt.timedelta(weeks=i), Decimal("5")) for i in range(30)]
+        + [("B", start + dt.timedelta(weeks=i), Decimal("9")) for i in range(4)],
+        "account_number string, invoice_date date, net_amount decimal(18,6)")
+    forecast = models.weekly_spend_forecast(models.weekly_account_series(curated), horizon=1).collect()
+    assert {(r.account_number, r.week_start, r.history_weeks) for r in forecast} == {
+        (account, start + dt.timedelta(weeks=30), 30) for account in "AB"}
+
+
+def test_an_expensive_shipment_without_weight_is_an_anomaly(spark):
+    # Made-up lines: alike shipments, of which some have no weight and one costs far more.
+    rows = [(f"T{i:03}", "A", "Ground", "2", None if i % 4 == 0 else Decimal("3"), "BASE", "X",
+             Decimal("900") if i == 8 else Decimal(10 + i % 3)) for i in range(120)]
+    rows.append(("FREE", "A", "Ground", "2", Decimal("3"), "BASE", "X", Decimal("0")))
+    curated = spark.createDataFrame(rows, "tracking_number string, account_number string, "
+                                    "charge_description string, zone string, billed_weight decimal(18,6), "
+                                    "charge_type string, charge_description_code string, net_amount decimal(18,6)")
+    curated = curated.withColumn("line_type", F.lit("SHIPMENT")).withColumn("is_credit", F.lit(False))
+    assert [r.tracking_number for r in models.expected_cost_anomalies(curated).collect()] == ["T008"]
+
+
 def test_cost_model_beats_the_mean_on_held_out_shipments(spark):
     frame = models.cost_model_frame(
         models.shipment_profiles(marts.curate_invoice_lines(spark, sf_dir("sf0.1"))))

@@ -68,12 +68,12 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
 
 def _suffixes(text: np.ndarray, length: int) -> np.ndarray:
     """Places of the text in the order of what follows, as far as ``length`` bytes matter."""
-    n, known = len(text), 4
+    n, known = len(text), 7
     rank = np.zeros(n, np.int64)
     for i in range(known):
         rank = (rank << 8) | np.roll(text, -i)
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         ordered = rank[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])

@@ -346,3 +346,75 @@ def shipment_lifecycle(curated: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("lines"))
             .withColumn("transit_days",
                         F.datediff("delivery_date", "shipment_date").cast("int")))
+
+
+def zone_mix_by_account(curated: DataFrame) -> DataFrame:
+    """Share and cost of each account's shipments per rating zone.
+
+    A shipment counts in the zone of its first base line that states one.
+    """
+    zoned = (F.col("charge_type") == "BASE") & F.col("zone").isNotNull()
+    shipments = (shipment_lines(curated)
+                 .groupBy("account_number", "tracking_number")
+                 .agg(F.min_by("zone", F.when(zoned, F.col("bronze_row_id"))).alias("zone"),
+                      F.sum("net_amount").alias("net_amount")))
+    per_zone = (shipments.groupBy("account_number", "zone")
+                .agg(F.count(F.lit(1)).alias("shipments"),
+                     F.sum("net_amount").cast("decimal(28,6)").alias("total_net_amount")))
+    # One row per zone is left, so an account's window stays small.
+    of_account = F.sum("shipments").over(Window.partitionBy("account_number"))
+    return per_zone.select("account_number", "zone", "shipments",
+                           (F.col("shipments").cast("double") / of_account).alias("shipment_share"),
+                           "total_net_amount")
+
+
+def allocate_invoice_charges(curated: DataFrame) -> DataFrame:
+    """Charges billed to an invoice as a whole, spread over its shipments in
+    proportion to their own charges.
+
+    Where no shipment has charges, the amount stays on a row without tracking
+    number, so that an invoice's rows always add up to its net amount.
+    """
+    invoice = ["invoice_number", "account_number"]
+    is_shipment = F.col("tracking_number").isNotNull()
+    parts = (curated.where(F.col("net_amount").isNotNull())
+             .groupBy(*invoice, "tracking_number")
+             .agg(F.sum("net_amount").alias("direct"),
+                  sum_where(~F.col("is_credit")).alias("charges")))
+    totals = (parts.groupBy(*[F.col(c).alias(f"of_{c}") for c in invoice])
+              .agg(F.coalesce(F.sum(F.when(~is_shipment, F.col("direct"))), F.lit(0))
+                   .cast("double").alias("overhead"),
+                   F.coalesce(F.sum(F.when(is_shipment, F.col("charges"))), F.lit(0))
+                   .cast("double").alias("all_charges")))
+    same = (F.col("invoice_number").eqNullSafe(F.col("of_invoice_number"))
+            & F.col("account_number").eqNullSafe(F.col("of_account_number")))
+    spread = F.col("all_charges") != 0
+    allocated = (F.when(~is_shipment, F.col("overhead"))
+                 .when(spread, F.col("overhead") * F.col("charges").cast("double")
+                       / F.col("all_charges")).otherwise(F.lit(0.0)))
+    direct = F.when(is_shipment, F.col("direct")).otherwise(F.lit(0)).cast("decimal(28,6)")
+    return (parts.join(totals, same).where(is_shipment | ~spread)
+            .select(*invoice, "tracking_number", direct.alias("direct_amount"),
+                    allocated.alias("allocated_amount"))
+            .withColumn("full_cost", F.col("direct_amount").cast("double")
+                        + F.col("allocated_amount")))
+
+
+def cost_development_by_ship_week(curated: DataFrame) -> DataFrame:
+    """How the cost of a shipping week grows with the weeks of later invoices."""
+    billed = week_start("invoice_date")
+    per_week = (curated.where(F.col("shipment_date").isNotNull() & F.col("invoice_date").isNotNull())
+                .withColumn("ship_week", week_start("shipment_date"))
+                .withColumn("weeks_after", (F.datediff(billed, "ship_week") / 7).cast("int"))
+                .groupBy("ship_week", "weeks_after")
+                .agg(F.count(F.lit(1)).alias("lines"),
+                     F.coalesce(F.sum("net_amount"), F.lit(0)).cast("decimal(28,6)")
+                     .alias("new_amount")))
+    # A shipping week has at most one row per calendar week here.
+    of_week = Window.partitionBy("ship_week")
+    total = F.sum("new_amount").over(of_week)
+    to_date = F.sum("new_amount").over(
+        of_week.orderBy("weeks_after").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (per_week.withColumn("cost_to_date", to_date.cast("decimal(38,6)"))
+            .withColumn("share_of_total", F.when(
+                total != 0, F.col("cost_to_date").cast("double") / total.cast("double"))))

@@ -118,6 +118,19 @@ def _field_text(visible: DataFrame) -> DataFrame:
                           *[raw_field(pos).alias(name) for name, pos in fields.items()])
 
 
+def typed_lines(texts: DataFrame, keys) -> DataFrame:
+    """Typed, classified charge lines from the text of the curated fields.
+
+    ``keys`` are the columns that identify a line and are carried along.
+    """
+    return texts.select(*keys, *_typed_fields()).select(
+        "*",
+        line_type("tracking_number").alias("line_type"),
+        is_credit("net_amount").alias("is_credit"),
+        charge_type().alias("charge_type"),
+    )
+
+
 def _typed_fields() -> list:
     cols = [F.col(name) for name in TEXT_FIELDS]
     cols += [parse_date(name).alias(name) for name in DATE_FIELDS]
@@ -149,14 +162,7 @@ def curate(visible: DataFrame, strict: bool = False) -> DataFrame:
     texts = _field_text(visible)
     if strict:
         texts = _strict_check(texts)
-    typed = texts.select(*LINEAGE_COLUMNS, *_typed_fields())
-    classified = typed.select(
-        "*",
-        line_type("tracking_number").alias("line_type"),
-        is_credit("net_amount").alias("is_credit"),
-        charge_type().alias("charge_type"),
-    )
-    return classified.select(*CURATED_COLUMNS)
+    return typed_lines(texts, LINEAGE_COLUMNS).select(*CURATED_COLUMNS)
 
 
 def quarantine(visible: DataFrame) -> DataFrame:
@@ -165,6 +171,11 @@ def quarantine(visible: DataFrame) -> DataFrame:
     NULL or empty text is not checked. Columns: bronze_row_id, field,
     raw_value (the space-trimmed text).
     """
+    return untypable_values(_field_text(visible), ["bronze_row_id"])
+
+
+def untypable_values(texts: DataFrame, keys) -> DataFrame:
+    """``keys``, ``field`` and ``raw_value`` of every text that cannot be typed."""
     checks = []
     for fields, parser in ((DATE_FIELDS, parse_date), (INT_FIELDS, parse_int),
                            (DECIMAL_FIELDS, parse_decimal)):
@@ -173,11 +184,11 @@ def quarantine(visible: DataFrame) -> DataFrame:
             bad = text.isNotNull() & parser(text).isNull()
             checks.append(F.when(bad, F.struct(F.lit(name).alias("field"),
                                               text.alias("raw_value"))))
-    failures = _field_text(visible).select(
-        "bronze_row_id", F.array_compact(F.array(*checks)).alias("failures"))
+    failures = texts.select(
+        *keys, F.array_compact(F.array(*checks)).alias("failures"))
     return (failures.where(F.size("failures") > 0)
-            .select("bronze_row_id", F.explode("failures").alias("f"))
-            .select("bronze_row_id", "f.field", "f.raw_value"))
+            .select(*keys, F.explode("failures").alias("f"))
+            .select(*keys, "f.field", "f.raw_value"))
 
 
 def classify_lines(visible: DataFrame) -> DataFrame:

@@ -138,3 +138,15 @@ def surcharge_trend_by_code(spark: SparkSession, root: str) -> DataFrame:
 
 def shipment_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return analytics.shipment_lifecycle(curated_lines(spark, root))
+
+
+def zone_mix_by_account(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.zone_mix_by_account(curated_lines(spark, root))
+
+
+def allocate_invoice_charges(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.allocate_invoice_charges(curated_lines(spark, root))
+
+
+def cost_development_by_ship_week(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cost_development_by_ship_week(curated_lines(spark, root))

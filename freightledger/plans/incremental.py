@@ -3,8 +3,8 @@
 Instead of rebuilding from all raw rows, new loads are merged in:
 
 - the curated table is stored partitioned by invoice week; an upsert by
-  ``bronze_row_id`` rewrites only the weeks the new rows fall in (dynamic
-  partition overwrite), since a raw row's id and invoice date never change;
+  ``bronze_row_id`` rewrites only the weeks the new rows fall in and those
+  where rows of the same ids are stored (dynamic partition overwrite);
 - the weekly spend mart is refreshed only for the weeks the new lines touch
   (late adjustments can touch old weeks); those weeks are recomputed from
   their curated partitions alone and replace their mart rows.
@@ -69,12 +69,18 @@ class CuratedStore:
     def upsert(self, lines: DataFrame) -> None:
         """Insert or replace ``lines`` by ``bronze_row_id``.
 
-        Only the invoice weeks of ``lines`` are read and rewritten.
+        Only the invoice weeks of ``lines``, and those where their ids are
+        stored so far, are rewritten.
         """
         batch = _stage(self.spark, self._with_partition(lines.select(*CURATED_COLUMNS)),
                        "curated-batch")
-        weeks = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
         stored = self.spark.read.parquet(self.path)
+        replaced = stored.select("bronze_row_id", PARTITION_COLUMN).join(
+            batch.select("bronze_row_id"), "bronze_row_id", "left_semi")
+        weeks = _weeks_of(batch.select(PARTITION_COLUMN).unionByName(
+            replaced.select(PARTITION_COLUMN)))
+        if not weeks:
+            return
         known = [w for w in weeks if w is not None]
         touched = F.col(PARTITION_COLUMN).isin(known) if known else F.lit(False)
         if None in weeks:
@@ -84,6 +90,27 @@ class CuratedStore:
         merged = _stage(self.spark, kept.unionByName(batch), "curated-merged")
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION_COLUMN).parquet(self.path))
+        # A week that lost its last row has no partition to write above.
+        for week in weeks - _weeks_of(merged):
+            folder = "__HIVE_DEFAULT_PARTITION__" if week is None else week
+            (merged.limit(0).drop(PARTITION_COLUMN).write.mode("overwrite")
+             .parquet(f"{self.path}/{PARTITION_COLUMN}={folder}"))
+
+
+def _weeks_of(lines: DataFrame) -> set:
+    """The invoice weeks of lines: at most one value per calendar week."""
+    return {r[0] for r in lines.select(PARTITION_COLUMN).distinct().collect()}
+
+
+def merge_new_loads(store: CuratedStore, rows: DataFrame, events: DataFrame) -> DataFrame:
+    """Curate the successful loads that ``store`` lacks, upsert their lines and
+    return them. Loads already stored are not read again."""
+    succeeded = first_success_time(events).select("load_event_id")
+    missing = succeeded.join(store.read().select("load_event_id").distinct(), "load_event_id",
+                             "left_anti")
+    new_lines = _stage(store.spark, _lines_of(rows, events, missing), "curated-new")
+    store.upsert(new_lines)
+    return new_lines
 
 
 def split_loads(events: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
@@ -101,15 +128,13 @@ def _lines_of(rows: DataFrame, events: DataFrame, loads: DataFrame) -> DataFrame
 def merge_new_loads_into_curated(spark: SparkSession, root: str,
                                  cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Build the curated table from loads finished before ``cutoff``, then
-    upsert the lines of later loads into it (twice, to show idempotence)."""
+    merge the later loads into it."""
     rows = read_table(spark, root, "invoice_row")
     events = read_table(spark, root, "load_event")
-    before, after = split_loads(events, cutoff)
+    before, _ = split_loads(events, cutoff)
     store = CuratedStore(spark, f"{scratch_path(spark, 'curated-store')}/curated_lines.parquet")
     store.create(_lines_of(rows, events, before))
-    new_lines = _stage(spark, _lines_of(rows, events, after), "curated-new")
-    store.upsert(new_lines)
-    store.upsert(new_lines)
+    merge_new_loads(store, rows, events)
     return store.read()
 
 
@@ -135,16 +160,14 @@ def refresh_weeks(mart: DataFrame, all_lines: DataFrame, new_lines: DataFrame) -
 
 def upsert_weekly_spend(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Weekly spend of loads before ``cutoff``, refreshed for the weeks that
-    later loads touch (twice, to show idempotence)."""
+    later loads touch."""
     rows = read_table(spark, root, "invoice_row")
     events = read_table(spark, root, "load_event")
-    before, after = split_loads(events, cutoff)
+    before, _ = split_loads(events, cutoff)
     store = CuratedStore(spark, f"{scratch_path(spark, 'curated-store')}/curated_lines.parquet")
     store.create(_lines_of(rows, events, before))
     mart = _stage(spark, gold.weekly_spend_unordered(store.read()), "weekly-spend")
-    new_lines = _stage(spark, _lines_of(rows, events, after), "curated-new")
-    store.upsert(new_lines)
-    for _ in range(2):
-        relevant = store.read_weeks(touched_weeks(new_lines))
-        mart = _stage(spark, refresh_weeks(mart, relevant, new_lines), "weekly-spend")
+    new_lines = merge_new_loads(store, rows, events)
+    relevant = store.read_weeks(touched_weeks(new_lines))
+    mart = refresh_weeks(mart, relevant, new_lines)
     return mart.orderBy(F.col("week_start").desc())

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from freightledger.layout import DEFAULT_LANDING_DIR
 from freightledger.operators import bronze
 from freightledger.plans import ingestion
-from freightledger.session import scratch_path
+from freightledger.session import scratch_path, stored
 from freightledger.sources.tables import append_table, read_table
 from freightledger.sources.workbooks import decode_workbooks as decode
 
@@ -56,28 +56,18 @@ def register_new_files(spark: SparkSession, root: str,
     """Register every unseen candidate hash in the file registry.
 
     Returns ``file_hash, file_id, original_filename, is_new``. New rows are
-    appended to a layered copy of the registry (the source stays untouched);
-    registering runs twice here, and the second run must find nothing new.
+    appended to a layered copy of the registry (the source stays untouched).
     """
     warehouse = ingestion.new_warehouse(spark, root)
     candidates = bronze.fingerprinted_candidates(_drop(spark, root), landing_dir)
     reps = bronze.representatives(candidates)
     run_time = run_time or ingestion._now()
 
-    def register():
-        registry = read_table(spark, warehouse, "file_registry")
-        registered = bronze.register_files(reps, registry, run_time)
-        out = scratch_path(spark, "registration")
-        registered.write.parquet(f"{out}/registered.parquet")
-        registered = spark.read.parquet(f"{out}/registered.parquet")
-        append_table(bronze.new_registry_rows(registered), warehouse, "file_registry")
-        return registered
-
-    first = register()
-    second = register()
-    if second.where("is_new").count():
-        raise RuntimeError("registering the same files twice added rows")
-    return first.select("file_hash", "file_id", "original_filename", "is_new")
+    registered = stored(
+        bronze.register_files(reps, read_table(spark, warehouse, "file_registry"), run_time),
+        "registration")
+    append_table(bronze.new_registry_rows(registered), warehouse, "file_registry")
+    return registered.select("file_hash", "file_id", "original_filename", "is_new")
 
 
 def pending_files(spark: SparkSession, root: str,
@@ -123,10 +113,10 @@ def append_batch_once(spark: SparkSession, root: str, batch: DataFrame) -> DataF
     target = read_table(spark, warehouse, "invoice_row")
     bronze.append_rows_once(target, batch).write.parquet(f"{staged_dir}/rows.parquet")
     append_table(spark.read.parquet(f"{staged_dir}/rows.parquet"), warehouse, "invoice_row")
-    stored = read_table(spark, warehouse, "invoice_row")
-    first = (stored.groupBy("load_event_id", "row_number")
-             .agg(F.min_by(F.struct(*stored.columns), F.col("bronze_row_id")).alias("r")))
-    return first.select(*[F.col(f"r.{c}").alias(c) for c in stored.columns])
+    table = read_table(spark, warehouse, "invoice_row")
+    first = (table.groupBy("load_event_id", "row_number")
+             .agg(F.min_by(F.struct(*table.columns), F.col("bronze_row_id")).alias("r")))
+    return first.select(*[F.col(f"r.{c}").alias(c) for c in table.columns])
 
 
 def ingest_invoice_files(spark: SparkSession, root: str,

@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is missing)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -119,6 +119,21 @@ def read_table(spark: SparkSession, root, name: str) -> DataFrame:
     return base.unionByName(_read_path(spark, own_path, name))
 
 
+def stream_table(spark: SparkSession, root: str, name: str,
+                 max_files_per_trigger: int = 1) -> DataFrame:
+    """A known table as a stream of the files that arrive in it.
+
+    A table is a folder of part files, as Spark writes it, or one or more
+    files ``<table>*.parquet`` directly under ``root``.
+    """
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
+    path = table_path(root, name)
+    if storage.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 

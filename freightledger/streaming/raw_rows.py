@@ -36,7 +36,7 @@ from freightledger.operators import gold
 from freightledger.operators.silver import curate, quarantine
 from freightledger.plans.incremental import refresh_weeks
 from freightledger.sources import storage
-from freightledger.sources.tables import INVOICE_ROW_SCHEMA, LOAD_EVENT_SCHEMA
+from freightledger.sources.tables import INVOICE_ROW_SCHEMA, stream_table
 
 OUTPUTS = ("curated", "weekly", "duplicates")
 
@@ -85,18 +85,15 @@ def _latest_version(spark: SparkSession, path: str, before: int):
     return spark.read.parquet(f"{path}/v={versions[-1]}")
 
 
-def envelope_stream(spark: SparkSession, source_dir: str, rows_glob: str = "invoice_row*.parquet",
-                    events_glob: str = "load_event*.parquet",
+def envelope_stream(spark: SparkSession, source_dir: str,
                     max_files_per_trigger: int = 1) -> DataFrame:
     """Raw rows and load events of ``source_dir`` as one stream.
 
     Each record has ``kind`` ('row' or 'event'), the raw row columns and the
     event's ``status``.
     """
-    rows = (spark.readStream.schema(INVOICE_ROW_SCHEMA).option("pathGlobFilter", rows_glob)
-            .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(source_dir))
-    events = (spark.readStream.schema(LOAD_EVENT_SCHEMA).option("pathGlobFilter", events_glob)
-              .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(source_dir))
+    rows = stream_table(spark, source_dir, "invoice_row", max_files_per_trigger)
+    events = stream_table(spark, source_dir, "load_event", max_files_per_trigger)
     row_part = rows.select(F.lit("row").alias("kind"), *_ROW_COLUMNS,
                            F.lit(None).cast("string").alias("status"))
     event_part = events.select(
@@ -129,12 +126,10 @@ class RawRowProcessor:
         _write_epoch(succeeded_now.join(succeeded_before, "load_event_id", "left_anti"),
                      self.path("success"), epoch)
         newly = spark.read.parquet(self.path(f"success/epoch={epoch}"))
-        # Loads that finished in this batch: bounded by the batch itself.
-        newly_ids = [r[0] for r in newly.collect()]
         succeeded = succeeded_before.unionByName(succeeded_now).distinct()
 
         visible_now = rows.join(succeeded, "load_event_id", "left_semi").unionByName(
-            self._parked_rows(spark, epoch, newly_ids))
+            self._parked_rows(spark, epoch, newly))
         (rows.join(succeeded, "load_event_id", "left_anti")
          .write.mode("overwrite").partitionBy("load_event_id")
          .parquet(self.path(f"pending/epoch={epoch}")))
@@ -166,15 +161,14 @@ class RawRowProcessor:
                 "overwrite").parquet(self.path(f"duplicates/v={epoch}"))
         batch.unpersist()
 
-    def _parked_rows(self, spark: SparkSession, epoch: int, load_ids: list) -> DataFrame:
-        """Parked rows of the given loads; only their partitions are read."""
-        if not load_ids or not [e for e in _epoch_dirs(spark, self.path("pending"), "epoch=")
-                                if e < epoch]:
+    def _parked_rows(self, spark: SparkSession, epoch: int, loads: DataFrame) -> DataFrame:
+        """Parked rows of the given loads. Partitions are pruned by the join."""
+        if not [e for e in _epoch_dirs(spark, self.path("pending"), "epoch=") if e < epoch]:
             return spark.createDataFrame([], INVOICE_ROW_SCHEMA)
         with_epoch = T.StructType(list(INVOICE_ROW_SCHEMA.fields)
                                   + [T.StructField("epoch", T.LongType())])
         return (spark.read.schema(with_epoch).parquet(self.path("pending"))
-                .where((F.col("epoch") < epoch) & F.col("load_event_id").isin(load_ids))
+                .where(F.col("epoch") < epoch).join(loads, "load_event_id", "left_semi")
                 .select(*_ROW_COLUMNS))
 
     def _curated_where(self, spark: SparkSession, epoch: int, schema, column: str,
@@ -214,11 +208,9 @@ def refresh_duplicates(found: DataFrame, all_lines: DataFrame, new_lines: DataFr
 
 
 def run_raw_row_stream(spark: SparkSession, source_dir: str, state_dir: str, outputs=OUTPUTS,
-                       rows_glob: str = "invoice_row*.parquet",
-                       events_glob: str = "load_event*.parquet",
                        max_files_per_trigger: int = 1, available_now: bool = True):
     """Start the stream; with ``available_now`` it drains what is there and stops."""
-    stream = envelope_stream(spark, source_dir, rows_glob, events_glob, max_files_per_trigger)
+    stream = envelope_stream(spark, source_dir, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(RawRowProcessor(state_dir, outputs))
               .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint"))
     if available_now:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from freightledger.operators import gold, silver
 from freightledger.operators.loads import visible_rows
-from freightledger.plans import incremental, ingestion
+from freightledger.plans import incremental, ingestion, streams
 from freightledger.sources.tables import read_table
 from freightledger.streaming import drop_folder, raw_rows
 from tests.compare import rows_of
@@ -107,6 +107,53 @@ def test_incremental_equals_rebuild(spark, odd_root):
     _same(incremental.upsert_weekly_spend(spark, odd_root), gold.weekly_spend(curated))
 
 
+def test_streams_read_tables_stored_as_folders_and_resume(spark, odd_root, scratch):
+    for name in ("invoice_row", "load_event"):
+        read_table(spark, odd_root, name).repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    state = f"{scratch}/state"
+    expected = gold.weekly_spend(silver.curate(visible_rows(
+        read_table(spark, odd_root, "invoice_row"), read_table(spark, odd_root, "load_event"))))
+    _same(streams.weekly_spend_stream(spark, scratch, state), expected)
+    batches = len(os.listdir(f"{state}/weekly"))
+    _same(streams.weekly_spend_stream(spark, scratch, state), expected)
+    assert len(os.listdir(f"{state}/weekly")) == batches
+
+
+def test_replayed_batch_records_each_load_event_once(spark, scratch):
+    root = sf_dir("sf0.001")
+    wh = ingestion.new_warehouse(spark, root)
+    before = read_table(spark, root, "load_event").count()
+    files = read_table(spark, root, "drop_file")
+    process = drop_folder.DropFolderProcessor(wh, read_table(spark, root, "sheet_row"),
+                                              f"{scratch}/report", "stream")
+    process(files, 0)
+    events = read_table(spark, wh, "load_event").count()
+    rows = read_table(spark, wh, "invoice_row").count()
+    assert events > before
+    process(files, 0)
+    assert read_table(spark, wh, "load_event").count() == events
+    assert read_table(spark, wh, "invoice_row").count() == rows
+
+
+def test_merge_reads_new_loads_only_and_moves_redated_rows(spark, odd_root, scratch):
+    rows = read_table(spark, odd_root, "invoice_row")
+    events = read_table(spark, odd_root, "load_event")
+    store = incremental.CuratedStore(spark, f"{scratch}/curated")
+    store.create(silver.curate(visible_rows(rows, events)))
+    assert incremental.merge_new_loads(store, rows, events).isEmpty()
+    total = store.read().count()
+    # Every row of one week moves to another date, so the old week is left empty.
+    first = store.read().where("invoice_date is not null").agg(
+        F.min(F.trunc("invoice_date", "week"))).first()[0]
+    moved = store.read().where(F.trunc("invoice_date", "week") == F.lit(first)).withColumn(
+        "invoice_date", F.lit("2031-01-06").cast("date"))
+    expected = moved.count()
+    store.upsert(moved)
+    assert store.read().count() == total
+    assert store.read().where("invoice_date = '2031-01-06'").count() == expected > 0
+    assert store.read().where(F.trunc("invoice_date", "week") == F.lit(first)).isEmpty()
+
+
 def test_published_curated_is_reused_while_current(spark):
     import datetime as dt
 

@@ -86,8 +86,13 @@ def billing_periods(files: DataFrame) -> DataFrame:
 
 
 def fingerprinted_candidates(drop: DataFrame, landing_dir: str) -> DataFrame:
-    """Candidates with hash and size; the content column is dropped here."""
-    return candidate_files(drop, landing_dir).select(
+    """Candidates with hash and size."""
+    return fingerprinted(candidate_files(drop, landing_dir))
+
+
+def fingerprinted(files: DataFrame) -> DataFrame:
+    """Files with hash and size; the content column is dropped here."""
+    return files.select(
         "file_path", "file_name", "modified_at",
         F.sha2("content", 256).alias("file_hash"),
         F.length("content").cast("bigint").alias("size_bytes"))

@@ -113,12 +113,11 @@ def merge_new_loads(store: CuratedStore, rows: DataFrame, events: DataFrame) ->
     return new_lines
 
 
-def split_loads(events: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
-    """Load ids whose first SUCCESS is before ``cutoff``, and the others."""
-    first = first_success_time(events)
-    before = first.where(F.col("first_success_at") < F.lit(cutoff).cast("timestamp"))
-    after = first.where(F.col("first_success_at") >= F.lit(cutoff).cast("timestamp"))
-    return before.select("load_event_id"), after.select("load_event_id")
+def loads_before(events: DataFrame, cutoff) -> DataFrame:
+    """Ids of the loads whose first SUCCESS was recorded before ``cutoff``."""
+    return (first_success_time(events)
+            .where(F.col("first_success_at") < F.lit(cutoff).cast("timestamp"))
+            .select("load_event_id"))
 
 
 def _lines_of(rows: DataFrame, events: DataFrame, loads: DataFrame) -> DataFrame:
@@ -131,7 +130,7 @@ def merge_new_loads_into_curated(spark: SparkSession, root: str,
     merge the later loads into it."""
     rows = read_table(spark, root, "invoice_row")
     events = read_table(spark, root, "load_event")
-    before, _ = split_loads(events, cutoff)
+    before = loads_before(events, cutoff)
     store = CuratedStore(spark, f"{scratch_path(spark, 'curated-store')}/curated_lines.parquet")
     store.create(_lines_of(rows, events, before))
     merge_new_loads(store, rows, events)
@@ -163,7 +162,7 @@ def upsert_weekly_spend(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -
     later loads touch."""
     rows = read_table(spark, root, "invoice_row")
     events = read_table(spark, root, "load_event")
-    before, _ = split_loads(events, cutoff)
+    before = loads_before(events, cutoff)
     store = CuratedStore(spark, f"{scratch_path(spark, 'curated-store')}/curated_lines.parquet")
     store.create(_lines_of(rows, events, before))
     mart = _stage(spark, gold.weekly_spend_unordered(store.read()), "weekly-spend")

@@ -17,6 +17,7 @@ from freightledger.sources.tables import (
     read_table, table_path,
 )
 from freightledger.sources.workbooks import decode_workbooks
+from tests.conftest import sf_dir
 from tests.workbook_builder import invoice_workbook, workbook
 
 LANDING = "/landing/in/"
@@ -249,3 +250,22 @@ def test_cells_keep_nulls_and_skip_empty_arrays(spark):
     got = sorted((r.bronze_row_id, r.col_index, r.cell_value)
                  for r in invoice_cells(rows).collect())
     assert got == [(1, 1, "a"), (1, 2, None), (1, 3, None)]
+
+
+def test_one_named_file_loads_once_whatever_its_name(spark):
+    root = sf_dir("sf0.01")
+    wh = ingestion.new_warehouse(spark, root)
+    drop = read_table(spark, root, "drop_file")
+    sheet = read_table(spark, root, "sheet_row")
+    good = sheet.where("decode_error is null and cells is not null").select("file_path").distinct()
+    known = read_table(spark, root, "file_registry").select("file_hash_sha256")
+    path = (drop.join(good, "file_path", "left_semi")
+            .join(known, F.sha2("content", 256) == F.col("file_hash_sha256"), "left_anti")
+            .agg(F.min("file_path")).first()[0])
+    renamed = drop.where(F.col("file_path") == path).withColumn("file_path", F.lit("/else/where.bin"))
+    first, = ingestion.ingest_file(spark, wh, drop, path, sheet).collect()
+    assert (first.file_path, first.status) == (path, "SUCCESS") and first.rows_inserted > 0
+    again, = ingestion.ingest_file(spark, wh, renamed, "/else/where.bin", sheet).collect()
+    assert (again.status, again.rows_inserted) == ("SKIPPED", 0)
+    with pytest.raises(FileNotFoundError):
+        ingestion.ingest_file(spark, wh, drop, "/no/such.xlsx", sheet)

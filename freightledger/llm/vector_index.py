@@ -4,6 +4,10 @@ Both halves of a vector are quantised on their own, so ``k`` centroids a half
 give ``k * k`` cells. A query visits cells in the order of its summed distance to
 their two centroids, which a heap yields without looking at all of them, until
 the cells hold enough vectors. Those are ranked by the exact inner product.
+
+The nearest vectors by distance have the largest inner products only if all are
+equally long. So each half gets one more component that makes it as long as the
+longest such half, and queries have 0 there.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ import heapq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightledger.session import stored
@@ -50,6 +54,22 @@ def _distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (rows ** 2).sum(1)[:, None] - 2 * rows @ centres.T + (centres ** 2).sum(1)
 
 
+def levelled(rows: np.ndarray, longest: float) -> np.ndarray:
+    """Rows with one more component, ``sqrt(longest**2 - |row|**2) - longest``.
+
+    Taking ``longest`` off moves all rows alike, which keeps their distances and
+    the digits of short rows beside a very long one.
+    """
+    squares = (rows ** 2).sum(1)
+    rest = np.sqrt(np.maximum(0, longest ** 2 - squares))
+    return np.column_stack([rows, -squares / (rest + (longest or 1))])
+
+
+def query_distances(queries: np.ndarray, centres: np.ndarray, longest: float) -> np.ndarray:
+    """Squared distances of queries to centroids of levelled rows, less ``longest**2``."""
+    return _distances(queries, centres[:, :-1]) + centres[:, -1] * (centres[:, -1] + 2 * longest)
+
+
 def visited_distance(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, wanted: float) -> float:
     """Visit cells by growing ``left[i] + right[j]`` until they hold ``wanted`` vectors: the last one's distance."""
     rows, columns = np.argsort(left, kind="stable").tolist(), np.argsort(right, kind="stable").tolist()
@@ -99,26 +119,39 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, cent
     """
     spark = vectors.sparkSession
     base = _clean(vectors, id_column, vector_column)
-    usual = base.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    middle = F.greatest(F.lit(1), F.floor(F.size("vector") / 2).cast("int"))
+
+    def longest_part(start: Column | int, length: Column) -> Column:
+        squares = F.aggregate(F.slice("vector", start, length), F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+        return F.sqrt(F.max(squares))
+
+    usual = (base.groupBy(F.size("vector").alias("n"))
+             .agg(F.count(F.lit(1)).alias("count"), longest_part(1, middle).alias("left"),
+                  longest_part(middle + 1, F.size("vector")).alias("right"))
+             .orderBy(F.desc("count"), "n").first())
     schema = "query_id bigint, vec_id bigint, score double"
     if usual is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    size, total = usual["n"], usual["count"]
+    size, total, longest = usual["n"], usual["count"], (usual["left"], usual["right"])
     base = base.where(F.size("vector") == size)
     half = max(1, size // 2)
     centroids = centroids or min(256, round(4 * total ** 0.25))
     sample = np.array([row["vector"] for row in
                        base.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toLocalIterator()])
     centres = spark.sparkContext.broadcast(
-        [fit_centroids(part, centroids) for part in (sample[:, :half], sample[:, half:])])
+        [fit_centroids(levelled(part, most), centroids) for part, most in zip((sample[:, :half], sample[:, half:]), longest)])
 
-    def distances(column: pd.Series) -> list[np.ndarray]:
+    def halves(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         rows = np.stack(column.to_numpy()).astype(np.float64)
-        return [_distances(part, centre) for part, centre in zip((rows[:, :half], rows[:, half:]), centres.value)]
+        return rows[:, :half], rows[:, half:]
+
+    def distances(column: pd.Series) -> list[np.ndarray]:
+        return [query_distances(part, centre, most) for part, centre, most in zip(halves(column), centres.value, longest)]
 
     @F.pandas_udf("int")
     def cell_of(column: pd.Series) -> pd.Series:
-        left, right = distances(column)
+        left, right = (_distances(levelled(part, most), centre)
+                       for part, centre, most in zip(halves(column), centres.value, longest))
         return pd.Series(left.argmin(1) * right.shape[1] + right.argmin(1)).astype("int32")
 
     indexed = stored(base.withColumn("cell", cell_of("vector")), "vector-index")
@@ -151,7 +184,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, cent
             i, j = np.divmod(cells, len(sizes[0]))
             for own, vector, limit, left, right in zip(some["vec_id"], some["vector"], some["reach"],
                                                        *distances(some["vector"])):
-                seen = np.flatnonzero((left[i] + right[j] <= limit + 1e-9) & (ids != own))
+                rounding = 1e-9 * (1 + np.abs(left).max() + np.abs(right).max())
+                seen = np.flatnonzero((left[i] + right[j] <= limit + rounding) & (ids != own))
                 products = inner_products(vector.astype(np.float64), components[:, seen])
                 best = _largest(products, k)
                 found.append(pd.DataFrame({"query_id": own, "vec_id": ids[seen[best]], "score": products[best]}))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
+import pytest
 
 from freightledger.llm import preferences, pseudonyms, secrets, vector_index
 
@@ -80,3 +82,15 @@ def test_neighbours_reach_the_wanted_recall(spark):
         order = np.lexsort((np.arange(len(vectors)), -np.round(exact[query], 9)))[:10]
         hits += len(set(order) & set(group["vec_id"]))
     assert hits >= 0.9 * len(found)
+
+
+@pytest.mark.parametrize("spread", [0.25, 0.5, 1.0])
+def test_neighbours_of_uneven_length(spark, spread):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(5000, 16)) * np.exp(spread * rng.normal(size=(5000, 1)))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = vector_index.nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=10).toPandas()
+    exact = vectors @ vectors.T
+    np.fill_diagonal(exact, -np.inf)
+    hits = sum(len(set(np.argsort(-exact[query])[:10]) & set(group["vec_id"])) for query, group in found.groupby("query_id"))
+    assert len(found) == 2500 and hits >= 0.9 * len(found)

@@ -5,7 +5,9 @@ terms, so the index needs the postings (document, position) of those terms only.
 A posting minus the term's offset in the window says where the window would
 begin; windows whose two lists agree on a beginning are phrase candidates, and
 those whose beginnings lie close together are proximity matches. Candidates are
-compared word by word before they count. All steps are DataFrame operations.
+compared word by word before they count. Terms that no document has rule out the
+phrase only; for proximity the rarest of the others stand in. All steps are
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -44,14 +46,38 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
             .withColumn("window_id", F.xxhash64(F.array_join("words", " "))))
 
 
+def _close(begins: DataFrame, near: int) -> DataFrame:
+    """``key, window_id`` where beginnings by both lists are at most ``near`` apart, or by the only list.
+
+    Beginnings meet in their own stretch of ``near`` and the next one, so any two
+    that close share a stretch. Its outermost ones tell, however many there are.
+    """
+    width = max(near, 1)
+    stretch = F.floor(F.col("begin") / width)
+
+    def edge(of, number: int, later: int) -> Column:
+        return of(F.when((F.col("list") == number) & (F.col("later") == later), F.col("begin")))
+
+    return (begins.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
+            .groupBy("key", "window_id", (stretch + F.col("later")).alias("stretch"))
+            .agg(F.first("lists").alias("lists"),
+                 *(edge(F.min, i, 0).alias(f"own{i}") for i in (0, 1)),
+                 *(edge(F.max, i, 1).alias(f"before{i}") for i in (0, 1)))
+            .where(f"""lists = 1 AND own0 IS NOT NULL OR own0 IS NOT NULL AND own1 IS NOT NULL
+                       OR own0 - before1 <= {near} OR own1 - before0 <= {near}""")
+            .select("key", "window_id").distinct())
+
+
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, near: int = NEAR,
                             id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every row's id with ``n_words, n_hit, items, near_items``.
 
     A document word is hit if it stands inside a whole benchmark window; an item
     shorter than a window is one. ``items`` are the ids, as sorted strings, of
-    the items with such windows, ``near_items`` those of which two rare terms
-    stand nearly as far apart as in a window. Only A-Z are compared as a-z. Null
+    the items with such windows. ``near_items`` are those of which the two rarest
+    terms of a window, of those that any document has, stand as far apart as in
+    the window or up to ``near`` words more or less; a window of one term is near
+    wherever that stands. Only A-Z are compared as a-z. Null
     texts have no words. An item without an id makes hits but isn't listed. Rows
     with equal id and text get equal results. Other columns are ignored.
     """
@@ -66,24 +92,25 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     known = _checked(terms.select("term").distinct())
     frequency = (tokens.select(F.explode("words").alias("term")).join(known, "term")
                  .groupBy("term").agg(F.count(F.lit(1)).alias("count")))
-    ranked = (terms.join(frequency, "term", "left")
-              .groupBy("window_id").agg(F.array_sort(F.collect_list(
-                  F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term"))).alias("ranked"))
-              .where("ranked[0].count > 0"))  # a term that no document has rules the window out
-    rarest = stored(ranked.select("window_id", F.size(F.slice("ranked", 1, 2)).alias("lists"),
-                                  F.posexplode(F.slice("ranked", 1, 2)).alias("list", "rare"))
-                    .select("window_id", "lists", "list", "rare.offset", "rare.term"), "rarest-terms")
+    # Each term once: two places of one term would both be met by a single word.
+    ranked = (terms.groupBy("window_id", "term").agg(F.min("offset").alias("offset")).join(frequency, "term", "left")
+              .groupBy("window_id").agg(F.least(F.count(F.lit(1)), F.lit(2)).cast("int").alias("lists"),
+                                        (F.count("count") == F.count(F.lit(1))).alias("whole"),
+                                        F.array_sort(F.collect_list(F.when(F.col("count").isNotNull(), F.struct(
+                                            "count", "offset", "term")))).alias("ranked"))
+              .where(F.size("ranked") >= F.col("lists")))
+    rarest = stored(ranked.select("window_id", "lists", "whole", F.posexplode(F.slice("ranked", 1, 2)).alias("list", "rare"))
+                    .select("window_id", "lists", "whole", "list", "rare.offset", "rare.term"), "rarest-terms")
 
     postings = stored(tokens.select("key", F.posexplode("words").alias("position", "term"))
                       .join(_checked(rarest.select("term").distinct()), "term"), "postings")
     begins = postings.join(rarest, "term").select(
-        "key", "window_id", "lists", "list", (F.col("position") - F.col("offset")).alias("begin"))
+        "key", "window_id", "lists", "whole", "list", (F.col("position") - F.col("offset")).alias("begin"))
     agree = F.bit_or(F.col("list") + 1) == F.first("lists") * 2 - 1  # lists 0 and 1 give bits 1 and 2
-    candidates = (begins.where("begin >= 0").groupBy("key", "window_id", "begin").agg(agree.alias("agree"))
+    candidates = (begins.where("whole AND begin >= 0").groupBy("key", "window_id", "begin").agg(agree.alias("agree"))
                   .where("agree").join(windows.select("window_id", "words", "items"), "window_id")
                   .groupBy("key").agg(F.collect_list(F.struct("begin", "words", "items")).alias("candidates")))
-    close = (begins.groupBy("key", "window_id", F.floor(F.col("begin") / near)).agg(agree.alias("agree"))
-             .where("agree").join(windows.select("window_id", "items"), "window_id")
+    close = (_close(begins, near).join(windows.select("window_id", "items"), "window_id")
              .select("key", F.explode("items").alias("item"))
              .groupBy("key").agg(F.array_sort(F.collect_set("item")).alias("near_items")))
 

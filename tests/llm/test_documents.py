@@ -162,6 +162,25 @@ def test_benchmark_passages(spark, documents, rows):
     assert {r.doc_id: (r.n_words, r.n_hit, r.items) for r in result} == expected
 
 
+def test_terms_that_moved_apart_are_near(spark):
+    # The third and seventh word are rare; one word of the second item is in no document.
+    first, second = "a b rare1 c d e rare2 f g h", "a b rare3 c d e rare4 f g nowhere"
+    common = " ".join("abcdefgh" * 200)
+    rows, expected = [(0, common), (1, "x rare1 x x"), (2, "rare4")], {0: [], 1: [], 2: []}
+    for item, one, other in (("1", "rare1", "rare2"), ("2", "rare3", "rare4")):
+        for before in range(8):
+            for distance in range(-6, 16):
+                if distance:
+                    gap = " x" * (abs(distance) - 1) + " "
+                    rows.append((len(rows), "x " * before + (one + gap + other if distance > 0 else other + gap + one)))
+                    expected[len(rows) - 1] = [item] if abs(distance - 4) <= 8 else []
+    found = contamination.find_benchmark_passages(
+        spark.createDataFrame(rows, "doc_id bigint, text string"),
+        spark.createDataFrame([(1, first), (2, second)], "item_id bigint, text string")).collect()
+    assert {r.doc_id: r.near_items for r in found} == expected
+    assert not any(r.n_hit for r in found)
+
+
 def test_toxicity_separates_held_out_documents(spark):
     # Made-up insults, inflected so that most forms are seen once.
     texts = [(i, _text(40) + (" " + " ".join("grob" + RNG.choice(WORDS) for _ in range(3)) if i % 4 == 0 else ""))

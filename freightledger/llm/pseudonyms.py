@@ -22,6 +22,10 @@ from freightledger.llm.hashing import slices
 ROUNDS = 8
 _FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
+# Country calling codes have one or two digits in these cases and three in all others.
+_COUNTRY = re.compile("[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}")
+# What may stand between two digits of a telephone number: a separator, a bracket or both.
+_GAP = r"(?:[ ./-]?\(|\)[ ./-]?\(?|[ ./-])?"
 
 
 def permute(value: int, size: int, key: bytes, kind: str, undo: bool = False) -> int:
@@ -79,8 +83,7 @@ def _phone(match: re.Match, key: bytes, undo: bool) -> str | None:
     digits = re.sub("[^0-9]", "", match[0])
     if not 8 <= len(digits) <= 15:
         return None
-    kept = len(digits) - 7 if match[0][0] == "+" and len(digits) < 10 else max(1, len(digits) - 10)
-    country = digits[:kept] if match[0][0] == "+" else ""
+    country = _COUNTRY.match(digits)[0] if match[0][0] == "+" else ""
     rest = digits[len(country):]
     return _like(match[0], country + str(permute(int(rest), 10 ** len(rest), key, "phone", undo)).zfill(len(rest)))
 
@@ -147,14 +150,15 @@ KINDS = [
     ("date", r"(?<![0-9/-])(?:(?P<year>[0-9]{4})-(?P<month>[0-9]{2})-(?P<day>[0-9]{2})"
              r"|(?P<month2>[0-9]{2})/(?P<day2>[0-9]{2})/(?P<year2>[0-9]{4}))(?![0-9/-])", _date),
     ("social", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _social),
-    ("phone", r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?(?:[0-9]{2,4}[ .-]?){2,4}[0-9]"
-              r"|\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4})(?![0-9])", _phone),
+    # After +1 there are always ten digits; other countries' numbers have up to 15 in all.
+    ("phone", rf"(?<![0-9+])(?:\+\(?1(?:{_GAP}[0-9]){{10}}|\+\(?[0-9](?:{_GAP}[0-9]){{7,14}}"
+              r"|\(?[0-9]{3}(?:\)[ .-]?|[ .-])[0-9]{3}[ .-][0-9]{4})(?![0-9])", _phone),
     ("card", r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])", _card),
 ]
 _ALL = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern, _ in KINDS))
 _REPLACE = {kind: replace for kind, _, replace in KINDS}
 # Texts without any of these hold nothing to replace.
-_HINT = r"@|[0-9]{3}|[0-9]\.[0-9]|[0-9][-/][0-9]"
+_HINT = r"@|\+\(?[0-9]|[0-9]{3}|[0-9][ ./-][0-9]"
 
 
 def replace_personal_data(text: str, key: bytes, undo: bool = False) -> tuple[str, int]:

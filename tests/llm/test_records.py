@@ -34,6 +34,22 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert pseudonyms.replace_personal_data(made[1].text, KEY, undo=True)[0] == text
 
 
+def test_telephone_numbers_of_many_countries():
+    # Invented telephone numbers, each with the part that stays.
+    for number, kept in [("+45 12 34 56 78", "+45 "), ("+33 1 23 45 67 89", "+33 "), ("+41 44 668 18 00", "+41 "),
+                         ("+44 (0)20 7946 0958", "+44 ("), ("+49 (30) 1234-5678", "+49 ("), ("+352 27 12 34 56", "+352 "),
+                         ("+4512345678", "+45"), ("+1 743 555 3824", "+1 "), ("555 123 4567", ""), ("(555) 123 4567", "("),
+                         ("(555)123-4567", "("), ("555-123-4567", "")]:
+        made, count = pseudonyms.replace_personal_data(f"call {number}, or 7", KEY)
+        new = made.removeprefix("call ").removesuffix(", or 7")
+        digits = [(a, b) for a, b in zip(number, new, strict=True) if a.isdigit()]
+        assert count == 1 and new.startswith(kept) and new != number, number
+        assert all(b.isdigit() for _, b in digits) and re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", number)
+        assert re.search(pseudonyms._HINT, number)
+        assert pseudonyms.replace_personal_data(made, KEY, undo=True)[0] == f"call {number}, or 7"
+    assert pseudonyms.replace_personal_data("+1 743 555 3824 2024-02-29", KEY)[1] == 2
+
+
 def test_secrets_by_pattern_and_by_learnt_format(spark):
     # Invented credentials: named ones teach the format, one stands alone in upper case words.
     rng = random.Random(2)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightledger.llm.hashing import slices
-from freightledger.llm.tokenizer import Encoder, read_ranks
+from freightledger.llm.tokenizer import Encoder, read_vocabulary
 from freightledger.session import stored
 
 SMALL = (1 / 3, 1 / 4, 1 / 16)  # shares of a sequence up to which lengths aren't rounded, as tried
@@ -183,14 +183,14 @@ def packing_plan(histogram: dict[int, int], capacity: int, groups: int = GROUPS)
     return rows[np.lexsort((rows[:, 1], rows[:, 0]))], best.sequences
 
 
-def _pieces(documents: DataFrame, capacity: int, ranks: bytes) -> DataFrame:
+def _pieces(documents: DataFrame, capacity: int, vocabulary: tuple[bytes, dict[str, int]]) -> DataFrame:
     """Token pieces of every document, numbered by length within their task."""
-    sent = documents.sparkSession.sparkContext.broadcast(ranks)
+    sent = documents.sparkSession.sparkContext.broadcast(vocabulary)
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "number"]
     end = (0).to_bytes(4, "little")
 
     def run(batches):
-        encoder, task, seen = Encoder(sent.value), TaskContext.get().partitionId(), [0] * (capacity + 1)
+        encoder, task, seen = Encoder(*sent.value), TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 rows = []
@@ -225,7 +225,7 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, tokenizer_folder:
     spark = documents.sparkSession
     pieces = stored(_pieces(documents.select(F.col(id_column).cast("bigint").alias("doc_id"),
                                              F.col(text_column).cast("string").alias("text")),
-                            capacity, read_ranks(tokenizer_folder)), "token-pieces")
+                            capacity, read_vocabulary(tokenizer_folder)), "token-pieces")
     by_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("pieces"))
     histogram = {row["length"]: row["pieces"] for row in  # at most ``capacity`` rows
                  by_task.groupBy("length").agg(F.sum("pieces").alias("pieces")).toLocalIterator()}

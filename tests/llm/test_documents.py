@@ -32,7 +32,7 @@ def rows():
     first, second = _text(120), _text(80)
     texts = [first, first, _edited(first, 1), _edited(first, 2), _edited(first, 9), second.upper(), second,
              None, "", "  \n\t", "one", "ONE", "two words", _text(3000), first + "\n" + second,
-             _text(30) + "\n" + second + "\n" + _text(10), "a  b \n c", *(_text(RNG.randint(1, 60)) for _ in range(25))]
+             _text(30) + "\n" + second + "\n" + _text(10), "a  b \n c", "<|endoftext|>one  <|endoftext|> two<|endoftext|><|endoftext|>\n", *(_text(RNG.randint(1, 60)) for _ in range(25))]
     return [(i, text, 7) for i, text in enumerate(texts)]
 
 
@@ -119,7 +119,6 @@ def test_interval_expansion_finds_all_repeats():
 def test_packing_round_trip(documents, rows):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(documents, 64).collect()
     found = {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in pieces}
     expected = {}

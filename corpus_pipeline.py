@@ -20,11 +20,24 @@ from freightledger.llm.toxicity import score_toxicity
 from freightledger.session import stored
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key ``__row`` of id and text, as ids may be null or repeated.
+
+    It suits decisions that follow from the text, which are the same for equal rows.
+    """
+    return docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+
+
+def _without(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose ``__row`` isn't a ``doc_id`` of ``rows``."""
+    return keyed.join(rows.select(F.col("doc_id").alias("__row")), "__row", "left_anti").drop("__row")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that the toxicity model rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
-    rejected = score_toxicity(docs, labels).where("predicted = 1")
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    return _without(keyed, score_toxicity(keyed, labels, row_column="__row").where("predicted = 1"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,16 +50,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    later = near_duplicate_groups(docs).where("doc_id <> component_id")
-    return docs.join(later.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates: the smallest id, or one without id if none has any."""
+    # Equal rows must be told apart here, so each gets a number that is stored.
+    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = stored(near_duplicate_groups(numbered, id_column="__row").select("doc_id", "component_id"), "groups")
+    ids = numbered.select(F.col("__row").alias("doc_id"), F.col("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "doc_id"))
+    kept = groups.join(ids, "doc_id").groupBy("component_id").agg(first.alias("first")).select("first.doc_id")
+    return _without(numbered, groups.join(kept, "doc_id", "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that hold benchmark passages."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    hit = find_benchmark_passages(docs, benchmark).where("n_hit > 0")
-    return docs.join(hit.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    return _without(keyed, find_benchmark_passages(keyed, benchmark, id_column="__row").where("n_hit > 0"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

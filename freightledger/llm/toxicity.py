@@ -169,7 +169,7 @@ def _model(ratios: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _evidence(documents: DataFrame, model) -> DataFrame:
-    """``doc_id, whole, passage, words``: mean log ratio per word of the whole text and of its worst passage."""
+    """``row, doc_id, whole, passage, words``: mean log ratio per word of the whole text and of its worst passage."""
     def run(batches):
         keys, values = model.value
         for batch in batches:
@@ -192,11 +192,11 @@ def _evidence(documents: DataFrame, model) -> DataFrame:
                     span = min(PASSAGE, b - a)
                     passage.append(float((words[a + span:b + 1] - words[a:b + 1 - span]).max()) / PASSAGE if span else 0)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(whole, pa.float64()), pa.array(passage, pa.float64()),
-                     pa.array(np.diff(bounds))], names=["doc_id", "whole", "passage", "words"])
+                    [part.column("row"), part.column("doc_id"), pa.array(whole, pa.float64()), pa.array(passage, pa.float64()),
+                     pa.array(np.diff(bounds))], names=["row", "doc_id", "whole", "passage", "words"])
 
-    return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, whole double, passage double, words bigint")
+    return documents.select("row", "doc_id", "text").mapInArrow(
+        run, "row bigint, doc_id bigint, whole double, passage double, words bigint")
 
 
 def _features(table: dict[str, np.ndarray]) -> np.ndarray:
@@ -218,17 +218,21 @@ def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id",
-                   text_column: str = "text", labelled: int = LABELLED_DOCUMENTS) -> DataFrame:
+                   text_column: str = "text", labelled: int = LABELLED_DOCUMENTS,
+                   row_column: str | None = None) -> DataFrame:
     """``doc_id, score, predicted`` for every row of ``documents``.
 
     ``labels`` (doc_id, toxic of 1 or 0) says which documents to learn from; rows
     with a null are ignored. Counts of the whole corpus shape the shared backoff.
     At most ``labelled`` labelled documents, chosen by a hash of their id, are
     learnt from. A null or empty text gets the score of a text without
-    evidence. Without labels of both classes, every score is 0.
+    evidence. Without labels of both classes, every score is 0. If ids may be null
+    or repeated, ``row_column`` names a number that the result has as
+    ``doc_id`` instead; labels still go by id.
     """
     spark = documents.sparkSession
-    documents = documents.select(F.col(id_column).cast("bigint").alias("doc_id"),
+    documents = documents.select(F.col(row_column or id_column).cast("bigint").alias("row"),
+                                 F.col(id_column).cast("bigint").alias("doc_id"),
                                  F.col(text_column).cast("string").alias("text"))
     known = (labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
              .groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
@@ -241,13 +245,13 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "do
     model = spark.sparkContext.broadcast(_model(_ratios(counts)))
     evidence = stored(_evidence(documents, model), "toxic-evidence")
 
-    fitted = evidence.join(F.broadcast(known.where("fold = 0")), "doc_id").drop("doc_id", "fold").limit(labelled).toArrow()
+    fitted = evidence.join(F.broadcast(known.where("fold = 0")), "doc_id").drop("row", "doc_id", "fold").limit(labelled).toArrow()
     table = {name: fitted.column(name).to_numpy() for name in fitted.column_names}
     if len(np.unique(table["toxic"])) < 2:
-        return evidence.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+        return evidence.select(F.col("row").alias("doc_id"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     weights = _fit_curve(_features(table), table["toxic"]).tolist()
     logit = (F.lit(weights[0]) + weights[1] * F.col("whole") + weights[2] * F.col("passage")
              + weights[3] * F.log1p("words"))
     score = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), logit))))
-    return (evidence.select("doc_id", score.alias("score"))
+    return (evidence.select(F.col("row").alias("doc_id"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightledger.llm import contamination, line_dedup, packing, pseudonyms, repeated_strings, secrets, shingle_join, toxicity, vector_index
+from freightledger.llm import (clusters, contamination, line_dedup, packing, pseudonyms, repeated_strings, secrets, shingle_join,
+                               source_audit, token_files, toxicity, vector_index)
+from freightledger.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +87,21 @@ def unrepeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of all documents without strings of 100 bytes that stand earlier."""
     cut = repeated_strings.cut_repeated_strings(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written to token files and read back: place, length and checksum of their ids."""
+    files = scratch_path(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), files,
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_files.read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the wording of each source stands from the others, over all documents."""
+    return source_audit.audit_sources(_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings in 40 clusters after five rounds."""
+    return clusters.cluster_vectors(_table(spark, folder, "embeddings"))

@@ -20,6 +20,7 @@ from freightledger.session import stored
 WINDOW = 10
 NEAR = 8                    # words that two terms of a window may have moved apart in a proximity match
 BROADCAST_TERMS = 1_000_000  # benchmark terms up to which they are sent to all scans, about 50 MB
+SLOTS = 1 << 20             # places of the filter that picks the texts to compare, one byte each
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -29,6 +30,21 @@ def words_of(lowered: Column) -> Column:
     return F.array_remove(F.split(lowered, _SEPARATORS), "")
 
 
+def _folded(text: Column) -> Column:
+    """Text in lower case, the same for a letter wherever it stands: the final sigma is as any other."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
+def _chosen(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose key may be among ``keys``: all that are, and few others."""
+    slots = keys.select(F.pmod("key", F.lit(SLOTS)).cast("int").alias("slot")).distinct()
+    marks = bytearray(SLOTS)
+    for row in slots.toLocalIterator():  # SLOTS rows at most
+        marks[row["slot"]] = 1
+    place = F.pmod("key", F.lit(SLOTS)).cast("int") + 1
+    return documents.where(F.substring(F.lit(marks), place, F.lit(1)) == F.lit(bytearray(b"\1")))
+
+
 def _checked(terms: DataFrame) -> DataFrame:
     """Ask for a broadcast if the terms are few enough; otherwise both sides shuffle."""
     return F.broadcast(terms) if terms.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS else terms
@@ -68,7 +84,7 @@ def _close(begins: DataFrame, near: int) -> DataFrame:
             .select("key", "window_id").distinct())
 
 
-def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, near: int = NEAR,
+def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, near: int | None = NEAR,
                             id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every row's id with ``n_words, n_hit, items, near_items``.
 
@@ -77,17 +93,19 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     the items with such windows. ``near_items`` are those of which the two rarest
     terms of a window, of those that any document has, stand as far apart as in
     the window or up to ``near`` words more or less; a window of one term is near
-    wherever that stands. Only A-Z are compared as a-z. Null
+    wherever that stands. Without ``near`` only whole windows are searched and
+    ``near_items`` are empty. Only A-Z are compared as a-z. Null
     texts have no words. An item without an id makes hits but isn't listed. Rows
-    with equal id and text get equal results. Other columns are ignored.
+    with equal id and text get equal results. Without documents there are no rows,
+    without a benchmark no hits. Other columns are ignored.
     """
     text = F.col(text_column).cast("string")
     documents = documents.select(F.col(id_column).alias("doc_id"), text.alias("text"),
                                  F.xxhash64(F.col(id_column), text).alias("key"))
     windows = stored(benchmark_windows(benchmark, window), "benchmark-windows")
     # Lower case in full may join more words than A-Z alone; the comparison at the end is exact.
-    terms = windows.select("window_id", F.posexplode(F.transform("words", F.lower)).alias("offset", "term"))
-    tokens = documents.select("key", words_of(F.lower("text")).alias("words"))
+    terms = windows.select("window_id", F.posexplode(F.transform("words", _folded)).alias("offset", "term"))
+    tokens = documents.select("key", words_of(_folded(F.col("text"))).alias("words"))
 
     known = _checked(terms.select("term").distinct())
     frequency = (tokens.select(F.explode("words").alias("term")).join(known, "term")
@@ -99,32 +117,42 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
                                         F.array_sort(F.collect_list(F.when(F.col("count").isNotNull(), F.struct(
                                             "count", "offset", "term")))).alias("ranked"))
               .where(F.size("ranked") >= F.col("lists")))
+    if near is None:
+        ranked = ranked.where("whole")
     rarest = stored(ranked.select("window_id", "lists", "whole", F.posexplode(F.slice("ranked", 1, 2)).alias("list", "rare"))
-                    .select("window_id", "lists", "whole", "list", "rare.offset", "rare.term"), "rarest-terms")
+                    .select("window_id", "lists", "whole", "list", "rare.offset", F.xxhash64("rare.term").alias("term")),
+                    "rarest-terms")
 
-    postings = stored(tokens.select("key", F.posexplode("words").alias("position", "term"))
+    postings = stored(tokens.select("key", F.posexplode("words").alias("position", "word"))
+                      .select("key", "position", F.xxhash64("word").alias("term"))
                       .join(_checked(rarest.select("term").distinct()), "term"), "postings")
     begins = postings.join(rarest, "term").select(
         "key", "window_id", "lists", "whole", "list", (F.col("position") - F.col("offset")).alias("begin"))
     agree = F.bit_or(F.col("list") + 1) == F.first("lists") * 2 - 1  # lists 0 and 1 give bits 1 and 2
-    candidates = (begins.where("whole AND begin >= 0").groupBy("key", "window_id", "begin").agg(agree.alias("agree"))
-                  .where("agree").join(windows.select("window_id", "words", "items"), "window_id")
-                  .groupBy("key").agg(F.collect_list(F.struct("begin", "words", "items")).alias("candidates")))
-    close = (_close(begins, near).join(windows.select("window_id", "items"), "window_id")
-             .select("key", F.explode("items").alias("item"))
-             .groupBy("key").agg(F.array_sort(F.collect_set("item")).alias("near_items")))
-
-    found = candidates.join(close, "key", "full")
-    exact = words_of(F.translate("text", _UPPER, _LOWER))
+    candidates = stored(begins.where("whole AND begin >= 0").groupBy("key", "window_id", "begin").agg(agree.alias("agree"))
+                        .where("agree").select("key", "window_id", "begin"), "phrase-candidates")
+
+    # Only texts with candidates are shuffled and compared word by word.
+    compared = (_chosen(documents, candidates).select("key", "text").join(
+        candidates.join(windows.select("window_id", "words", "items"), "window_id")
+        .groupBy("key").agg(F.collect_list(F.struct("begin", "words", "items")).alias("candidates")), "key")
+        .select("key", "candidates", words_of(F.translate("text", _UPPER, _LOWER)).alias("exact")))
     matches = F.filter("candidates", lambda c: F.slice(F.col("exact"), c["begin"] + 1, F.size(c["words"])) == c["words"])
     covered = F.array_distinct(F.flatten(F.transform(
         "matches", lambda m: F.sequence(m["begin"], m["begin"] + F.size(m["words"]) - 1))))
+    found = (compared.select("key", matches.alias("matches")).where(F.size("matches") > 0).dropDuplicates(["key"])
+             .select("key", F.size(covered).cast("bigint").alias("n_hit"),
+                     F.array_sort(F.array_distinct(F.flatten(F.transform("matches", lambda m: m["items"])))).alias("items")))
+
     none = F.array().cast("array<string>")
-    return (documents.join(found, "key", "left")
-            .withColumn("exact", F.when(F.col("candidates").isNotNull(), exact))
-            .withColumn("matches", F.when(F.col("candidates").isNotNull(), matches))
-            .select("doc_id", F.coalesce(F.size(words_of(F.lower("text"))), F.lit(0)).cast("bigint").alias("n_words"),
-                    F.when(F.col("matches").isNull(), 0).otherwise(F.size(covered)).cast("bigint").alias("n_hit"),
-                    F.coalesce(F.array_sort(F.array_distinct(F.flatten(F.transform("matches", lambda m: m["items"])))),
-                               none).alias("items"),
-                    F.coalesce("near_items", none).alias("near_items")))
+    result = (documents.select("doc_id", "key", F.coalesce(F.size(words_of(F.lower("text"))), F.lit(0)).cast("bigint").alias("n_words"))
+              .join(found, "key", "left"))
+    if near is None:
+        result = result.withColumn("near_items", none)
+    else:
+        close = (_close(begins, near).join(windows.select("window_id", "items"), "window_id")
+                 .select("key", F.explode("items").alias("item"))
+                 .groupBy("key").agg(F.array_sort(F.collect_set("item")).alias("near_items")))
+        result = result.join(close, "key", "left")
+    return result.select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
+                         F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items"))

@@ -91,27 +91,49 @@ def long_common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.
     letters, counts = np.unique(last, return_counts=True)
     before = np.cumsum(counts) - counts
     where = [np.flatnonzero(last == letter) for letter in letters]
+    longer = np.empty(n, np.int64)  # row of each suffix with the letter before it
+    longer[np.concatenate(where)] = np.arange(n)
+    begins = np.repeat(letters, counts)
     open_ends = np.ones(n + 1, bool)
     open_ends[[0, n]] = False
     low, high = np.array([0]), np.array([n])
     for _ in range(length):  # each round finds the common prefixes one byte longer
-        lows, highs = [], []
-        for first, places in zip(before, where):
-            a, b = first + np.searchsorted(places, low), first + np.searchsorted(places, high)
-            fresh = (a < b) & (open_ends[b] | ((a == 0) & (b == n)))
-            a, b = a[fresh], b[fresh]
-            open_ends[b] = False
-            lows.append(a)
-            highs.append(b)
+        one = high - low == 1  # a single row has a single letter before it
+        a = longer[low[one]]
+        lows, highs = [a], [a + 1]
+        low, high = low[~one], high[~one]
+        width = high - low
+        if width.sum() < len(letters) * len(low):  # narrow intervals: look at their rows
+            number = np.repeat(np.arange(len(low)), width)
+            rows = np.arange(len(number)) + np.repeat(low - np.cumsum(width) + width, width)
+            found = np.sort(number * n + longer[rows])
+            number, found = np.divmod(found, n)
+            cut = np.flatnonzero((number[1:] != number[:-1]) | (begins[found[1:]] != begins[found[:-1]])) + 1
+            lows.append(found[np.append(0, cut)] if len(found) else found)
+            highs.append(found[np.append(cut, len(found)) - 1] + 1 if len(found) else found)
+        else:  # wide ones: search for each letter
+            for first, places in zip(before, where):
+                a, b = first + places.searchsorted(low), first + places.searchsorted(high)
+                lows.append(a[a < b])
+                highs.append(b[a < b])
         low, high = np.concatenate(lows), np.concatenate(highs)
+        fresh = open_ends[high] | ((low == 0) & (high == n))
+        low, high = low[fresh], high[fresh]
+        open_ends[high] = False
         if not len(low):
             break
     return order, open_ends[:n]
 
 
-def repeated_starts(texts: list[bytes], length: int) -> list[tuple[int, int]]:
-    """(text, start) of all strings of ``length`` bytes that an earlier text or place has too."""
+def repeated_starts(texts: list[bytes], length: int, ranks: list[int] | None = None, rows: list[int] | None = None
+                    ) -> list[tuple[int, int]]:
+    """(text, start) of all strings of ``length`` bytes that stand earlier too.
+
+    Earlier is a text of smaller rank, or one before in the same row. By default
+    all texts are one row. Texts must be in the order of rank and row.
+    """
     sizes = np.array([len(text) + 1 for text in texts])
+    ranks, rows = (np.zeros(len(texts), np.int64) if given is None else np.array(given, np.int64) for given in (ranks, rows))
     joined = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
     order, same = long_common_prefixes(joined, length)
     owner = np.repeat(np.arange(len(texts)), sizes)
@@ -121,7 +143,13 @@ def repeated_starts(texts: list[bytes], length: int) -> list[tuple[int, int]]:
     order, group = order[inside], group[inside]
     by_place = np.lexsort((order, group))
     order, group = order[by_place], group[by_place]
-    later = np.flatnonzero(np.concatenate([[False], group[1:] == group[:-1]]))
+    rank, row = ranks[owner[order]], rows[owner[order]]
+    new = np.ones(len(order), bool)
+    new[1:] = group[1:] != group[:-1]
+    least = rank[np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else rank
+    again = np.zeros(len(order), bool)
+    again[1:] = ~new[1:] & (row[1:] == row[:-1])
+    later = np.flatnonzero((rank > least) | again)
     return list(zip(owner[order[later]].tolist(), start[order[later]].tolist()))
 
 
@@ -136,16 +164,16 @@ def _covered(starts: list[int], length: int) -> list[tuple[int, int]]:
 
 
 def _shared_strings(contexts: DataFrame, length: int) -> DataFrame:
-    """``doc, start, end`` of what earlier stretches of the same anchor hold too."""
+    """``key, start, end`` of what earlier stretches of the same anchor hold too."""
     def flush(block: list[tuple]) -> pa.RecordBatch:
-        # Earlier places first, so that a string's first owner keeps it.
-        block.sort(key=lambda row: (row[1], row[2]))
+        # Rows stored twice bring the same stretches twice.
+        block = sorted({row[:4]: row for row in block}.values(), key=lambda row: row[1:4])
         starts: dict[int, list[int]] = {}
-        for text, start in repeated_starts([row[3] for row in block], length):
+        for text, start in repeated_starts([row[4] for row in block], length, [row[1] for row in block], [row[2] for row in block]):
             starts.setdefault(text, []).append(start)
-        rows = [(block[i][1], block[i][2] + a, block[i][2] + b) for i, s in starts.items() for a, b in _covered(s, length)]
+        rows = [(block[i][2], block[i][3] + a, block[i][3] + b) for i, s in starts.items() for a, b in _covered(s, length)]
         return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], pa.int64()) for i in range(3)],
-                                          names=["doc", "start", "end"])
+                                          names=["key", "start", "end"])
 
     def run(batches):
         block, size, anchor = [], 0, None
@@ -156,12 +184,12 @@ def _shared_strings(contexts: DataFrame, length: int) -> DataFrame:
                     block, size = [], 0
                 anchor = row[0]
                 block.append(row)
-                size += len(row[3])
+                size += len(row[4])
         if block:
             yield flush(block)
 
     return (contexts.repartition("anchor").sortWithinPartitions("anchor")
-            .select("anchor", "doc", "start", "bytes").mapInArrow(run, "doc bigint, start bigint, end bigint"))
+            .select("anchor", "doc", "key", "start", "bytes").mapInArrow(run, "key bigint, start bigint, end bigint"))
 
 
 def cut_repeated_strings(documents: DataFrame, length: int = 100, id_column: str = "doc_id",
@@ -169,35 +197,40 @@ def cut_repeated_strings(documents: DataFrame, length: int = 100, id_column: str
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row; ``kept`` is the rest as bytes.
 
     Texts are UTF-8 bytes and judged as they came in; a null is empty. Repeats
-    never cross documents but may overlap. A null id comes last. Rows with one id
-    should be one document: of repeated rows, all keep the same bytes. Other
-    columns are ignored.
+    never cross documents but may overlap. A null id comes last. No row is earlier
+    than another with the same id or than another without one, so rows stored twice keep what
+    a single one would. An empty table gives no rows. Other columns are ignored.
     """
-    documents = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"),
-                                 F.coalesce(F.col(id_column).cast("bigint"), F.lit((1 << 63) - 1)).alias("doc"))
+    text = F.col(text_column).cast("string")
+    documents = documents.select(F.col(id_column).alias("doc_id"), text.alias("text"),
+                                 F.coalesce(F.col(id_column).cast("bigint"), F.lit((1 << 63) - 1)).alias("doc"),
+                                 F.xxhash64(F.col(id_column), text).alias("key"))
 
     def scan(batches):
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 anchor, content, owner, start, end = stretches(*utf8(part.column("text")), length)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), pa.array(content), part.column("doc").take(pa.array(owner)),
-                     pa.array(start), pa.array(end)], names=["anchor", "content", "doc", "start", "end"])
-
-    anchor, copies = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content").orderBy("doc", "start")
-    met = stored(documents.select("doc", "text").mapInArrow(
-        scan, "anchor bigint, content bigint, doc bigint, start bigint, end bigint")
+                    [pa.array(anchor), pa.array(content), *(part.column(c).take(pa.array(owner)) for c in ("doc", "key")),
+                     pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
+                    names=["anchor", "content", "doc", "key", "start", "end"])
+
+    anchor, copies = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content").orderBy("doc", "key", "start")
+    earlier = (F.first("doc").over(copies) < F.col("doc")) | ((F.lag("key").over(copies) == F.col("key"))
+                                                              & (F.lag("start").over(copies) < F.col("start")))
+    met = stored(documents.select("doc", "key", "text").mapInArrow(
+        scan, "anchor bigint, content bigint, doc bigint, key bigint, start int, end int")
         .withColumn("mixed", F.min("content").over(anchor) < F.max("content").over(anchor))
-        .withColumn("copy", F.row_number().over(copies) > 1).where("mixed OR copy").drop("content"), "stretches")
-    copied = met.where("copy").select("doc", "start", "end")
+        .withColumn("copy", F.coalesce(earlier, F.lit(False))).where("mixed OR copy").drop("content"), "stretches")
+    copied = met.where("copy").select("key", F.col("start").cast("bigint").alias("start"), F.col("end").cast("bigint").alias("end"))
 
-    wanted = (met.where("NOT copy").groupBy("doc")
+    wanted = (met.where("NOT copy").groupBy("key")
               .agg(F.collect_list(F.struct("anchor", "start", "end")).alias("stretches")))
-    contexts = (documents.select("doc", F.encode("text", "UTF-8").alias("data")).join(wanted, "doc")
-                .select("doc", "data", F.explode("stretches").alias("s"))
-                .select("s.anchor", "doc", "s.start", F.expr("substring(data, int(s.start + 1), int(s.end - s.start))")
+    contexts = (documents.select("doc", "key", F.encode("text", "UTF-8").alias("data")).join(wanted, "key")
+                .select("doc", "key", "data", F.explode("stretches").alias("s"))
+                .select("s.anchor", "doc", "key", F.col("s.start").cast("bigint").alias("start"), F.expr("substring(data, int(s.start + 1), int(s.end - s.start))")
                         .alias("bytes")))
-    removed = (copied.unionByName(_shared_strings(contexts, length)).groupBy("doc")
+    removed = (copied.unionByName(_shared_strings(contexts, length)).groupBy("key")
                .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
     def cut(batches):
@@ -217,5 +250,5 @@ def cut_repeated_strings(documents: DataFrame, length: int = 100, id_column: str
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return (documents.join(removed, "doc", "left").select("doc_id", "text", "spans")
+    return (documents.join(removed, "key", "left").select("doc_id", "text", "spans")
             .mapInArrow(cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SAMPLE = 256                        # set bits between noted places
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000            # about 150 MB in a worker
 CHUNK = 1 << 20                     # ids that are read at once, or one document's
 _HEAD = "<QQIB"      # first value, unary bits, values, lower bits
 _FOOTER = "<QQQQB3s"  # ids, bytes of ends, bytes of document ids, documents without id, id width, mark

@@ -102,6 +102,23 @@ def test_repeated_strings(documents, rows):
     assert {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in found} == expected
 
 
+def test_repeated_strings_of_rows_without_own_id(spark):
+    first, second, third = _text(60), _text(60), _text(60)
+    rows = [(1, first), (1, first), (1, second + first), (None, second), (None, third + second), (None, third), (None, third),
+            (2, third + third), (None, first)]
+    expected = []
+    for i, text in rows:
+        data, gone = text.encode(), set()
+        earlier = [t.encode() for j, t in rows if j is not None and (i is None or j < i)]
+        for start in range(len(data) - 99):
+            piece = data[start:start + 100]
+            if data.find(piece) < start or any(piece in other for other in earlier):
+                gone.update(range(start, start + 100))
+        expected.append((str(i), len(data), bytes(b for at, b in enumerate(data) if at not in gone)))
+    found = repeated_strings.cut_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert sorted((str(r.doc_id), r.n_bytes, bytes(r.kept)) for r in found.collect()) == sorted(expected)
+
+
 def test_interval_expansion_finds_all_repeats():
     rng = random.Random(3)
     for _ in range(100):
@@ -161,6 +178,18 @@ def test_benchmark_passages(spark, documents, rows):
     assert {r.doc_id: (r.n_words, r.n_hit, r.items) for r in result} == expected
 
 
+def test_passages_in_greek_capitals(spark):
+    # The last letter of a word has its own lower case, and the benchmark is cut into words first.
+    passage = "ΟΔΟΣ.ΑΒ " + " ".join(f"ΛΟΓΟΣ{i}" for i in range(9))
+    documents = spark.createDataFrame([(1, f"x {passage} y"), (1, f"x {passage} y"), (2, passage.lower())], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, passage)], "item_id bigint, text string")
+    for near in (8, None):
+        found = contamination.find_benchmark_passages(documents, benchmark, near=near).collect()
+        assert sorted((r.doc_id, r.n_hit) for r in found) == [(1, 11), (1, 11), (2, 0)]
+    assert {r.n_hit for r in contamination.find_benchmark_passages(documents, benchmark.limit(0)).collect()} == {0}
+    assert contamination.find_benchmark_passages(documents.limit(0), benchmark).count() == 0
+
+
 def test_terms_that_moved_apart_are_near(spark):
     # The third and seventh word are rare; one word of the second item is in no document.
     first, second = "a b rare1 c d e rare2 f g h", "a b rare3 c d e rare4 f g nowhere"

@@ -64,7 +64,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove documents that hold benchmark passages."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     keyed = _keyed(docs)
-    return _without(keyed, find_benchmark_passages(keyed, benchmark, id_column="__row").where("n_hit > 0"))
+    return _without(keyed, find_benchmark_passages(keyed, benchmark, near=None, id_column="__row").where("n_hit > 0"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

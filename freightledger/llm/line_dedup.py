@@ -26,14 +26,16 @@ from freightledger.session import stored
 FILTER_BITS = 23    # bits of the filter that picks the lines to read again
 SLICE = 1 << 18
 RUN = 5             # neighbouring words that make a token
-TOKEN_BITS = 42     # bits kept of a token's hash; the rest number the lines of a slice
+TOKEN_BITS = 42     # bits of a token's hash that groups are formed by; the rest number the lines of a slice
 
 
 class Lines:
     """The distinct tokens of all lines in a batch of texts, as flat arrays.
 
     ``tokens[bounds[i]:bounds[i + 1]]`` belong to line ``i``, which is line
-    ``number[i]`` of text ``text[i]``. Lines without words are left out.
+    ``number[i]`` of text ``text[i]``. They are cut to ``TOKEN_BITS``, enough to
+    find partners by; ``whole()`` gives all bits, by which lines are compared.
+    Lines without words are left out.
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
@@ -57,22 +59,33 @@ class Lines:
             chosen = length == size
             tokens[chosen] = run_hashes(words, int(size))[keep[chosen]] ^ np.uint64(size)
         line = np.repeat(np.arange(len(some)), count)[keep]
-        # One number holds line and token, so that a plain sort orders both.
-        both = np.sort((line.astype(np.uint64) << np.uint64(TOKEN_BITS)) | (tokens >> np.uint64(64 - TOKEN_BITS)))
-        new = np.ones(len(both), bool)
-        new[1:] = both[1:] != both[:-1]
-        self.line = (both[new] >> np.uint64(TOKEN_BITS)).astype(np.int64)
-        self.tokens = both[new] << np.uint64(64 - TOKEN_BITS)
+        self._tokens, self._bounds = tokens, np.searchsorted(line, np.arange(len(some) + 1))
+        tokens = tokens >> np.uint64(64 - TOKEN_BITS)
+        if len(some) <= 1 << (64 - TOKEN_BITS):
+            # One number holds line and token, so that a plain sort orders both.
+            both = np.sort((line.astype(np.uint64) << np.uint64(TOKEN_BITS)) | tokens)
+            line, tokens = (both >> np.uint64(TOKEN_BITS)).astype(np.int64), both & np.uint64((1 << TOKEN_BITS) - 1)
+        else:  # one text of millions of lines
+            order = np.lexsort((tokens, line))
+            line, tokens = line[order], tokens[order]
+        new = np.ones(len(line), bool)
+        new[1:] = (line[1:] != line[:-1]) | (tokens[1:] != tokens[:-1])
+        self.line, self.tokens = line[new], tokens[new] << np.uint64(64 - TOKEN_BITS)
         self.bounds = np.searchsorted(self.line, np.arange(len(some) + 1))
 
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def whole(self) -> list[bytes]:
+        """The whole hashes of each line's tokens, in reading order."""
+        ends = self._bounds.tolist()
+        return [self._tokens[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+
     def fingerprints(self) -> np.ndarray:
         if not len(self.tokens):
             return np.zeros(0, np.int64)
-        sums = np.add.reduceat(mix(self.tokens), self.bounds[:-1])
-        return mix(sums + self.sizes().astype(np.uint64)).view(np.int64)
+        sums = np.add.reduceat(mix(self._tokens), self._bounds[:-1])
+        return mix(sums + np.diff(self._bounds).astype(np.uint64)).view(np.int64)
 
     def signatures(self) -> tuple[np.ndarray, np.ndarray]:
         """128 bits per line, of which each token flips one."""
@@ -173,10 +186,9 @@ def _matches(pairs: DataFrame, documents: DataFrame, entries: DataFrame, percent
             batch = batch.filter(pa.array((chosen[slot >> 3] >> (slot & 7)) & 1 == 1))
             for part in slices(batch, "text", SLICE):
                 lines = Lines(*utf8(part.column("text")))
-                ends = lines.bounds.tolist()
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key").take(pa.array(lines.text)), pa.array(lines.fingerprints()),
-                     pa.array([lines.tokens[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())],
+                     pa.array(lines.whole(), pa.binary())],
                     names=["key", "entry", "tokens"])
 
     sets = stored(documents.select("key", "text").mapInArrow(read, "key bigint, entry bigint, tokens binary")
@@ -186,7 +198,7 @@ def _matches(pairs: DataFrame, documents: DataFrame, entries: DataFrame, percent
         for batch in batches:
             keep = []
             for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
+                x, y = (np.unique(np.frombuffer(side.as_buffer(), np.uint64)) for side in (left, right))
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.filter(pa.array(keep, pa.bool_())).select(["earlier", "later"])
@@ -205,7 +217,7 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, id_column: st
     and place, has a Jaccard similarity of at least ``percent`` / 100 over runs of
     five words (A-Z as a-z; a shorter line is one run). Lines are judged on the
     input, so a removed line still counts as earlier. Lines without words stay.
-    Null ids come last. Rows with equal id and text are one document and keep the
+    Null ids come last. An empty table gives no rows. Rows with equal id and text are one document and keep the
     same lines. A null text stays null. Other columns are untouched.
     """
     removed_name = "removed_lines"

@@ -1,6 +1,6 @@
 """Format-preserving pseudonyms for personal data.
 
-Card, account and telephone numbers, network addresses, mail addresses and dates
+Card and telephone numbers, network addresses, mail addresses and dates
 are replaced by others of the same format. The replacement is a keyed permutation
 of all valid values of that format, made of Feistel rounds: equal values stay equal
 in all documents, different ones stay different, and who has the key can undo it.
@@ -71,12 +71,9 @@ def _like(text: str, digits: str) -> str:
 def _card(match: re.Match, key: bytes, undo: bool) -> str | None:
     digits = re.sub("[^0-9]", "", match[0])
     if luhn_digit(digits[:-1]) != digits[-1]:
-        # Long numbers that fail the check are permuted too, but stay invalid: other digits, same distance.
-        off = (int(digits[-1]) - int(luhn_digit(digits[:-1]))) % 10
-    else:
-        off = 0
+        return None  # an order number or a time stamp
     body = str(permute(int(digits[:-1]), 10 ** (len(digits) - 1), key, "card", undo)).zfill(len(digits) - 1)
-    return _like(match[0], body + str((int(luhn_digit(body)) + off) % 10))
+    return _like(match[0], body + luhn_digit(body))
 
 
 def _phone(match: re.Match, key: bytes, undo: bool) -> str | None:
@@ -145,7 +142,8 @@ def _mail(match: re.Match, key: bytes, undo: bool) -> str:
 
 # Kind, pattern and replacement. Where two match, the one that starts first, then the first listed, counts.
 KINDS = [
-    ("mail", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
+    # Only the start of a run is tried, and a run isn't read twice, so long ones take linear time.
+    ("mail", r"(?<![A-Za-z0-9._%+-])[._%+-]*+[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
     ("address", r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])", _address),
     ("date", r"(?<![0-9/-])(?:(?P<year>[0-9]{4})-(?P<month>[0-9]{2})-(?P<day>[0-9]{2})"
              r"|(?P<month2>[0-9]{2})/(?P<day2>[0-9]{2})/(?P<year2>[0-9]{4}))(?![0-9/-])", _date),
@@ -178,9 +176,10 @@ def pseudonymise(documents: DataFrame, key: bytes, text_column: str = "text") ->
     """The given rows with pseudonyms in the text, and their number as ``n_pseudonyms``.
 
     Numbers must be valid in their format: dates from 1900 to 2099, address parts
-    up to 255, social security numbers in use. Card numbers keep a right check
-    digit, or stay as wrong as they were. Domains, country codes and separators
+    up to 255, social security numbers in use, card numbers with a right check
+    digit; others stay as they are. Without a key there is no undoing. Domains, country codes and separators
     stay. A null text stays null. An existing ``n_pseudonyms`` is replaced.
+    An empty table gives no rows.
     """
     documents = documents.drop("n_pseudonyms")
     documents = documents.withColumn(text_column, documents[text_column].cast("string"))

@@ -78,8 +78,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with pseudonyms for personal data, under this job's own key."""
-    key = spark.conf.get("spark.freightledger.pseudonym.key", "freightledger").encode()
+    """All documents with pseudonyms for personal data.
+
+    The key comes from ``spark.freightledger.pseudonym.key``. Without that setting a new
+    one is drawn, so pseudonyms are linked within this run only and nobody can undo them.
+    """
+    key = spark.conf.get("spark.freightledger.pseudonym.key", "").encode() or os.urandom(32)
     return pseudonyms.pseudonymise(_table(spark, folder, "documents"), key)
 
 

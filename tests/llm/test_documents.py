@@ -88,6 +88,22 @@ def test_repeated_lines(documents, rows):
     assert {r.doc_id: r.text for r in result.collect()} == expected
 
 
+def test_lines_of_nearly_equal_hashes_stay(spark):
+    # These lines agree in the first 42 bits of their hash.
+    rows = [(1, "item 2513689"), (2, "item 827607"), (3, "item 827607"), (None, "item 827607\nalone"), (None, "alone")]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((str(r.doc_id), r.text) for r in found) == [
+        ("1", "item 2513689"), ("2", "item 827607"), ("3", ""), ("None", ""), ("None", "alone")]
+
+
+def test_a_text_of_millions_of_lines():
+    data = b"\n".join(b"%d" % (i // 2) for i in range((1 << 22) + 10))
+    lines = line_dedup.Lines(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    entries = lines.fingerprints()
+    assert (lines.sizes() == 1).all() and lines.number[-1] == (1 << 22) + 9
+    assert (entries[::2] == entries[1::2]).all() and len(np.unique(entries)) == (1 << 21) + 5
+
+
 def test_repeated_strings(documents, rows):
     seen, expected = set(), {}
     for i, text, _ in rows:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -34,6 +35,22 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert pseudonyms.replace_personal_data(made[1].text, KEY, undo=True)[0] == text
 
 
+def test_only_valid_numbers_change():
+    # Made-up numbers: an order number, a time stamp and a card with a wrong check digit.
+    text = "order 4111111111111112, at 20240229123456789, card 4111 1111 1111 1113, day 2024-02-30, 300.1.1.1"
+    assert pseudonyms.replace_personal_data(text, KEY) == (text, 0)
+
+
+def test_long_texts_take_linear_time(spark):
+    long = "aB3." * 250_000
+    start = time.process_time()
+    assert pseudonyms.replace_personal_data(long, KEY) == (long, 0)
+    assert pseudonyms.replace_personal_data(f"..some.one@example.com {'7' * 1_000_000}", KEY)[1] == 1
+    assert time.process_time() - start < 4
+    empty = pseudonyms.pseudonymise(spark.createDataFrame([], "doc_id int, text string"), KEY)
+    assert empty.columns == ["doc_id", "text", "n_pseudonyms"] and empty.count() == 0
+
+
 def test_telephone_numbers_of_many_countries():
     # Invented telephone numbers, each with the part that stays.
     for number, kept in [("+45 12 34 56 78", "+45 "), ("+33 1 23 45 67 89", "+33 "), ("+41 44 668 18 00", "+41 "),

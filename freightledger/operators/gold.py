@@ -149,10 +149,16 @@ def shipment_cost_outliers(shipments: DataFrame, threshold: float = 3.0) -> Data
     stats = costs.agg(F.avg(cost).alias("mean_cost"),
                       F.stddev_pop(cost).alias("sd_cost"),
                       F.count(F.lit(1)).alias("n_costs")).first()
-    columns = [*shipments.columns, "z_score"]
-    if stats is None or not stats["sd_cost"] or stats["n_costs"] < 10:
+    return costs_above_mean(costs, stats["n_costs"], stats["mean_cost"], stats["sd_cost"], threshold)
+
+
+def costs_above_mean(costs: DataFrame, n_costs: int, mean: float | None, deviation: float | None,
+                     threshold: float = 3.0) -> DataFrame:
+    """The shipments whose cost lies ``threshold`` deviations above the given mean, highest first."""
+    columns = [*costs.columns, "z_score"]
+    if not deviation or n_costs < 10:
         return costs.withColumn("z_score", F.lit(None).cast("double")).select(*columns).limit(0)
-    z = (cost - F.lit(stats["mean_cost"])) / F.lit(stats["sd_cost"])
+    z = (F.col("total_shipment_cost").cast("double") - F.lit(mean)) / F.lit(deviation)
     return (costs.withColumn("z_score", z)
             .where(_z_score_filter(F.col("z_score"), threshold))
             .select(*columns)

@@ -2,16 +2,16 @@
 
 Instead of rebuilding from all raw rows, new loads are merged in:
 
-- the curated table is stored partitioned by invoice week; an upsert by
-  ``bronze_row_id`` rewrites only the weeks the new rows fall in and those
-  where rows of the same ids are stored (dynamic partition overwrite);
+- the curated table is stored by invoice week; an upsert by ``bronze_row_id``
+  writes only the weeks again that the new rows fall in and those where rows of
+  the same ids are stored;
 - the weekly spend mart is refreshed only for the weeks the new lines touch
   (late adjustments can touch old weeks); those weeks are recomputed from
-  their curated partitions alone and replace their mart rows.
+  their curated parts alone and replace their mart rows.
 
 Both steps are idempotent: running them again with the same input changes
-nothing. Stored tables live under a folder the caller owns; every write goes
-through a staged copy so no job overwrites a path it is reading.
+nothing. A change becomes visible as a whole or not at all, so a run that stops
+midway can simply be repeated.
 """
 
 from __future__ import annotations
@@ -26,80 +26,57 @@ from freightledger.layout import CURATED_COLUMNS
 from freightledger.operators import gold
 from freightledger.operators.loads import first_success_time, visible_rows
 from freightledger.operators.silver import curate
-from freightledger.session import scratch_path
+from freightledger.session import scratch_path, stored
 from freightledger.sources.tables import read_table
+from freightledger.sources.versions import VersionedTables, parts_of
 
-PARTITION_COLUMN = "invoice_week"
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
-
-
-def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = f"{scratch_path(spark, name)}/data.parquet"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+LINES = "curated_lines"
+MART = "weekly_spend"
+WEEK = "trunc(invoice_date, 'week')"
 
 
 class CuratedStore:
-    """A stored curated table, upserted by ``bronze_row_id``."""
+    """A stored curated table, upserted by ``bronze_row_id``, and its weekly spend."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
-
-    def _with_partition(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(PARTITION_COLUMN, week_start("invoice_date"))
+        self.tables = VersionedTables(spark, path)
 
     def create(self, curated: DataFrame) -> None:
         """Write the table from scratch."""
-        (self._with_partition(curated.select(*CURATED_COLUMNS))
-         .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(self.path))
+        change = self.tables.change()
+        change.write(LINES, curated.select(*CURATED_COLUMNS), WEEK, replacing=None)
+        change.commit()
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*CURATED_COLUMNS)
-
-    def read_weeks(self, weeks: DataFrame) -> DataFrame:
-        """Lines of the given invoice weeks only (the other partitions are
-        not read). ``weeks`` has a ``week_start`` column; the list of weeks is
-        bounded by the calendar."""
-        wanted = [r[0] for r in weeks.select("week_start").distinct().collect() if r[0] is not None]
-        return (self.spark.read.parquet(self.path)
-                .where(F.col(PARTITION_COLUMN).isin(wanted) if wanted else F.lit(False))
-                .select(*CURATED_COLUMNS))
+        return self.tables.read(LINES)
 
     def upsert(self, lines: DataFrame) -> None:
         """Insert or replace ``lines`` by ``bronze_row_id``.
 
         Only the invoice weeks of ``lines``, and those where their ids are
-        stored so far, are rewritten.
+        stored so far, are written again, in the mart as well if it is stored.
         """
-        batch = _stage(self.spark, self._with_partition(lines.select(*CURATED_COLUMNS)),
-                       "curated-batch")
-        stored = self.spark.read.parquet(self.path)
-        replaced = stored.select("bronze_row_id", PARTITION_COLUMN).join(
-            batch.select("bronze_row_id"), "bronze_row_id", "left_semi")
-        weeks = _weeks_of(batch.select(PARTITION_COLUMN).unionByName(
-            replaced.select(PARTITION_COLUMN)))
-        if not weeks:
-            return
-        known = [w for w in weeks if w is not None]
-        touched = F.col(PARTITION_COLUMN).isin(known) if known else F.lit(False)
-        if None in weeks:
-            touched = touched | F.col(PARTITION_COLUMN).isNull()
-        current = stored.where(touched)
-        kept = current.join(batch.select("bronze_row_id"), "bronze_row_id", "left_anti")
-        merged = _stage(self.spark, kept.unionByName(batch), "curated-merged")
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION_COLUMN).parquet(self.path))
-        # A week that lost its last row has no partition to write above.
-        for week in weeks - _weeks_of(merged):
-            folder = "__HIVE_DEFAULT_PARTITION__" if week is None else week
-            (merged.limit(0).drop(PARTITION_COLUMN).write.mode("overwrite")
-             .parquet(f"{self.path}/{PARTITION_COLUMN}={folder}"))
-
-
-def _weeks_of(lines: DataFrame) -> set:
-    """The invoice weeks of lines: at most one value per calendar week."""
-    return {r[0] for r in lines.select(PARTITION_COLUMN).distinct().collect()}
+        batch = stored(lines.select(*CURATED_COLUMNS), "curated-batch")
+        change = self.tables.change()
+        replaced = change.read(LINES).join(batch.select("bronze_row_id"), "bronze_row_id", "left_semi")
+        weeks = parts_of(batch.select("invoice_date").unionByName(replaced.select("invoice_date")), WEEK)
+        if weeks:
+            kept = change.read(LINES, weeks).join(batch.select("bronze_row_id"), "bronze_row_id", "left_anti")
+            change.write(LINES, kept.unionByName(batch), WEEK, weeks)
+            if MART in change.before:
+                change.write(MART, gold.weekly_spend_unordered(change.read(LINES, weeks)), "week_start", weeks)
+            change.commit()
+
+    def create_weekly_spend(self) -> None:
+        """Store the mart; from now on each upsert keeps it up to date."""
+        change = self.tables.change()
+        change.write(MART, gold.weekly_spend_unordered(change.read(LINES)), "week_start", replacing=None)
+        change.commit()
+
+    def weekly_spend(self) -> DataFrame:
+        return self.tables.read(MART)
 
 
 def merge_new_loads(store: CuratedStore, rows: DataFrame, events: DataFrame) -> DataFrame:
@@ -108,7 +85,7 @@ def merge_new_loads(store: CuratedStore, rows: DataFrame, events: DataFrame) ->
     succeeded = first_success_time(events).select("load_event_id")
     missing = succeeded.join(store.read().select("load_event_id").distinct(), "load_event_id",
                              "left_anti")
-    new_lines = _stage(store.spark, _lines_of(rows, events, missing), "curated-new")
+    new_lines = stored(_lines_of(rows, events, missing), "curated-new")
     store.upsert(new_lines)
     return new_lines
 
@@ -131,7 +108,7 @@ def merge_new_loads_into_curated(spark: SparkSession, root: str,
     rows = read_table(spark, root, "invoice_row")
     events = read_table(spark, root, "load_event")
     before = loads_before(events, cutoff)
-    store = CuratedStore(spark, f"{scratch_path(spark, 'curated-store')}/curated_lines.parquet")
+    store = CuratedStore(spark, scratch_path(spark, "curated-store"))
     store.create(_lines_of(rows, events, before))
     merge_new_loads(store, rows, events)
     return store.read()
@@ -163,10 +140,8 @@ def upsert_weekly_spend(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -
     rows = read_table(spark, root, "invoice_row")
     events = read_table(spark, root, "load_event")
     before = loads_before(events, cutoff)
-    store = CuratedStore(spark, f"{scratch_path(spark, 'curated-store')}/curated_lines.parquet")
+    store = CuratedStore(spark, scratch_path(spark, "curated-store"))
     store.create(_lines_of(rows, events, before))
-    mart = _stage(spark, gold.weekly_spend_unordered(store.read()), "weekly-spend")
-    new_lines = merge_new_loads(store, rows, events)
-    relevant = store.read_weeks(touched_weeks(new_lines))
-    mart = refresh_weeks(mart, relevant, new_lines)
-    return mart.orderBy(F.col("week_start").desc())
+    store.create_weekly_spend()
+    merge_new_loads(store, rows, events)
+    return store.weekly_spend().orderBy(F.col("week_start").desc())

@@ -25,7 +25,7 @@ from freightledger.operators.silver import curate
 from freightledger.plans.incremental import DEFAULT_CUTOFF, loads_before
 from freightledger.session import scratch_path, stored
 from freightledger.sources.tables import read_table
-from freightledger.sources.versions import WHOLE, Change, VersionedTables, read_entry
+from freightledger.sources.versions import Change, VersionedTables, parts_of, read_entry
 
 LINES = "curate_invoice_lines"
 OUTLIERS = "shipment_cost_outliers"
@@ -109,7 +109,7 @@ class StoredMarts:
             return self._report(change)
         of_file = F.col("file_id") == file_id
         lines = stored(change.read(LINES).where(of_file), "withdrawn-lines")
-        weeks = _parts(lines, WEEK)
+        weeks = parts_of(lines, WEEK)
         change.write(LINES, change.read(LINES, weeks).where(~of_file), WEEK, weeks)
         change.write("withdrawn_files", self.spark.createDataFrame([(file_id,)], "file_id string"))
         self._update(change, lines)
@@ -121,11 +121,11 @@ class StoredMarts:
                 change.write(name, mart.compute(change.read(LINES)), mart.part)
                 continue
             touched = stored(changed.select(_key(mart.line_key or mart.columns).alias("key")).distinct(), "touched-keys")
-            weeks = _parts(changed, WEEK) if name == "weekly_spend" else None
+            weeks = parts_of(changed, WEEK) if name == "weekly_spend" else None
             lines = (change.read(LINES, weeks).withColumn("key", _key(mart.line_key or mart.columns))
                      .join(touched, "key", "left_semi").drop("key"))
             old = change.read(name).withColumn("key", _key(mart.columns))
-            parts = _parts(old.join(touched, "key", "left_semi"), mart.part)
+            parts = parts_of(old.join(touched, "key", "left_semi"), mart.part)
             kept = change.read(name, parts).withColumn("key", _key(mart.columns)).join(touched, "key", "left_anti").drop("key")
             change.write(name, kept.unionByName(mart.compute(lines)), mart.part, parts)
         self._update_outliers(change)
@@ -178,12 +178,6 @@ def _count(change: Change, entries: dict, name: str) -> int:
     return read_entry(change.spark, entries, name).count() if name in entries else 0
 
 
-def _parts(rows: DataFrame, part: str | None) -> list[str]:
-    """The parts that rows fall in: one per week or month at most."""
-    name = F.lit(WHOLE) if part is None else F.coalesce(F.expr(part).cast("string"), F.lit(WHOLE))
-    return [row[0] for row in rows.select(name.alias("part")).distinct().collect()]
-
-
 def refresh_stored_warehouse(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Store the tables for the loads that succeeded before ``cutoff``, add all
     later ones and return what that changed in each table."""

@@ -118,3 +118,9 @@ class Change:
 
     def commit(self) -> None:
         storage.write_new_text(self.spark, f"{self._tables.folder}/versions/{self._number:08d}.json", json.dumps(self.after))
+
+
+def parts_of(rows: DataFrame, part: str | None) -> list[str]:
+    """The names of the parts that rows fall in; ``part`` divides them, as in ``Change.write``."""
+    name = F.lit(WHOLE) if part is None else F.coalesce(F.expr(part).cast("string"), F.lit(WHOLE))
+    return [row[0] for row in rows.select(name.alias("part")).distinct().collect()]

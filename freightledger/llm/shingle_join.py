@@ -13,7 +13,7 @@ the first regions come from shared shingles, and distances are used inside.
 2. In each region the member that stands in most regions is the pivot. Exact
    distances to it give links; regions whose members are all linked are done.
 3. What is left is split by pivots again, recursively, on the *profile* of each
-   set: its shingle counts in 64 slices of the hash range. Merging elements
+   set: its shingle counts in slices of the hash range. Merging elements
    never increases Jaccard distance, so profile distances keep every true pair
    inside the windows. Surviving pairs are verified on the whole sets.
 
@@ -36,7 +36,9 @@ from freightledger.llm.sketch import cells, chunks, crowding, empty_sketch, pref
 from freightledger.operators.graph import connected_components
 from freightledger.session import stored
 
-SLICES = 64             # slices of the hash range in a profile
+SLICES = 256            # slices of the hash range in a profile
+FULL = 255              # count in a slice from which on it is no longer exact
+COARSE = 64             # slices compared first
 BLOCK = 2048            # region members compared in one task
 LEAF = 64               # region members compared directly, without another pivot
 FINE = 2048             # slices of the profile that long sets are compared by first
@@ -68,7 +70,7 @@ def _fingerprint(shingles: np.ndarray) -> int:
 
 def _profile(shingles: np.ndarray) -> bytes:
     slot = (shingles >> np.uint64(30)).astype(np.int64) & (SLICES - 1)
-    return np.bincount(slot, minlength=SLICES).astype("<u4").tobytes()
+    return np.bincount(slot, minlength=SLICES).clip(max=FULL).astype(np.uint8).tobytes()
 
 
 def _describe(documents: DataFrame, words: int) -> DataFrame:
@@ -192,6 +194,13 @@ def _may_link(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
     return apart * (100 + percent) <= (100 - percent) * total
 
 
+def _pairs_may_link(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """The same for profiles side by side. Those of very long texts may link with any."""
+    full = (left == FULL).any(1) | (right == FULL).any(1)
+    apart = np.abs(left - right).sum(1, dtype=np.int64)
+    return full | (apart * (100 + percent) <= (100 - percent) * (left.sum(1, dtype=np.int64) + right.sum(1, dtype=np.int64)))
+
+
 def _profile_distance(profiles: np.ndarray, pivot: np.ndarray) -> np.ndarray:
     shared = np.minimum(profiles, pivot).sum(1, dtype=np.float64)
     return 1 - shared / np.maximum(profiles, pivot).sum(1, dtype=np.float64)
@@ -204,13 +213,15 @@ def join_region(profiles: np.ndarray, labels: np.ndarray, percent: int) -> set[t
     members also to each region within twice the joining distance of their own.
     """
     reach, found = 1 - percent / 100 + 1e-9, set()
+    coarse = profiles.reshape(len(profiles), COARSE, -1).sum(2)
+    full = (profiles == FULL).any(1)  # no distances for these
     work = [np.arange(len(labels))]
     while work:
         rows = work.pop()
         if len(rows) < 2 or (labels[rows] == labels[rows[0]]).all():
             continue
         cells = []
-        if len(rows) > LEAF:
+        if len(rows) > LEAF and not full[rows].any():
             pivots = rows[np.linspace(0, len(rows) - 1, 4).astype(int)]
             apart = np.stack([_profile_distance(profiles[rows], profiles[p]) for p in pivots], 1)
             nearest = apart.min(1)
@@ -222,9 +233,12 @@ def join_region(profiles: np.ndarray, labels: np.ndarray, percent: int) -> set[t
         for start in range(0, len(rows), LEAF):  # the windows hold nearly all: compare in blocks
             some = rows[start:start + LEAF]
             rest = rows[start:]
-            near = _may_link(profiles[some], profiles[rest], percent) & (labels[some][:, None] != labels[rest])
+            near = (_may_link(coarse[some], coarse[rest], percent) | full[some][:, None] | full[rest]) & (labels[some][:, None] != labels[rest])
             i, j = np.nonzero(near)
-            found.update((min(p, q), max(p, q)) for p, q in zip(some[i].tolist(), rest[j].tolist()))
+            for at in range(0, len(i), TASK_ROWS):
+                left, right = some[i[at:at + TASK_ROWS]], rest[j[at:at + TASK_ROWS]]
+                near = _pairs_may_link(profiles[left], profiles[right], percent)
+                found.update((min(p, q), max(p, q)) for p, q in zip(left[near].tolist(), right[near].tolist()))
     return found
 
 
@@ -242,13 +256,13 @@ def _region_pairs(members: DataFrame, percent: int) -> DataFrame:
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["region", "one", "two", "entry"], ignore_index=True)
-        profiles = np.frombuffer(b"".join(group["profile"]), "<u4").reshape(-1, SLICES)
+        profiles = np.frombuffer(b"".join(group["profile"]), np.uint8).reshape(-1, SLICES)
         entries, labels = group["entry"].to_numpy(), group["label"].to_numpy()
         keys = group[["region", "one", "two"]].to_numpy()
         cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
         pairs: set[tuple[int, int]] = set()
         for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(group)]):
-            found = join_region(profiles[start:end].astype(np.int64), labels[start:end], percent)
+            found = join_region(profiles[start:end].astype(np.int32), labels[start:end], percent)
             pairs.update((int(entries[start + i]), int(entries[start + j])) for i, j in found)
         return pd.DataFrame(sorted(pairs), columns=["a", "b"], dtype=np.int64)
 
@@ -297,11 +311,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
 
     def possible(batches):
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, SLICES)
-                           .astype(np.int64) for c in ("left", "right"))
-            apart = np.abs(left - right).sum(1)
-            keep = apart * (100 + percent) <= (100 - percent) * (left.sum(1) + right.sum(1))
-            yield batch.filter(pa.array(keep)).select(["a", "b"])
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SLICES)
+                           .astype(np.int32) for c in ("left", "right"))
+            yield batch.filter(pa.array(_pairs_may_link(left, right, percent))).select(["a", "b"])
 
     pairs = stored(near_pivot.mapInArrow(possible, "a bigint, b bigint"), "pivot-pairs")
     links = stored(_verified(pairs, documents, entries, words, percent), "pivot-links")

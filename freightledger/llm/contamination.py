@@ -15,12 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightledger.llm.keys import may_be_among
 from freightledger.session import stored
 
 WINDOW = 10
 NEAR = 8                    # words that two terms of a window may have moved apart in a proximity match
 BROADCAST_TERMS = 1_000_000  # benchmark terms up to which they are sent to all scans, about 50 MB
-SLOTS = 1 << 20             # places of the filter that picks the texts to compare, one byte each
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -35,16 +35,6 @@ def _folded(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
 
 
-def _chosen(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose key may be among ``keys``: all that are, and few others."""
-    slots = keys.select(F.pmod("key", F.lit(SLOTS)).cast("int").alias("slot")).distinct()
-    marks = bytearray(SLOTS)
-    for row in slots.toLocalIterator():  # SLOTS rows at most
-        marks[row["slot"]] = 1
-    place = F.pmod("key", F.lit(SLOTS)).cast("int") + 1
-    return documents.where(F.substring(F.lit(marks), place, F.lit(1)) == F.lit(bytearray(b"\1")))
-
-
 def _checked(terms: DataFrame) -> DataFrame:
     """Ask for a broadcast if the terms are few enough; otherwise both sides shuffle."""
     return F.broadcast(terms) if terms.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS else terms
@@ -133,7 +123,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
                         .where("agree").select("key", "window_id", "begin"), "phrase-candidates")
 
     # Only texts with candidates are shuffled and compared word by word.
-    compared = (_chosen(documents, candidates).select("key", "text").join(
+    compared = (documents.where(may_be_among("key", candidates)).select("key", "text").join(
         candidates.join(windows.select("window_id", "words", "items"), "window_id")
         .groupBy("key").agg(F.collect_list(F.struct("begin", "words", "items")).alias("candidates")), "key")
         .select("key", "candidates", words_of(F.translate("text", _UPPER, _LOWER)).alias("exact")))

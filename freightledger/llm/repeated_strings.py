@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightledger.llm.hashing import _BASE, _BYTE_CODES, mix, powers, slices, utf8
+from freightledger.llm.keys import may_be_among
 from freightledger.session import stored
 
 ANCHOR = 32         # bytes of an anchor
@@ -230,8 +231,8 @@ def cut_repeated_strings(documents: DataFrame, length: int = 100, id_column: str
                 .select("doc", "key", "data", F.explode("stretches").alias("s"))
                 .select("s.anchor", "doc", "key", F.col("s.start").cast("bigint").alias("start"), F.expr("substring(data, int(s.start + 1), int(s.end - s.start))")
                         .alias("bytes")))
-    removed = (copied.unionByName(_shared_strings(contexts, length)).groupBy("key")
-               .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    removed = stored(copied.unionByName(_shared_strings(contexts, length)).groupBy("key")
+                     .agg(F.collect_list(F.struct("start", "end")).alias("spans")), "removed-strings")
 
     def cut(batches):
         for batch in batches:
@@ -250,5 +251,8 @@ def cut_repeated_strings(documents: DataFrame, length: int = 100, id_column: str
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return (documents.join(removed, "key", "left").select("doc_id", "text", "spans")
+    # Only texts that may lose something are shuffled.
+    loses, columns = may_be_among("key", removed), ["doc_id", "text", "spans"]
+    whole = documents.where(~loses).withColumn("spans", F.lit(None).cast(removed.schema["spans"].dataType))
+    return (documents.where(loses).join(removed, "key", "left").select(columns).unionByName(whole.select(columns))
             .mapInArrow(cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))

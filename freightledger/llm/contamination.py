@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightledger.llm.keys import may_be_among
+from freightledger.llm.keys import possibly_among
 from freightledger.session import stored
 
 WINDOW = 10
@@ -123,7 +123,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
                         .where("agree").select("key", "window_id", "begin"), "phrase-candidates")
 
     # Only texts with candidates are shuffled and compared word by word.
-    compared = (documents.where(may_be_among("key", candidates)).select("key", "text").join(
+    compared = (possibly_among(documents, "key", candidates).select("key", "text").join(
         candidates.join(windows.select("window_id", "words", "items"), "window_id")
         .groupBy("key").agg(F.collect_list(F.struct("begin", "words", "items")).alias("candidates")), "key")
         .select("key", "candidates", words_of(F.translate("text", _UPPER, _LOWER)).alias("exact")))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightledger.llm.hashing import _BASE, _BYTE_CODES, mix, powers, slices, utf8
-from freightledger.llm.keys import may_be_among
+from freightledger.llm.keys import possibly_among, surely_outside
 from freightledger.session import stored
 
 ANCHOR = 32         # bytes of an anchor
@@ -252,7 +252,7 @@ def cut_repeated_strings(documents: DataFrame, length: int = 100, id_column: str
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     # Only texts that may lose something are shuffled.
-    loses, columns = may_be_among("key", removed), ["doc_id", "text", "spans"]
-    whole = documents.where(~loses).withColumn("spans", F.lit(None).cast(removed.schema["spans"].dataType))
-    return (documents.where(loses).join(removed, "key", "left").select(columns).unionByName(whole.select(columns))
+    columns = ["doc_id", "text", "spans"]
+    whole = surely_outside(documents, "key", removed).withColumn("spans", F.lit(None).cast(removed.schema["spans"].dataType))
+    return (possibly_among(documents, "key", removed).join(removed, "key", "left").select(columns).unionByName(whole.select(columns))
             .mapInArrow(cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))

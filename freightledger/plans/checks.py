@@ -213,8 +213,9 @@ def quality_report(registry: DataFrame, events: DataFrame, rows: DataFrame,
         with_table(rel(loads, "file_id", files, "file_id"), "staged_load_event"),
         # One scan of the visible rows serves the row checks of the three
         # views built on them. The cell view has one row per array element,
-        # so a staged row counts as many cells as its array holds, and a
-        # cell's col_index is never NULL.
+        # so a staged row counts as many cells as its array holds. A cell's
+        # col_index is never NULL, and the row it refers to is always there,
+        # as cells are taken from these rows.
         q.count_failures(staged, [
             *[q.RowCheck("not_null", c, F.col(c).isNull(), table=t)
               for t in ("staged_rows", "invoice_lines")
@@ -222,16 +223,11 @@ def quality_report(registry: DataFrame, events: DataFrame, rows: DataFrame,
             q.RowCheck("not_null", "bronze_row_id", F.col("bronze_row_id").isNull(),
                        weight=F.col("raw_values_len"), table="invoice_cells"),
             q.RowCheck("not_null", "col_index", F.lit(False), table="invoice_cells"),
+            q.RowCheck("relationships", "bronze_row_id", F.lit(False), table="invoice_cells"),
         ]),
         with_table(uniq(staged, "bronze_row_id"), "staged_rows"),
         with_table(rel(staged, "file_id", files, "file_id"), "staged_rows"),
         with_table(rel(staged, "load_event_id", loads, "load_event_id"), "staged_rows"),
-        with_table(q.grouped_failures(
-            q.relationships(staged.where(F.col("raw_values_len") > 0)
-                            .select("bronze_row_id", "raw_values_len"), "bronze_row_id",
-                            staged, "bronze_row_id")
-            .withColumnRenamed("raw_values_len", "occurrences"),
-            "relationships", "bronze_row_id"), "invoice_cells"),
         with_table(uniq(staged, "bronze_row_id"), "invoice_lines"),
         with_table(q.count_failures(curated, nn(list(CURATED_REQUIRED))
                                     + [q.RowCheck("accepted_values", "line_type",

@@ -127,16 +127,18 @@ def ingest_invoice_files(spark: SparkSession, root: str,
                             landing_dir)
 
 
-def ingest_named_file(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def ingest_named_file(spark: SparkSession, root: str, path: str | None = None,
+                      archive_dir: str | None = None) -> DataFrame:
     """Load one file into a layered warehouse; by default the first one whose
-    name ends in ``.XLSX``, which a folder listing leaves out."""
+    name ends in ``.XLSX``, which a folder listing leaves out. A freshly loaded
+    file is copied to ``archive_dir`` if that is given."""
     drop = _drop(spark, root)
     if path is None:
         path = drop.where(F.col("file_path").endswith(".XLSX")).agg(F.min("file_path")).first()[0]
         if path is None:
             raise FileNotFoundError("no file ending in .XLSX")
     return ingestion.ingest_file(spark, ingestion.new_warehouse(spark, root), drop, path,
-                                 _sheet_rows(spark, root))
+                                 _sheet_rows(spark, root), archive_dir=archive_dir)
 
 
 def resume_interrupted_ingest(spark: SparkSession, root: str,

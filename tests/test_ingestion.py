@@ -4,6 +4,8 @@ renamed copy, corrupt file, crash before the final event, resume."""
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from freightledger.sources.tables import (
     DROP_FILE_SCHEMA, FILE_REGISTRY_SCHEMA, LOAD_EVENT_SCHEMA, append_table, empty_table,
     read_table, table_path,
 )
-from freightledger.sources.workbooks import decode_workbooks
+from freightledger.sources.workbooks import decode_workbooks, sheet_rows_of
 from tests.conftest import sf_dir
 from tests.workbook_builder import invoice_workbook, workbook
 
@@ -60,6 +62,27 @@ def test_decode_errors_are_rows(spark):
     assert all(r.sheet_row is None and r.cells is None and r.decode_error for r in rows)
 
 
+def test_large_sheets_are_parsed_again_not_kept():
+    cells = {1: {0: 1, 3: ("inline", "wide")}, 2: {}, 5: {1: 2.5}, 9: {0: "last"}}
+    expected = [(r, [None] * 4) for r in range(1, 10)]
+    expected[0] = (1, ["1", None, None, "wide"])
+    expected[4] = (5, [None, "2.5", None, None])
+    expected[8] = (9, ["last", None, None, None])
+    assert list(sheet_rows_of(workbook(cells))) == expected
+    assert list(sheet_rows_of(workbook(cells), held_cells=2)) == expected
+    assert list(sheet_rows_of(workbook({}))) == []
+
+
+def test_stray_last_cell_takes_little_memory():
+    content = workbook({1: {243: "x"}, 1_048_576: {0: "stray"}})
+    tracemalloc.start()
+    count = sum(1 for _ in sheet_rows_of(content))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 1_048_576
+    assert peak < 2_000_000
+
+
 def test_candidates(spark):
     files = [("a.xlsx", b"1"), ("~$a.xlsx", b"2"), ("b.csv", b"3"), ("sub/c.xlsx", b"4"),
              ("D.XLSX", b"5"), ("_hidden.xlsx", b"6")]
@@ -269,3 +292,24 @@ def test_one_named_file_loads_once_whatever_its_name(spark):
     assert (again.status, again.rows_inserted) == ("SKIPPED", 0)
     with pytest.raises(FileNotFoundError):
         ingestion.ingest_file(spark, wh, drop, "/no/such.xlsx", sheet)
+
+
+def test_archive_holds_freshly_loaded_files_only(spark, warehouse, scratch):
+    # Made-up workbooks; two months bring different files of one name.
+    first, second = invoice_workbook("INV1", 2), invoice_workbook("INV2", 3)
+    archive = Path(scratch) / "archive"
+
+    def load(files, month):
+        drop = _drop(spark, files)
+        return ingestion.ingest(spark, warehouse, drop, landing_dir=LANDING, archive_dir=str(archive),
+                                run_time=dt.datetime(2025, month, 3, tzinfo=dt.timezone.utc)).collect()
+
+    def held():
+        return sorted((p.parent.name, p.name.split(".")[0], p.read_bytes()) for p in archive.glob("*/*.xlsx"))
+
+    load([("a.xlsx", first), ("bad.xlsx", b"no workbook")], 9)
+    assert held() == [("2025-09", "a", first)]
+    load([("a.xlsx", first)], 10)  # skipped, so not archived again
+    assert held() == [("2025-09", "a", first)]
+    load([("a.xlsx", second)], 9)
+    assert held() == sorted([("2025-09", "a", first), ("2025-09", "a", second)])

@@ -26,7 +26,6 @@ from freightledger.session import stored
 ORDER = 6                       # bytes of the longest run: five known, one predicted
 BACKOFF_ORDERS = (4, 2)         # lengths of the shared runs below it
 LABELLED_DOCUMENTS = 100_000    # labelled documents that class counts and curve are fitted on, at most
-TABLE_BITS = 22                 # slots of the finished model; the strongest runs take them first
 PASSAGE = 3                     # words of the passage that is looked at alone
 SLICE = 1 << 18
 
@@ -122,7 +121,7 @@ def _shared_backoff(runs: DataFrame) -> DataFrame:
 
 
 def _ratios(counts: DataFrame) -> DataFrame:
-    """``run, ratio, weight``: log of toxic over ordinary probability of each labelled run.
+    """``run, ratio``: log of toxic over ordinary probability of each labelled run.
 
     A run whose lowest byte is 0 stands for all unseen bytes after a known context.
     """
@@ -146,42 +145,71 @@ def _ratios(counts: DataFrame) -> DataFrame:
         return F.ln(probability("toxic", toxic, shared) / probability("ordinary", ordinary, shared))
 
     zero = F.lit(0)
-    return (seen.select("run", ratio(F.col("toxic"), F.col("ordinary"), F.col("shared")).alias("ratio"),
-                        (F.col("toxic") + F.col("ordinary")).alias("seen"))
-            .unionByName(context.select(
-                F.shiftleft("context", 8).alias("run"), ratio(zero, zero, F.lit(1.0)).alias("ratio"),
-                (F.col("toxic_all") + F.col("ordinary_all")).alias("seen")))
-            .select("run", F.col("ratio").cast("float"), (F.abs("ratio") * F.log1p("seen")).alias("weight")))
+    return (seen.select("run", ratio(F.col("toxic"), F.col("ordinary"), F.col("shared")).cast("float").alias("ratio"))
+            .unionByName(context.select(F.shiftleft("context", 8).alias("run"),
+                                        ratio(zero, zero, F.lit(1.0)).cast("float").alias("ratio"))))
 
 
-def _slot(runs: np.ndarray) -> np.ndarray:
-    return (mix(runs.view(np.uint64)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+class RunTable:
+    """Log ratios of byte runs in a hash table that holds all of them.
 
+    It has two to four slots a run, so its size follows from the labelled documents. A run
+    whose slot is taken goes to the next free one.
+    """
 
-def _model(ratios: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A hash table of the strongest runs: keys and log ratios by slot."""
-    top = ratios.orderBy(F.desc("weight"), "run").limit(1 << (TABLE_BITS - 1)).select("run", "ratio").toArrow()
-    runs, ratio = (top.column(c).to_numpy()[::-1] for c in ("run", "ratio"))
-    keys, values = np.zeros(1 << TABLE_BITS, np.int64), np.zeros(1 << TABLE_BITS, np.float32)
-    slot = _slot(np.ascontiguousarray(runs))
-    keys[slot], values[slot] = runs, ratio  # the last, strongest run keeps a slot
-    return keys, values
+    def __init__(self, runs: np.ndarray, ratios: np.ndarray):
+        self.bits = max(4, (2 * len(runs)).bit_length())
+        self.keys, self.values = np.zeros(1 << self.bits, np.int64), np.zeros(1 << self.bits, np.float32)
+        order = np.lexsort((ratios, runs))  # a run of byte 0 may stand for unseen bytes too
+        runs, ratios = runs[order], ratios[order]
+        slot = self._slot(runs)
+        while len(runs):
+            free = self.keys[slot] == 0
+            self.keys[slot[free]] = runs[free]
+            placed = self.keys[slot] == runs
+            self.values[slot[placed]] = ratios[placed]
+            runs, ratios, slot = runs[~placed], ratios[~placed], self._next(slot[~placed])
+
+    def _slot(self, runs: np.ndarray) -> np.ndarray:
+        return (mix(runs.view(np.uint64)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def _next(self, slot: np.ndarray) -> np.ndarray:
+        return (slot + 1) & ((1 << self.bits) - 1)
+
+    def look_up(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ratio of each run, 0 for unknown ones, and the places of those."""
+        slot = self._slot(runs)
+        keys = self.keys[slot]
+        ratio = np.where(keys == runs, self.values[slot], np.float32(0))
+        unknown = [np.flatnonzero(keys == 0)]
+        left = np.flatnonzero((keys != runs) & (keys != 0))
+        slot = slot[left]
+        while len(left):
+            slot = self._next(slot)
+            keys = self.keys[slot]
+            found = keys == runs[left]
+            ratio[left[found]] = self.values[slot[found]]
+            unknown.append(left[keys == 0])
+            more = ~found & (keys != 0)
+            left, slot = left[more], slot[more]
+        return ratio, np.concatenate(unknown)
+
+
+def _model(ratios: DataFrame) -> RunTable:
+    table = ratios.toArrow()  # as many runs as the labelled documents have
+    return RunTable(table.column("run").to_numpy(), table.column("ratio").to_numpy())
 
 
 def _evidence(documents: DataFrame, model) -> DataFrame:
     """``row, doc_id, whole, passage, words``: mean log ratio per word of the whole text and of its worst passage."""
     def run(batches):
-        keys, values = model.value
+        table = model.value
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 data, offsets = utf8(part.column("text"))
                 runs, at = byte_runs(data, offsets)
-                slot = _slot(runs)
-                ratio = np.where(keys[slot] == runs, values[slot], np.float32(np.nan))
-                miss = np.flatnonzero(np.isnan(ratio))
-                unseen = runs[miss] & ~np.int64(255)
-                slot = _slot(unseen)
-                ratio[miss] = np.where(keys[slot] == unseen, values[slot], 0)
+                ratio, unseen = table.look_up(runs)
+                ratio[unseen] = table.look_up(runs[unseen] & ~np.int64(255))[0]
                 sums = np.concatenate([[0.0], np.cumsum(ratio, dtype=np.float64)])
                 starts = np.flatnonzero((runs >> 8) == 1)  # a word's first byte
                 words = np.append(sums[starts], sums[-1])

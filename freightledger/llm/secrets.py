@@ -3,43 +3,52 @@
 The patterns find credentials that are named or have a well-known shape. What they
 find are labelled examples of formats. For each kind, a probabilistic automaton is
 inferred from them: the examples form a prefix tree, and states whose futures look
-statistically alike are merged. Every other long token is then scored by how much
-more likely these automata make it than one learnt from ordinary long tokens.
+statistically alike are merged. Every other token that is as long as a credential may be is then
+scored by how much more likely these automata make it than those learnt from ordinary
+tokens: one each from numbers, short and long ones, as numbers and long ones are rare.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
+import zlib
 from collections import defaultdict
+from functools import lru_cache
 from math import log, sqrt
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightledger.llm.hashing import slices
-from freightledger.session import stored
 
 KINDS = ("assign", "access", "hex", "inferred")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_LETTER = re.compile("[A-Za-z]")
+_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 # Quick tests that a text may hold a match at all.
 _HINTS = (r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]", r"AKIA[A-Z0-9]{12}",
-          r"[0-9a-f]{32}", r"[A-Za-z0-9+/_=-]{20}")
+          r"[0-9a-f]{32}")
 
 EXAMPLES = 400      # examples of each kind that an automaton is inferred from, at most
+LONGEST = 1_000     # characters of an example; longer credentials are scored, but not learnt from
+LONG = 20           # characters from which an ordinary token counts as long
 CONFIDENCE = 0.01   # chance of keeping apart two states that are alike
 LEAST_ODDS = log(1e6)   # log of how much likelier a token must be as a credential
 
 
+_CLASSES = str.maketrans("0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ",
+                         "d" * 10 + "h" * 6 + "l" * 20 + "u" * 26)
+
+
 def symbols(token: str) -> str:
-    """The token with each character replaced by its class."""
-    return "".join("d" if c in "0123456789" else "h" if c in "abcdef" else "l" if c.islower() else
-                   "u" if c.isupper() else c for c in token)
+    """The token with each letter and digit replaced by its class."""
+    return token.translate(_CLASSES)
 
 
 _CLASS_SIZES = {"d": 10, "h": 6, "l": 20, "u": 26}
@@ -117,10 +126,10 @@ class Automaton:
                 self._fold(match, state)
                 border += [(match, s) for s in sorted(self.next[match]) if self.next[match][s] not in kept]
 
-    def log_likelihood(self, token: str) -> float:
-        """Of the token with its end; unseen steps have a small chance and restart."""
+    def log_likelihood(self, shape: str) -> float:
+        """Of a token with these ``symbols`` and its end; unseen steps have a small chance and restart."""
         state, total = 0, 0.0
-        for symbol in symbols(token):
+        for symbol in shape:
             total += log((self.counts[state].get(symbol, 0) + 0.01) / (self.visits[state] + 1))
             total -= log(_CLASS_SIZES.get(symbol, 1))
             state = self.next[state].get(symbol, 0)
@@ -135,68 +144,101 @@ def known_spans(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def _scan(documents: DataFrame) -> DataFrame:
-    """``key, doc_id, known, tokens``: pattern matches, and other long tokens, of every text."""
-    spans = "array<struct<kind:string,start:int,end:int,value:string>>"
-    arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
-                                ("value", pa.string())]))
+def other_tokens(text: str, spans: list[tuple[str, int, int, str]]) -> list[tuple[int, int, str]]:
+    """Start, end and characters of the tokens that no span, given by start, overlaps."""
+    found, i, taken = [], 0, 0
+    for match in _TOKEN.finditer(text):
+        start, end = match.span()
+        while i < len(spans) and spans[i][1] < end:
+            taken = max(taken, spans[i][2])
+            i += 1
+        if taken <= start:
+            found.append((start, end, match[0]))
+    return found
+
+
+def _texts(batches):
+    """Each part of a batch, with its texts and what the patterns match in them."""
+    for batch in batches:
+        for part in slices(batch, "text", 4 << 20):
+            column = part.column("text")
+            hints = [pc.fill_null(pc.match_substring_regex(column, hint), False) for hint in _HINTS]
+            some = pc.or_(pc.or_(hints[0], hints[1]), hints[2]).to_pylist()
+            texts = [text or "" for text in column.to_pylist()]
+            yield part, texts, [known_spans(text) if hint else [] for text, hint in zip(texts, some)]
+
+
+def _first(values: set[str]) -> set[str]:
+    """The examples that come first in an order which has nothing to do with their look."""
+    return set(heapq.nsmallest(EXAMPLES, values, key=lambda value: (zlib.crc32(value.encode()), value)))
+
+
+def _ordinary_kind(token: str) -> str:
+    if not _LETTER.search(token):
+        return "number"
+    return "long" if len(token) >= LONG else "short"
 
+
+def _examples(documents: DataFrame) -> dict[str, list[str]]:
+    """Up to ``EXAMPLES`` different credentials of each kind, and of ordinary tokens."""
     def run(batches):
-        for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
-                column = part.column("text")
-                hints = [pc.fill_null(pc.match_substring_regex(column, hint), False) for hint in _HINTS]
-                some = pc.or_(pc.or_(hints[0], hints[1]), hints[2])
-                known, tokens = [[] for _ in column], [[] for _ in column]
-                for i in pc.indices_nonzero(some).to_pylist():
-                    known[i] = known_spans(column[i].as_py())
-                for i in pc.indices_nonzero(hints[3]).to_pylist():
-                    taken = [(start, end) for _, start, end, _ in known[i]]
-                    tokens[i] = [("inferred", m.start(), m.end(), m[0]) for m in _TOKEN.finditer(column[i].as_py())
-                                 if not any(start < m.end() and m.start() < end for start, end in taken)]
-                names = ("kind", "start", "end", "value")
-                lists = [pa.array([[dict(zip(names, span)) for span in row] for row in rows], arrow)
-                         for rows in (known, tokens)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *lists], names=["doc_id", "known", "tokens"])
-
-    return documents.mapInArrow(run, f"doc_id bigint, known {spans}, tokens {spans}")
+        chosen = defaultdict(set)
+        for _, texts, known in _texts(batches):
+            for text, spans in zip(texts, known):
+                for kind, _, _, value in spans:
+                    chosen[kind].add(value)
+                for _, _, token in other_tokens(text, spans):
+                    chosen[_ordinary_kind(token)].add(token)
+            for kind, values in chosen.items():
+                chosen[kind] = _first({value for value in values if len(value) <= LONGEST})
+        rows = [(kind, value) for kind, values in chosen.items() for value in values]
+        yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], pa.string()) for i in (0, 1)],
+                                         names=["kind", "value"])
+
+    order = Window.partitionBy("kind").orderBy(F.crc32(F.col("value").cast("binary")), "value")
+    rows = (documents.select("text").mapInArrow(run, "kind string, value string").distinct()
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= EXAMPLES).collect())
+    found = defaultdict(list)
+    for row in rows:
+        found[row["kind"]].append(row["value"])
+    return found
 
 
 def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, known, inferred`` for every row: arrays of (kind, start, end) in order.
 
     Spans count code points, ends excluded. ``known`` holds what the patterns
-    match, each kind on its own. ``inferred`` holds other tokens of 20 characters
-    or more that look like these credentials. Automata are inferred from a bounded
-    number of different examples, chosen by hash. Null and empty texts have no spans.
+    match, each kind on its own. ``inferred`` holds other tokens of 8 characters
+    or more, as short as a named credential may be, that look like these credentials.
+    Automata are inferred from at most ``EXAMPLES`` different examples of a kind, chosen by
+    checksum from the whole corpus. Without known credentials or ordinary tokens nothing is
+    inferred. Null and empty texts have no spans, equal texts have equal ones, and
+    an empty table gives no rows. Other columns are ignored.
     """
-    scanned = stored(_scan(documents.select(F.col(id_column).cast("bigint").alias("doc_id"),
-                                            F.col(text_column).cast("string").alias("text"))), "secret-scan")
-
-    def examples(column: str) -> dict[str, list[str]]:
-        values = scanned.select(F.explode(column).alias("span")).select("span.kind", "span.value").distinct()
-        chosen: dict[str, list[str]] = {}
-        for kind in KINDS:
-            rows = values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(EXAMPLES)
-            chosen[kind] = [row["value"][:200] for row in rows.collect()]  # at most EXAMPLES rows
-        return {kind: rows for kind, rows in chosen.items() if rows}
-
-    formats = [Automaton(rows) for rows in examples("known").values()]
-    ordinary = [Automaton(rows) for rows in examples("tokens").values()]
-
-    def score(batches):
-        for batch in batches:
-            kept = []
-            for spans in batch.column("tokens").to_pylist():
-                kept.append([span for span in spans if formats and ordinary and
-                             max(a.log_likelihood(span["value"]) for a in formats)
-                             - ordinary[0].log_likelihood(span["value"]) > LEAST_ODDS])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("known"), pa.array(kept, batch.column("tokens").type)],
-                names=["doc_id", "known", "inferred"])
-
-    spans = scanned.schema["known"].dataType.simpleString()
-    found = scanned.mapInArrow(score, f"doc_id bigint, known {spans}, inferred {spans}")
-    plain = [F.transform(c, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-             .alias(c) for c in ("known", "inferred")]
-    return found.select("doc_id", *plain)
+    documents = documents.select(F.col(id_column).cast("bigint").alias("doc_id"),
+                                 F.col(text_column).cast("string").alias("text"))
+    examples = _examples(documents)
+    formats = [Automaton(examples[kind]) for kind in KINDS if examples[kind]]
+    ordinary = [Automaton(examples[kind]) for kind in ("number", "short", "long") if examples[kind]]
+    spans = "array<struct<kind:string,start:int,end:int>>"
+    arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+
+    def run(batches):
+        def score(shape: str) -> bool:
+            return (max(a.log_likelihood(shape) for a in formats)
+                    - max(a.log_likelihood(shape) for a in ordinary)) > LEAST_ODDS
+
+        known_shapes = lru_cache(1 << 18)(score)
+
+        def suspicious(token: str) -> bool:
+            return (known_shapes if len(token) <= 64 else score)(symbols(token))
+
+        for part, texts, known in _texts(batches):
+            inferred = [[("inferred", start, end) for start, end, token in other_tokens(text, taken)
+                         if suspicious(token)] if formats and ordinary else []
+                        for text, taken in zip(texts, known)]
+            lists = [pa.array([[dict(zip(("kind", "start", "end"), span)) for span in row] for row in rows], arrow)
+                     for rows in (known, inferred)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *lists], names=["doc_id", "known", "inferred"])
+
+    return documents.mapInArrow(run, f"doc_id bigint, known {spans}, inferred {spans}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import time
+import zlib
 
 import numpy as np
 import pytest
@@ -85,6 +86,87 @@ def test_secrets_by_pattern_and_by_learnt_format(spark):
     assert not any(found[i].inferred for i in range(200))
 
 
+def test_short_credentials_are_inferred_and_numbers_are_not(spark):
+    # Invented credentials of 12 characters, all but one of them named, among made-up words and numbers.
+    rng = random.Random(3)
+
+    def credential():
+        return "".join(rng.choice("0123456789ABCDEFGHJKMNPQRSTVWXYZ") for _ in range(12))
+
+    def words():
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 14))) for _ in range(12))
+
+    lone = credential()
+    rows = [(i, f"{words()} 555-{rng.randint(1000, 9999)} {rng.randint(10**9, 10**16)} token={credential()}", "x") for i in range(300)]
+    rows += [(800, f"see {lone} there", "x"), (800, f"see {lone} there", "x"), (None, f"{words()} {lone}", "x"),
+             (801, f"{'ab1' * 400_000} {lone}", "x")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, known string").repartition(3)
+    found = secrets.find_secrets(table).collect()
+    assert len(found) == len(rows)
+    spans = [(r.doc_id, [(s.start, s.end) for s in r.inferred]) for r in found]
+    assert [s for i, s in spans if i == 800] == [[(4, 16)]] * 2
+    assert all(len(s) == 1 for i, s in spans if i is None)
+    assert [s[-1] for i, s in spans if i == 801] == [(1_200_001, 1_200_013)]
+    assert not any(s for i, s in spans if i is not None and i < 800)
+    assert secrets.find_secrets(table.limit(0)).collect() == []
+
+
+def test_examples_are_those_with_the_smallest_checksums(spark):
+    # Made-up words and credentials; one is longer than those that are learnt from.
+    rows = [(f"password={i:08}x {'w' * (8 + i % 5)}{'abcdefghij'[i % 10] * 3}{'klmnopqrst'[i // 10 % 10] * 2}{'uvwxyz'[i // 100 % 6]}",)
+            for i in range(1500)] + [("secret=" + "a1" * 600,)]
+    found = secrets._examples(spark.createDataFrame(rows, "text string").repartition(5))
+    for kind, values in {"assign": {text.split("=")[1].split(" ")[0] for text, in rows[:-1]},
+                         "short": {text.split(" ")[1] for text, in rows[:-1] if len(text.split(" ")[1]) < secrets.LONG}}.items():
+        assert set(found[kind]) == set(sorted(values, key=lambda v: (zlib.crc32(v.encode()), v))[:secrets.EXAMPLES])
+
+
+def _plain_preference(chosen, rejected):
+    """What one pair gives, turn by turn; each side maps turn numbers to (role, text)."""
+    shared = []
+    for turn in sorted(chosen.keys() | rejected.keys()):
+        if chosen.get(turn) != rejected.get(turn):
+            break
+        shared.append(turn)
+
+    def render(side, turns):
+        text, spans = "", []
+        for turn in turns:
+            role, said = side[turn]
+            text += f"<|{role or 'unknown'}|>\n"
+            start = len(text)
+            text += (said or "") + "<|end|>\n"
+            if role == "assistant":
+                spans.append((start, len(text)))
+        return text, spans
+
+    own = [render(side, [t for t in sorted(side) if t not in shared]) for side in (chosen, rejected)]
+    return (len(shared), render(chosen, shared)[0], own[0][0], own[1][0], own[0][1], own[1][1])
+
+
+def test_preferences_against_plain_python(spark):
+    # Invented chat turns; repeated turns, gaps in the numbers and nulls occur.
+    rng = random.Random(9)
+    schema = "conv_id int, turn int, role string, text string, prompt string, chosen int"
+
+    def said():
+        return rng.choice(["user", "assistant", "assistant", None]), rng.choice(["Hi", "é\U0001F600", "", None, "No <|end|>"])
+
+    pairs = []
+    for _ in range(200):
+        chosen = {turn: said() for turn in rng.sample(range(8), rng.randint(1, 6))}
+        rejected = {turn: what if rng.random() < 0.8 else said() for turn, what in chosen.items() if rng.random() < 0.9}
+        pairs.append((chosen, rejected))
+    sides = [spark.createDataFrame([(i, turn, *what, "x", 1) for i, pair in enumerate(pairs) for turn, what in pair[side].items()
+                                    for _ in range(1 + turn % 2)], schema).repartition(3) for side in (0, 1)]
+    made = {r.conv_id: r for r in preferences.format_preferences(*sides).collect()}
+    assert set(made) == {i for i, (_, rejected) in enumerate(pairs) if rejected}
+    for i, row in made.items():
+        assert (row.shared_turns, row.prompt, row.chosen, row.rejected, [tuple(s) for s in row.chosen_spans],
+                [tuple(s) for s in row.rejected_spans]) == _plain_preference(*pairs[i]), pairs[i]
+    assert preferences.format_preferences(sides[0], sides[1].limit(0)).collect() == []
+
+
 def test_preferences_share_one_prompt(spark):
     # Invented chat turns.
     chosen = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Yes"), (2, 0, "user", None), (3, 0, "user", "alone")]

@@ -12,9 +12,10 @@ together.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -110,6 +111,32 @@ def count_failures(df: DataFrame, checks, weight: Column | None = None) -> DataF
         "r.table", "r.check", "r.column", "r.failures")
 
 
+class FailedChecks(ValueError):
+    """Rows that were to be published violate checks; ``failures`` counts them by check."""
+
+    def __init__(self, table: str, failures: dict[str, int]):
+        super().__init__(f"{table} isn't published: " + ", ".join(f"{name} fails {n} times" for name, n in failures.items()))
+        self.failures = failures
+
+
+def observed_failures(df: DataFrame, checks: Sequence[RowCheck]) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """The same rows, and a function that tells which checks failed how often once they are written.
+
+    Spark counts while it writes, so the rows aren't read again. Tasks that had to be
+    repeated may count twice; a check that no row violates never fails.
+    """
+    if not checks:
+        return df, dict
+    seen = Observation()
+    counts = [F.count_if(F.coalesce(c.failing, F.lit(False))).alias(f"c{i}") for i, c in enumerate(checks)]
+
+    def failures() -> dict[str, int]:
+        found = seen.get
+        return {f"{c.name}({c.column})": found[f"c{i}"] for i, c in enumerate(checks) if found.get(f"c{i}")}
+
+    return df.observe(seen, *counts), failures
+
+
 def grouped_failures(violations: DataFrame, check_name: str, column: str,
                      count_rows: bool = True) -> DataFrame:
     """``check, column, failures`` from a grouped check's output.

@@ -11,7 +11,7 @@ stops midway loses nothing and is simply done again.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 from math import sqrt
 from typing import NamedTuple
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from freightledger.operators import gold
 from freightledger.operators.loads import successful_load_ids
+from freightledger.operators.quality import RowCheck
 from freightledger.operators.silver import curate
 from freightledger.plans.incremental import DEFAULT_CUTOFF, loads_before
 from freightledger.session import scratch_path, stored
@@ -73,10 +74,14 @@ def _key(columns) -> Column:
 
 
 class StoredMarts:
-    """Eight tables in one folder: the curated lines and the marts over them."""
+    """Eight tables in one folder: the curated lines and the marts over them.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.tables = spark, VersionedTables(spark, folder)
+    New lines must pass ``checks``. If one doesn't, ``refresh`` raises ``FailedChecks``, all tables
+    stay as they were and the loads count as new in the next run.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, checks: Sequence[RowCheck] = ()):
+        self.spark, self.tables, self.checks = spark, VersionedTables(spark, folder), checks
 
     def read(self, name: str) -> DataFrame:
         rows = self.tables.read(name)
@@ -97,7 +102,7 @@ class StoredMarts:
         fresh = (rows.where(F.col("load_event_id").isin(some)) if len(some) <= LISTED_LOADS
                  else rows.join(loads, "load_event_id", "left_semi"))
         lines = stored(curate(fresh), "new-lines")
-        change.write(LINES, lines, WEEK)
+        change.write(LINES, lines, WEEK, checks=self.checks)
         change.write("merged_loads", loads)
         self._update(change, lines)
         return self._report(change)

@@ -15,12 +15,13 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from freightledger.operators.quality import FailedChecks, RowCheck, observed_failures
 from freightledger.sources import storage
 
 WHOLE = "whole"     # part of tables that aren't divided, and of rows without a value to divide by
@@ -80,12 +81,16 @@ class Change:
         """A table with what this change has written so far."""
         return read_entry(self.spark, self.after, name, parts)
 
-    def write(self, name: str, rows: DataFrame, part: str | None = None, replacing: Iterable[str] | None = ()) -> None:
+    def write(self, name: str, rows: DataFrame, part: str | None = None, replacing: Iterable[str] | None = (),
+              checks: Sequence[RowCheck] = ()) -> None:
         """Add rows to a table, in place of the given parts (None: of all).
 
         ``part``, an SQL expression, divides the rows: its few different values name
-        their parts.
+        their parts. ``checks`` are evaluated while the rows are written. If any fails,
+        ``FailedChecks`` is raised and the rows don't become part of the table.
         """
+        schema = json.loads(rows.schema.json())
+        rows, failures = observed_failures(rows, checks)
         replaced = None if replacing is None else set(replacing)
         old = self.after.get(name, {}).get("parts", [])
         kept = [] if replaced is None else [entry for entry in old if entry[0] not in replaced]
@@ -99,7 +104,9 @@ class Change:
              .write.partitionBy("part").parquet(path))
             fresh = [[child.removeprefix("part="), f"{path}/{child}"]
                      for child in storage.child_names(self.spark, path) if child.startswith("part=")]
-        self.after[name] = {"schema": json.loads(rows.schema.json()), "parts": kept + fresh}
+        if fresh and (failed := failures()):  # without any row there are no counts
+            raise FailedChecks(name, failed)
+        self.after[name] = {"schema": schema, "parts": kept + fresh}
 
     def refer(self, name: str, rows: DataFrame, path: str) -> None:
         """List a table that is stored elsewhere and stays as it is."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from freightledger.operators import gold, loads, silver
+from freightledger.operators import gold, loads, quality, silver
 from freightledger.plans import published, stored_marts
 from freightledger.sources.versions import VersionedTables
 from tests.conftest import sf_dir
@@ -61,6 +61,41 @@ def test_refresh_and_withdrawal_equal_a_full_run(spark, raw, scratch):
                for again in (marts.withdraw(file_id), marts.refresh(rows, every)) for r in again.collect())
 
 
+def test_lines_that_fail_a_check_are_never_published(spark, raw, scratch):
+    rows, events = raw
+    every = loads.successful_load_ids(events).orderBy("load_event_id")
+    first, *_, last = [r.load_event_id for r in every.collect()]
+    required = quality.row_checks_not_null(["bronze_row_id", "file_id"])
+    marts = stored_marts.StoredMarts(spark, scratch, required)
+    marts.refresh(rows, every.limit(1))
+    before = {name: _rows(marts.read(name)) for name in stored_marts.TABLES}
+
+    # Deliberately corrupted: the rows of one load lose their number.
+    lost = F.when(F.col("load_event_id") != last, F.col("bronze_row_id"))
+    with pytest.raises(quality.FailedChecks) as failed:
+        marts.refresh(rows.withColumn("bronze_row_id", lost), every)
+    assert failed.value.failures == {"not_null(bronze_row_id)": silver.curate(rows.where(F.col("load_event_id") == last)).count()}
+    assert {name: _rows(marts.read(name)) for name in stored_marts.TABLES} == before
+
+    # The sound rows of the same loads are still taken.
+    marts.refresh(rows, every)
+    assert marts.read("curate_invoice_lines").count() == silver.curate(loads.visible_rows(rows, events)).count()
+
+
+@pytest.mark.parametrize("part", [None, "id % 2"])
+def test_checks_of_empty_and_sound_rows_pass(spark, scratch, part):
+    change = VersionedTables(spark, scratch).change()
+    small = [quality.RowCheck("below_ten", "id", F.col("id") >= 10)]
+    change.write("t", spark.range(9), part, checks=small)
+    change.write("t", spark.range(9).where("id > 20"), part, checks=small)
+    change.write("t", spark.createDataFrame([], "id bigint"), part, checks=small)
+    change.write("t", spark.range(30).where("id > 40").repartition(3, "id").distinct(), part, checks=small)
+    with pytest.raises(quality.FailedChecks):
+        change.write("t", spark.range(12), part, checks=small)
+    change.commit()
+    assert sorted(r.id for r in VersionedTables(spark, scratch).read("t").collect()) == list(range(9))
+
+
 def test_two_writers_do_not_overwrite_each_other(spark, scratch):
     tables = VersionedTables(spark, scratch)
     first, second = tables.change(), tables.change()

@@ -3,20 +3,20 @@ streams of raw rows and load events.
 
 Raw rows and load events arrive as two file streams in arbitrary
 micro-batches; a row may arrive before or after its load's SUCCESS event and
-counts once both are present. Both streams are unioned into one and each
-micro-batch is handled by ``foreachBatch``:
+counts once both are present. A micro-batch takes all files that have arrived
+since the one before, so a backlog costs one pass however many files it has.
+Of the raw arrays only the text of the curated fields is carried. Both streams
+are unioned into one and each micro-batch is handled by ``foreachBatch``:
 
 1. rows of the batch whose load has not succeeded yet are parked in a
-   pending table partitioned by load, and the batch's SUCCESS load ids are
-   recorded;
+   pending table, and the batch's SUCCESS load ids are recorded;
 2. the newly visible rows are the batch's rows of succeeded loads plus the
-   parked rows of loads that succeeded in this batch (only those loads'
-   partitions are read); they are curated and appended to the curated
-   table, partitioned by invoice week and transaction week, and their
+   parked rows of loads that succeeded in this batch; they are curated and
+   appended to the curated table, partitioned by invoice week, and their
    untypable values are appended to a quarantine table;
 3. the weekly spend mart is refreshed for the weeks those lines touch, and
    duplicate-charge groups for the keys they touch, reading only the
-   curated partitions of the touched weeks.
+   curated lines of the touched weeks.
 
 Every write of micro-batch ``N`` goes to a folder named after ``N`` and
 replaces it, and the marts are written as a new version per batch, so a
@@ -33,19 +33,21 @@ from pyspark.sql import types as T
 from freightledger.functions.calendar import week_start
 from freightledger.layout import CURATED_COLUMNS
 from freightledger.operators import gold
-from freightledger.operators.silver import curate, quarantine
+from freightledger.operators.silver import curate, field_text, quarantine
 from freightledger.plans.incremental import refresh_weeks
 from freightledger.sources import storage
 from freightledger.sources.tables import INVOICE_ROW_SCHEMA, stream_table
 
 OUTPUTS = ("curated", "weekly", "duplicates")
 
-# Partition columns of the stored curated lines. A weekly refresh reads only
-# the invoice weeks it touches, and a duplicate group never spans transaction
-# weeks (the transaction date is one of its keys), so a duplicate refresh
-# reads only the transaction weeks it touches.
+# Week columns of the stored curated lines. The lines are partitioned by invoice
+# week, so a weekly refresh reads only the weeks it touches. A duplicate group
+# never spans transaction weeks (the transaction date is one of its keys); files
+# are sorted by them, so a duplicate refresh skips the row groups of other weeks.
 WEEK_KEYS = ("invoice_week", "transaction_week")
 
+SUCCESS_SCHEMA = T.StructType([T.StructField("load_event_id", T.StringType())])
+
 
 def with_week_keys(lines: DataFrame) -> DataFrame:
     return (lines.withColumn("invoice_week", week_start("invoice_date"))
@@ -56,7 +58,9 @@ def _distinct_values(df: DataFrame, column: str) -> list:
     """Distinct values of a calendar-week column: at most one per week."""
     return [r[0] for r in df.select(column).distinct().collect()]
 
-_ROW_COLUMNS = [f.name for f in INVOICE_ROW_SCHEMA.fields]
+
+def _row_schema(spark: SparkSession) -> T.StructType:
+    return field_text(spark.createDataFrame([], INVOICE_ROW_SCHEMA)).schema
 
 
 def _epoch_dirs(spark: SparkSession, path: str, prefix: str) -> list[int]:
@@ -67,7 +71,7 @@ def _epoch_dirs(spark: SparkSession, path: str, prefix: str) -> list[int]:
 def _epochs_before(spark: SparkSession, path: str, epoch: int, schema) -> DataFrame:
     """Rows written by batches before ``epoch`` under ``path``."""
     if not [e for e in _epoch_dirs(spark, path, "epoch=") if e < epoch]:
-        return spark.createDataFrame([], schema)
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
     with_epoch = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
     return (spark.read.schema(with_epoch).parquet(path)
             .where(F.col("epoch") < epoch).drop("epoch"))
@@ -86,22 +90,17 @@ def _latest_version(spark: SparkSession, path: str, before: int):
 
 
 def envelope_stream(spark: SparkSession, source_dir: str,
-                    max_files_per_trigger: int = 1) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw rows and load events of ``source_dir`` as one stream.
 
-    Each record has ``kind`` ('row' or 'event'), the raw row columns and the
-    event's ``status``.
+    Each record has ``kind`` ('row' or 'event'), the lineage and field text of
+    a raw row and the event's ``status``.
     """
-    rows = stream_table(spark, source_dir, "invoice_row", max_files_per_trigger)
+    rows = field_text(stream_table(spark, source_dir, "invoice_row", max_files_per_trigger))
     events = stream_table(spark, source_dir, "load_event", max_files_per_trigger)
-    row_part = rows.select(F.lit("row").alias("kind"), *_ROW_COLUMNS,
-                           F.lit(None).cast("string").alias("status"))
-    event_part = events.select(
-        F.lit("event").alias("kind"),
-        *[F.col(c) if c in ("load_event_id", "file_id") else
-          F.lit(None).cast(INVOICE_ROW_SCHEMA[c].dataType).alias(c) for c in _ROW_COLUMNS],
-        F.col("status"))
-    return row_part.unionByName(event_part)
+    return rows.withColumn("kind", F.lit("row")).unionByName(
+        events.select(F.lit("event").alias("kind"), "load_event_id", "file_id", "status"),
+        allowMissingColumns=True)
 
 
 class RawRowProcessor:
@@ -117,64 +116,57 @@ class RawRowProcessor:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        rows = batch.where(F.col("kind") == "row").select(*_ROW_COLUMNS)
+        rows = batch.where(F.col("kind") == "row").drop("kind", "status")
         succeeded_now = (batch.where((F.col("kind") == "event") & (F.col("status") == "SUCCESS"))
                          .select("load_event_id").distinct())
-        succeeded_before = _epochs_before(spark, self.path("success"), epoch,
-                                          T.StructType([T.StructField("load_event_id",
-                                                                      T.StringType())]))
+        succeeded_before = _epochs_before(spark, self.path("success"), epoch, SUCCESS_SCHEMA)
         _write_epoch(succeeded_now.join(succeeded_before, "load_event_id", "left_anti"),
                      self.path("success"), epoch)
-        newly = spark.read.parquet(self.path(f"success/epoch={epoch}"))
-        succeeded = succeeded_before.unionByName(succeeded_now).distinct()
+        # The stored ids have a known size: while they are few, the rows are not
+        # shuffled to meet them.
+        newly = spark.read.schema(SUCCESS_SCHEMA).parquet(self.path(f"success/epoch={epoch}"))
+        succeeded = succeeded_before.unionByName(newly)
 
         visible_now = rows.join(succeeded, "load_event_id", "left_semi").unionByName(
-            self._parked_rows(spark, epoch, newly))
-        (rows.join(succeeded, "load_event_id", "left_anti")
-         .write.mode("overwrite").partitionBy("load_event_id")
-         .parquet(self.path(f"pending/epoch={epoch}")))
-        quarantine(visible_now).write.mode("overwrite").parquet(
-            self.path(f"quarantine/epoch={epoch}"))
+            _epochs_before(spark, self.path("pending"), epoch, _row_schema(spark))
+            .join(newly, "load_event_id", "left_semi"))
+        _write_epoch(rows.join(succeeded, "load_event_id", "left_anti"),
+                     self.path("pending"), epoch)
+        _write_epoch(quarantine(visible_now), self.path("quarantine"), epoch)
         state = with_week_keys(curate(visible_now))
         schema = state.schema
-        state.write.mode("overwrite").partitionBy(*WEEK_KEYS).parquet(
-            self.path(f"curated/epoch={epoch}"))
+        # Gathered by week, a batch writes few files; a large week is split among tasks.
+        (state.hint("rebalance", "invoice_week").sortWithinPartitions(*WEEK_KEYS)
+         .write.mode("overwrite").partitionBy("invoice_week")
+         .parquet(self.path(f"curated/epoch={epoch}")))
+        batch.unpersist()
 
         # Read with the schema: a batch without visible rows writes no file.
         new_lines = spark.read.schema(schema).parquet(self.path(f"curated/epoch={epoch}"))
         if "weekly" in self.outputs:
-            weeks = _distinct_values(new_lines.where(F.col("invoice_week").isNotNull()),
-                                     "invoice_week")
             mart = _latest_version(spark, self.path("weekly"), epoch)
             if mart is None:
-                mart = gold.weekly_spend_unordered(new_lines.limit(0).drop(*WEEK_KEYS))
-            relevant = self._curated_where(spark, epoch, schema, "invoice_week", weeks)
-            refresh_weeks(mart, relevant, new_lines.drop(*WEEK_KEYS)).write.mode(
-                "overwrite").parquet(self.path(f"weekly/v={epoch}"))
+                mart = gold.weekly_spend_unordered(new_lines)
+            else:
+                weeks = _distinct_values(new_lines.where(F.col("invoice_week").isNotNull()),
+                                         "invoice_week")
+                relevant = self._curated_where(spark, epoch, schema, "invoice_week", weeks)
+                mart = refresh_weeks(mart, relevant, new_lines.drop(*WEEK_KEYS))
+            mart.write.mode("overwrite").parquet(self.path(f"weekly/v={epoch}"))
         if "duplicates" in self.outputs:
-            weeks = _distinct_values(gold.shipment_lines(new_lines), "transaction_week")
             found = _latest_version(spark, self.path("duplicates"), epoch)
             if found is None:
-                found = gold.duplicate_charges(new_lines.limit(0).drop(*WEEK_KEYS))
-            relevant = self._curated_where(spark, epoch, schema, "transaction_week", weeks)
-            refresh_duplicates(found, relevant, new_lines.drop(*WEEK_KEYS)).write.mode(
-                "overwrite").parquet(self.path(f"duplicates/v={epoch}"))
-        batch.unpersist()
-
-    def _parked_rows(self, spark: SparkSession, epoch: int, loads: DataFrame) -> DataFrame:
-        """Parked rows of the given loads. Partitions are pruned by the join."""
-        if not [e for e in _epoch_dirs(spark, self.path("pending"), "epoch=") if e < epoch]:
-            return spark.createDataFrame([], INVOICE_ROW_SCHEMA)
-        with_epoch = T.StructType(list(INVOICE_ROW_SCHEMA.fields)
-                                  + [T.StructField("epoch", T.LongType())])
-        return (spark.read.schema(with_epoch).parquet(self.path("pending"))
-                .where(F.col("epoch") < epoch).join(loads, "load_event_id", "left_semi")
-                .select(*_ROW_COLUMNS))
+                found = gold.duplicate_charges(new_lines)
+            else:
+                weeks = _distinct_values(gold.shipment_lines(new_lines), "transaction_week")
+                relevant = self._curated_where(spark, epoch, schema, "transaction_week", weeks)
+                found = refresh_duplicates(found, relevant, new_lines.drop(*WEEK_KEYS))
+            found.write.mode("overwrite").parquet(self.path(f"duplicates/v={epoch}"))
 
     def _curated_where(self, spark: SparkSession, epoch: int, schema, column: str,
                        values) -> DataFrame:
         """Curated lines of batches up to ``epoch`` whose week ``column`` is in
-        ``values`` (None matching NULL); other week partitions are not read."""
+        ``values`` (None matching NULL)."""
         with_epoch = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
         lines = (spark.read.schema(with_epoch).parquet(self.path("curated"))
                  .where(F.col("epoch") <= epoch))
@@ -208,8 +200,12 @@ def refresh_duplicates(found: DataFrame, all_lines: DataFrame, new_lines: DataFr
 
 
 def run_raw_row_stream(spark: SparkSession, source_dir: str, state_dir: str, outputs=OUTPUTS,
-                       max_files_per_trigger: int = 1, available_now: bool = True):
-    """Start the stream; with ``available_now`` it drains what is there and stops."""
+                       max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the stream; with ``available_now`` it drains what is there and stops.
+
+    ``max_files_per_trigger`` limits the files of each table that one
+    micro-batch takes; without it a micro-batch takes all that have arrived.
+    """
     stream = envelope_stream(spark, source_dir, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(RawRowProcessor(state_dir, outputs))
               .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint"))

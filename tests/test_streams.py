@@ -3,6 +3,7 @@ checkpoint, end equal to the batch jobs; incremental merges equal full rebuilds.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from freightledger.operators import gold, silver
 from freightledger.operators.loads import visible_rows
 from freightledger.plans import incremental, ingestion, streams
-from freightledger.sources.tables import read_table
+from freightledger.sources.tables import INVOICE_ROW_SCHEMA, LOAD_EVENT_SCHEMA, read_table, table_path
 from freightledger.streaming import drop_folder, raw_rows
 from tests.compare import rows_of
 from tests.conftest import sf_dir
@@ -54,11 +55,11 @@ def test_raw_row_streams_with_restart(spark, odd_root, tmp_path_factory):
     first, rest = names[: len(names) // 2], names[len(names) // 2:]
     for n in first:
         os.replace(f"{incoming}/{n}", f"{source}/{n}")
-    raw_rows.run_raw_row_stream(spark, source, state)
+    raw_rows.run_raw_row_stream(spark, source, state, max_files_per_trigger=1)
     for n in rest:
         os.replace(f"{incoming}/{n}", f"{source}/{n}")
-    raw_rows.run_raw_row_stream(spark, source, state)
-    raw_rows.run_raw_row_stream(spark, source, state)
+    raw_rows.run_raw_row_stream(spark, source, state, max_files_per_trigger=1)
+    raw_rows.run_raw_row_stream(spark, source, state, max_files_per_trigger=1)
 
     curated = silver.curate(visible_rows(read_table(spark, odd_root, "invoice_row"),
                                          read_table(spark, odd_root, "load_event")))
@@ -174,3 +175,29 @@ def test_published_curated_is_reused_while_current(spark):
     append_table(event, wh, "load_event")
     fresh = curated_lines(spark, wh)
     assert not any("silver/curated_lines" in f for f in fresh.inputFiles())
+
+
+@pytest.fixture(scope="module")
+def backlog(spark, tmp_path_factory):
+    """Five loads in files of their own, billing the same two charges in two weeks; made up for the test."""
+    root = str(tmp_path_factory.mktemp("backlog"))
+    stamp = dt.datetime(2025, 9, 1)
+    for i in range(5):
+        rows = []
+        for n, date in enumerate(("2025-08-18", "2025-08-25")):
+            cells = [None] * 244
+            cells[4], cells[11], cells[20], cells[52] = date, date, f"T{n}", " 2.50 "
+            rows.append((2 * i + n, f"F{i}", f"L{i}", n + 1, cells, stamp))
+        event = (f"L{i}", f"F{i}", stamp, stamp, "SUCCESS", 2, 2, None, "v1", stamp)
+        for name, values, schema in (("invoice_row", rows, INVOICE_ROW_SCHEMA),
+                                     ("load_event", [event], LOAD_EVENT_SCHEMA)):
+            spark.createDataFrame(values, schema).coalesce(1).write.mode("append").parquet(
+                table_path(root, name))
+    return root
+
+
+def test_backlog_of_duplicates_takes_one_micro_batch(spark, backlog, scratch):
+    found = streams.duplicate_charges_stream(spark, backlog, scratch).collect()
+    assert sorted((r.tracking_number, r.dup_count, str(r.dup_total_amount)) for r in found) == [
+        ("T0", 5, "12.500000"), ("T1", 5, "12.500000")]
+    assert len(os.listdir(f"{scratch}/duplicates")) == 1

@@ -113,10 +113,7 @@ def append_batch_once(spark: SparkSession, root: str, batch: DataFrame) -> DataF
     target = read_table(spark, warehouse, "invoice_row")
     bronze.append_rows_once(target, batch).write.parquet(f"{staged_dir}/rows.parquet")
     append_table(spark.read.parquet(f"{staged_dir}/rows.parquet"), warehouse, "invoice_row")
-    table = read_table(spark, warehouse, "invoice_row")
-    first = (table.groupBy("load_event_id", "row_number")
-             .agg(F.min_by(F.struct(*table.columns), F.col("bronze_row_id")).alias("r")))
-    return first.select(*[F.col(f"r.{c}").alias(c) for c in table.columns])
+    return bronze.first_stored_rows(read_table(spark, warehouse, "invoice_row"))
 
 
 def ingest_invoice_files(spark: SparkSession, root: str,

@@ -184,6 +184,30 @@ def test_append_rows_once(spark):
     assert got == [("L1", 3, "b"), ("L2", 1, "a")]
 
 
+def test_append_of_null_keys_and_repeated_stored_rows(spark):
+    schema = "bronze_row_id long, load_event_id string, row_number int, v string"
+    target = spark.createDataFrame([(2, "L1", 1, "b"), (1, "L1", 1, "a"), (3, "L1", 2, "c")], schema)
+    batch = spark.createDataFrame([(4, None, 1, "d"), (4, None, 1, "d"), (5, "L1", 2, "e")], schema)
+    assert [tuple(r) for r in bronze.append_rows_once(target, batch).collect()] == [(4, None, 1, "d")]
+    table = target.unionByName(batch)
+    assert sorted(tuple(r) for r in bronze.first_stored_rows(table).collect()) == [
+        (1, "L1", 1, "a"), (3, "L1", 2, "c"), (4, None, 1, "d")]
+
+
+def test_replayed_batch_moves_no_raw_rows(spark, scratch):
+    from freightledger.plans import landing
+    from freightledger.sources.tables import INVOICE_ROW_SCHEMA
+    stamp = dt.datetime(2025, 9, 1)
+    rows = spark.createDataFrame([(i, "F", f"L{i % 3}", i, ["x", None], stamp) for i in range(30)],
+                                 INVOICE_ROW_SCHEMA)
+    rows.write.parquet(table_path(scratch, "invoice_row"))
+    stored = read_table(spark, scratch, "invoice_row")
+    table = landing.append_batch_once(spark, scratch, stored.unionByName(stored))
+    assert sorted(r.bronze_row_id for r in table.collect()) == list(range(30))
+    executed = table._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "hashpartitioning" not in executed
+
+
 def test_ingest_from_a_real_folder(spark, warehouse, scratch):
     from freightledger.sources.drop_folder import read_drop_folder
     folder = f"{scratch}/landing"

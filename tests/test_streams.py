@@ -201,3 +201,10 @@ def test_backlog_of_duplicates_takes_one_micro_batch(spark, backlog, scratch):
     assert sorted((r.tracking_number, r.dup_count, str(r.dup_total_amount)) for r in found) == [
         ("T0", 5, "12.500000"), ("T1", 5, "12.500000")]
     assert len(os.listdir(f"{scratch}/duplicates")) == 1
+
+
+def test_backlog_of_weekly_spend_takes_one_micro_batch(spark, backlog, scratch):
+    found = streams.weekly_spend_stream(spark, backlog, scratch).collect()
+    assert [(str(r.week_start), r.invoice_line_rows, r.shipment_count, str(r.total_net_amount))
+            for r in found] == [("2025-08-25", 5, 1, "12.500000"), ("2025-08-18", 5, 1, "12.500000")]
+    assert len(os.listdir(f"{scratch}/weekly")) == 1

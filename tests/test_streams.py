@@ -208,3 +208,9 @@ def test_backlog_of_weekly_spend_takes_one_micro_batch(spark, backlog, scratch):
     assert [(str(r.week_start), r.invoice_line_rows, r.shipment_count, str(r.total_net_amount))
             for r in found] == [("2025-08-25", 5, 1, "12.500000"), ("2025-08-18", 5, 1, "12.500000")]
     assert len(os.listdir(f"{scratch}/weekly")) == 1
+
+
+def test_curated_lines_of_a_week_are_stored_together(spark, backlog, scratch):
+    lines = streams.curated_lines_stream(spark, backlog, scratch)
+    assert sorted(r.bronze_row_id for r in lines.collect()) == list(range(10))
+    assert len(lines.inputFiles()) == 2

@@ -17,6 +17,11 @@ from freightledger.operators.silver import curate
 from freightledger.sources import storage
 from freightledger.sources.tables import read_table, writable_root
 
+# Where each raw row becomes many: tasks per core that the rows are dealt to, and
+# how many neighbouring rows of a load go to the same task.
+TASKS_PER_CORE = 4
+ROWS_TOGETHER = 10
+
 CURATED_TABLE = "silver/curated_lines.parquet"
 LEDGER_MARK = "silver/curated_lines.ledger.parquet"
 
@@ -27,6 +32,19 @@ def visible(spark: SparkSession, root) -> DataFrame:
                         read_table(spark, root, "load_event"))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Raw rows dealt evenly over a few tasks per core.
+
+    A scan makes tasks by the compressed size of its files, which is small next
+    to the cells that the rows become: a few more files than cores would make
+    most cores wait for the last ones, and a single file keeps one core busy.
+    Neighbouring rows of a load stay together, so that a file written from them
+    holds few different ids and packs well.
+    """
+    tasks = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, "load_event_id", F.floor(F.col("row_number") / ROWS_TOGETHER))
+
+
 def ledger_fingerprint(events: DataFrame) -> DataFrame:
     """One row: the number of SUCCESS events and the latest one's time."""
     success = events.where(F.col("status") == "SUCCESS")

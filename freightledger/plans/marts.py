@@ -14,7 +14,7 @@ from freightledger.functions.classify import LINE_TYPES
 from freightledger.operators import gold, loads, silver
 from freightledger.operators import quality as q
 from freightledger.plans.ingestion import new_warehouse
-from freightledger.plans.inputs import curated_lines, ledger_fingerprint, mark_curated, visible
+from freightledger.plans.inputs import curated_lines, ledger_fingerprint, mark_curated, spread, visible
 from freightledger.plans.warehouse import publish, read_layer
 from freightledger.session import ensure_checkpoint_dir, stored
 from freightledger.sources.tables import read_table
@@ -36,8 +36,11 @@ def staged_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invoice_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Visible raw rows unpivoted to one row per cell."""
-    return silver.invoice_cells(visible(spark, root))
+    """Visible raw rows unpivoted to one row per cell.
+
+    The rows are spread first, as writing their cells costs far more than reading them.
+    """
+    return silver.invoice_cells(spread(visible(spark, root)))
 
 
 def invoice_lines(spark: SparkSession, root: str) -> DataFrame:

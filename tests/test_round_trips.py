@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 import duckdb
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from freightledger.plans import landing, marts, warehouse
 from freightledger.plans.ingestion import new_warehouse
-from freightledger.sources.tables import read_table
+from freightledger.sources.tables import INVOICE_ROW_SCHEMA, LOAD_EVENT_SCHEMA, read_table, table_path
 from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
 
@@ -42,6 +43,21 @@ def test_cells_against_duckdb(spark):
     assert_same_rows(marts.invoice_cells(spark, root), expected)
 
 
+def test_cells_of_one_file_are_made_by_several_tasks(spark, scratch):
+    stamp = dt.datetime(2025, 9, 1)
+    rows = [(i, "F", "L", i + 1, [" a ", None, ""], stamp) for i in range(4000)]
+    event = ("L", "F", stamp, stamp, "SUCCESS", 4000, 4000, None, "v1", stamp)
+    for name, values, schema in (("invoice_row", rows, INVOICE_ROW_SCHEMA),
+                                 ("load_event", [event], LOAD_EVENT_SCHEMA)):
+        spark.createDataFrame(values, schema).coalesce(1).write.parquet(table_path(scratch, name))
+    cells = marts.invoice_cells(spark, scratch)
+    assert sorted((r.bronze_row_id, r.col_index, r.cell_value) for r in cells.collect()) == [
+        (i, n, "a" if n == 1 else None) for i in range(4000) for n in (1, 2, 3)]
+    per_task = [r["count"] for r in cells.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) >= spark.sparkContext.defaultParallelism
+    assert max(per_task) < 12000 / 4
+
+
 def test_registration_job_against_the_registry(spark):
     root = sf_dir("sf0.01")
     got = {r.file_hash: r for r in landing.register_new_files(spark, root).collect()}
